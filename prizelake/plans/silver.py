@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prizelake.operators.cleaning import clean_table
+from prizelake.operators.cleaning import (
+    apply_repairs, cast_columns, clean_table, drop_duplicate_rows, drop_null_rows)
 from prizelake.schemas import DEFAULT_REPAIRS, SILVER_TYPES
+from prizelake.sources import feed
 from prizelake.sources.tables import read_table
 
 
@@ -85,3 +87,39 @@ SELECT GameName, Genre, TRY_CAST(GameId AS INTEGER) AS GameId
 FROM (SELECT DISTINCT GameName, Genre, GameId FROM genres
       WHERE GameName IS NOT NULL AND Genre IS NOT NULL AND GameId IS NOT NULL)
 """
+
+
+def silver_increment(new_rows: DataFrame, seen_rows: DataFrame, table: str = "tournaments") -> DataFrame:
+    """Silver rows that a new bronze batch adds to an existing silver table.
+
+    ``seen_rows`` are the bronze rows already behind silver.  A new row adds
+    nothing when it has a null, or when it equals (in every bronze column) a
+    seen row or another new row; the rest are repaired and cast exactly as a
+    full rebuild would.  The anti-join shuffles only the key columns of the
+    seen rows, and a partial aggregation first reduces them to distinct rows.
+    """
+    types = SILVER_TYPES[table]
+    cols = [n for n, _ in types]
+    fresh = drop_duplicate_rows(drop_null_rows(new_rows.select(*cols)))
+    seen = drop_duplicate_rows(drop_null_rows(seen_rows.select(*cols)))
+    added = fresh.join(seen, cols, "left_anti")
+    return cast_columns(apply_repairs(added, DEFAULT_REPAIRS[table]), types)
+
+
+def silver_incremental_append_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver tournaments after adding the decoded feed batch to the existing
+    bronze state, processing only the new batch."""
+    old = read_table(spark, source_dir, "tournaments")
+    batch = feed.bronze_rows(feed.decode_records(read_table(spark, source_dir, "feed_responses")))
+    return silver_tournaments(old).unionByName(silver_increment(batch, old))
+
+
+def csv_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the three bronze tables as headed CSV below the shared folder
+    and return the tournaments export read back with its bronze schema."""
+    from prizelake.schemas import BRONZE_TOURNAMENTS
+    from prizelake.session import new_run_dir
+    from prizelake.sources.sinks import csv_export, read_csv_export
+    tables = {t: read_table(spark, source_dir, t) for t in ("tournaments", "games", "genres")}
+    paths = csv_export(tables, new_run_dir(spark, "csv_export"))
+    return read_csv_export(spark, paths["tournaments"], BRONZE_TOURNAMENTS)
