@@ -10,9 +10,14 @@ from prizelake.functions.text import normalize_key
 from prizelake.operators.cleaning import apply_repairs, cast_expr, drop_duplicate_rows, drop_null_rows
 from prizelake.operators.intervals import overlapping_pairs
 from prizelake.operators.quality import REPORT_COLUMNS, run_checks
-from prizelake.plans.gold import gold_tournaments_job, tournaments_inner_genre_job
-from prizelake.plans.marts import stg_games_job, stg_tournaments, stg_tournaments_job
-from prizelake.plans.silver import silver_games_job, silver_genres_job, silver_tournaments_job
+from prizelake.plans.gold import (
+    GOLD_TOURNAMENTS_DUCKDB_SQL, TOURNAMENTS_INNER_GENRE_DUCKDB_SQL, gold_tournaments_job,
+    tournaments_inner_genre_job)
+from prizelake.plans.marts import (
+    STG_GAMES_DUCKDB_SQL, STG_TOURNAMENTS_DUCKDB_SQL, stg_games_job, stg_tournaments, stg_tournaments_job)
+from prizelake.plans.silver import (
+    SILVER_GAMES_DUCKDB_SQL, SILVER_GENRES_DUCKDB_SQL, SILVER_TOURNAMENTS_DUCKDB_SQL, silver_games_job,
+    silver_genres_job, silver_tournaments_job)
 from prizelake.schemas import DEFAULT_REPAIRS, SILVER_TYPES, STAGING_CHECKS
 from prizelake.sources.tables import read_table
 
@@ -248,3 +253,122 @@ def cast_failure_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 19 warn-only checks on the two staging models."""
     return quality_report(stg_tournaments_job(spark, source_dir), stg_games_job(spark, source_dir))
+
+
+# Reference SQL (DuckDB dialect) for the audits; tests compare the jobs with it.
+_S = f"({SILVER_TOURNAMENTS_DUCKDB_SQL})"
+
+ACTIVE_GAMES_BY_MONTH_DUCKDB_SQL = f"""
+SELECT CAST(date_trunc('month', StartDate) AS DATE) AS month, count(DISTINCT GameId) AS games,
+       count(DISTINCT TournamentId) AS tournaments
+FROM {_S} WHERE StartDate IS NOT NULL AND GameId IS NOT NULL GROUP BY 1
+"""
+DATE_SANITY_REPORT_DUCKDB_SQL = f"""
+SELECT GameId, issue, count(*) AS rows, count(DISTINCT TournamentId) AS tournaments FROM (
+  SELECT *, CASE WHEN StartDate IS NOT NULL AND EndDate IS NOT NULL AND EndDate < StartDate THEN 'end_before_start'
+                 WHEN StartDate < DATE '1998-01-01' THEN 'start_before_1998'
+                 WHEN StartDate IS NULL THEN 'null_start'
+                 WHEN EndDate IS NULL THEN 'null_end' END AS issue
+  FROM {_S}) WHERE issue IS NOT NULL GROUP BY ALL
+"""
+DESCRIBE_PROFILE_DUCKDB_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS stddev, "
+    f"min(x) AS min, max(x) AS max FROM (SELECT CAST({c} AS DOUBLE) AS x FROM {_S})"
+    for c in ("GameId", "Teamplay", "TotalUSDPrize", "TournamentId"))
+JOIN_ROW_COUNTS_DUCKDB_SQL = f"""
+SELECT 'silver' AS stage, count(*) AS row_count FROM {_S}
+UNION ALL SELECT 'left_join', count(*) FROM ({GOLD_TOURNAMENTS_DUCKDB_SQL})
+UNION ALL SELECT 'inner_join', count(*) FROM ({TOURNAMENTS_INNER_GENRE_DUCKDB_SQL})
+"""
+MULTI_GENRE_GAMES_DUCKDB_SQL = f"""
+SELECT GameId, count(*) AS genre_count, list_sort(list(Genre)) AS genres
+FROM (SELECT DISTINCT GameId, Genre FROM ({SILVER_GENRES_DUCKDB_SQL})) GROUP BY GameId HAVING count(*) > 1
+"""
+GAMES_WITHOUT_GENRE_DUCKDB_SQL = f"""
+WITH t AS (SELECT GameId, count(DISTINCT TournamentId) AS n FROM {_S} WHERE GameId IS NOT NULL GROUP BY 1),
+g AS (SELECT GameId, min(GameName) AS nm FROM ({SILVER_GAMES_DUCKDB_SQL}) WHERE GameId IS NOT NULL GROUP BY 1),
+c AS (SELECT coalesce(t.GameId, g.GameId) AS GameId, g.nm, t.n FROM t FULL JOIN g ON t.GameId = g.GameId)
+SELECT GameId, nm AS game_name, coalesce(n, 0) AS tournaments, nm IS NOT NULL AS in_games FROM c
+WHERE GameId NOT IN (SELECT GameId FROM ({SILVER_GENRES_DUCKDB_SQL}) WHERE GameId IS NOT NULL)
+"""
+GAME_TOTALS_RECONCILIATION_DUCKDB_SQL = f"""
+WITH i AS (SELECT GameId, TournamentId, max(TotalUSDPrize) AS p FROM {_S}
+           WHERE TournamentId IS NOT NULL AND GameId IS NOT NULL GROUP BY ALL),
+g AS (SELECT CAST(GameId AS BIGINT) AS GameId, count(*) AS n, sum(CAST(p AS DOUBLE)) AS cp FROM i GROUP BY 1)
+SELECT s.GameId, s.GameName, s.TotalTournaments AS site_tournaments, coalesce(g.n, 0) AS counted_tournaments,
+       s.TotalTournaments - coalesce(g.n, 0) AS tournament_gap, s.TotalUSDPrize AS site_prize,
+       coalesce(g.cp, 0.0) AS counted_prize,
+       CASE WHEN s.TotalUSDPrize <> 0 THEN coalesce(g.cp, 0.0) / s.TotalUSDPrize END AS prize_ratio
+FROM ({STG_GAMES_DUCKDB_SQL}) s LEFT JOIN g ON s.GameId = g.GameId
+"""
+STAGING_COLLAPSE_LOSS_DUCKDB_SQL = f"""
+WITH i AS (SELECT GameId, StartDate, TournamentId, max(TotalUSDPrize) AS p FROM ({GOLD_TOURNAMENTS_DUCKDB_SQL})
+           WHERE TournamentId IS NOT NULL GROUP BY ALL),
+s AS (SELECT GameId, StartDate, TournamentId AS kept FROM ({STG_TOURNAMENTS_DUCKDB_SQL}))
+SELECT i.GameId, i.StartDate, count(*) AS tournaments, CAST(any_value(s.kept) AS INTEGER) AS kept_id,
+       count(*) - 1 AS lost,
+       coalesce(sum(CAST(i.p AS DOUBLE)) FILTER (WHERE i.TournamentId IS DISTINCT FROM s.kept), 0.0) AS lost_prize
+FROM i LEFT JOIN s ON i.GameId IS NOT DISTINCT FROM s.GameId AND i.StartDate IS NOT DISTINCT FROM s.StartDate
+GROUP BY i.GameId, i.StartDate HAVING count(*) > 1
+"""
+
+
+def _duck_strict_date(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"AND substr({c}, 1, 4) <> '0000' THEN TRY_CAST({c} AS DATE) END")
+
+
+def _duck_cast_failures(table: str, cols: list[tuple[str, str]], repaired_start: bool) -> str:
+    allc = ", ".join(n for n, _ in SILVER_TYPES[table])
+    not_null = " AND ".join(f"{n} IS NOT NULL" for n, _ in SILVER_TYPES[table])
+    nan = " AND NOT isnan(TotalUSDPrize)" if "TotalUSDPrize" in allc else ""
+    base = f"(SELECT DISTINCT {allc} FROM {table} WHERE {not_null}{nan})"
+    if repaired_start:
+        base = (f"(SELECT * REPLACE (CASE WHEN StartDate = '0202-05-07' AND GameId = 785 THEN '2022-05-07' "
+                f"ELSE StartDate END AS StartDate) FROM {base})")
+    parts = []
+    for n, t in cols:
+        failed = f"{_duck_strict_date(n)} IS NULL" if t == "date" else f"TRY_CAST({n} AS INTEGER) IS NULL"
+        parts.append(f"SELECT '{n}' AS column_name, CAST({n} AS VARCHAR) AS text FROM {base} WHERE {failed}")
+    return (f"SELECT '{table}' AS table_name, column_name, count(*) AS failures, count(DISTINCT text) AS distinct_values, "
+            f"min(text) AS example FROM ({' UNION ALL '.join(parts)}) GROUP BY column_name")
+
+
+CAST_FAILURE_REPORT_DUCKDB_SQL = " UNION ALL ".join([
+    _duck_cast_failures("tournaments", [("EndDate", "date"), ("GameId", "int"), ("StartDate", "date"),
+                                        ("Teamplay", "int"), ("TournamentId", "int")], True),
+    _duck_cast_failures("games", [("GameId", "int"), ("TotalPlayers", "int"), ("TotalTournaments", "int")], False),
+    _duck_cast_failures("genres", [("GameId", "int")], False),
+])
+
+
+def _duck_quality() -> str:
+    models = {"stg_tournaments": STG_TOURNAMENTS_DUCKDB_SQL, "stg_games": STG_GAMES_DUCKDB_SQL}
+    parts = []
+    for c in STAGING_CHECKS:
+        src = f"({models[c.model]})"
+        if c.check_name == "unique":
+            failures = (f"(SELECT count(*) FROM (SELECT {c.column_name} FROM {src} WHERE {c.column_name} IS NOT NULL "
+                        f"GROUP BY 1 HAVING count(*) > 1))")
+        else:
+            failures = f"(SELECT count(*) FROM {src} WHERE {c.column_name} IS NULL)"
+        parts.append(f"SELECT '{c.model}' AS model, '{c.column_name}' AS column_name, '{c.check_name}' AS check_name, "
+                     f"'{c.severity}' AS severity, {failures} AS failures")
+    return (f"SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status "
+            f"FROM ({' UNION ALL '.join(parts)})")
+
+
+QUALITY_REPORT_DUCKDB_SQL = _duck_quality()
+
+REFERENCE_SQL = {
+    "active_games_by_month": ACTIVE_GAMES_BY_MONTH_DUCKDB_SQL,
+    "date_sanity_report": DATE_SANITY_REPORT_DUCKDB_SQL,
+    "describe_profile": DESCRIBE_PROFILE_DUCKDB_SQL,
+    "join_row_counts": JOIN_ROW_COUNTS_DUCKDB_SQL,
+    "multi_genre_games": MULTI_GENRE_GAMES_DUCKDB_SQL,
+    "games_without_genre": GAMES_WITHOUT_GENRE_DUCKDB_SQL,
+    "game_totals_reconciliation": GAME_TOTALS_RECONCILIATION_DUCKDB_SQL,
+    "staging_collapse_loss": STAGING_COLLAPSE_LOSS_DUCKDB_SQL,
+    "cast_failure_report": CAST_FAILURE_REPORT_DUCKDB_SQL,
+    "quality_report": QUALITY_REPORT_DUCKDB_SQL,
+}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from prizelake.functions.text import normalize_key
 from prizelake.operators.intervals import day_sweep_peak
 from prizelake.operators.ranking import nearest_rank_percentiles, running_totals, top_n_per_group
-from prizelake.plans.marts import both_facts, stg_games_job
+from prizelake.plans.marts import BOTH_FACTS_DUCKDB_SQL, STG_GAMES_DUCKDB_SQL, both_facts, stg_games_job
 
 def _month():
     return F.trunc("StartDate", "month").alias("month")
@@ -241,3 +241,137 @@ def online_share_by_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def tournament_duration_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tournament length statistics per genre."""
     return tournament_duration_stats(both_facts(spark, source_dir))
+
+
+# Reference SQL (DuckDB dialect) over both facts, stating each report
+# independently of the operators above; tests compare the jobs with it.
+_F = f"({BOTH_FACTS_DUCKDB_SQL})"
+_MONTH_SQL = "CAST(date_trunc('month', StartDate) AS DATE)"
+
+MONTHLY_PRIZE_TREND_DUCKDB_SQL = f"""
+SELECT {_MONTH_SQL} AS month, Teamplay, count(*) AS tournaments, sum(TotalUSDPrize) AS prize_usd
+FROM {_F} GROUP BY ALL
+"""
+PRIZE_BY_GENRE_DUCKDB_SQL = f"""
+SELECT Genre, count(*) AS tournaments, count(DISTINCT GameId) AS games, sum(TotalUSDPrize) AS prize_usd
+FROM {_F} GROUP BY Genre
+"""
+TOP_GAMES_BY_PRIZE_DUCKDB_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY TotalUSDPrize DESC NULLS LAST, GameId ASC NULLS LAST,
+                                 GameName ASC NULLS LAST) AS INTEGER) AS rank,
+         GameId, GameName, Genre, TotalUSDPrize, TotalTournaments
+  FROM ({STG_GAMES_DUCKDB_SQL})) WHERE rank <= 10
+"""
+PRIZE_PERCENTILES_BY_GENRE_DUCKDB_SQL = f"""
+WITH r AS (
+  SELECT Genre, TotalUSDPrize AS v, count(*) OVER (PARTITION BY Genre) AS n,
+         row_number() OVER (PARTITION BY Genre ORDER BY TotalUSDPrize) AS rn
+  FROM {_F} WHERE TotalUSDPrize IS NOT NULL)
+SELECT Genre, any_value(n) AS n,
+       min(v) FILTER (WHERE rn >= (n * 50 + 99) // 100) AS p50,
+       min(v) FILTER (WHERE rn >= (n * 90 + 99) // 100) AS p90,
+       min(v) FILTER (WHERE rn >= (n * 99 + 99) // 100) AS p99
+FROM r GROUP BY Genre
+"""
+PRIZE_HISTOGRAM_DUCKDB_SQL = f"""
+SELECT CAST(CASE WHEN TotalUSDPrize >= 1 THEN floor(log10(TotalUSDPrize)) ELSE -1 END AS INTEGER) AS bucket,
+       Teamplay, count(*) AS tournaments, sum(TotalUSDPrize) AS prize_usd
+FROM {_F} WHERE TotalUSDPrize IS NOT NULL GROUP BY ALL
+"""
+PRIZE_CONCENTRATION_BY_YEAR_DUCKDB_SQL = f"""
+WITH g AS (SELECT year(StartDate) AS y, GameId, sum(TotalUSDPrize) AS p FROM {_F}
+           WHERE StartDate IS NOT NULL AND GameId IS NOT NULL GROUP BY ALL),
+t AS (SELECT y, sum(p) AS total, count(*) AS games, sum(p * p) AS sq, max(p) AS top,
+             first(GameId ORDER BY p DESC, GameId ASC) AS top_game FROM g GROUP BY y)
+SELECT CAST(y AS INTEGER) AS year, games, total AS prize_usd, top_game, top / total AS top_share,
+       sq / (total * total) AS hhi
+FROM t WHERE total > 0
+"""
+NEW_GAMES_BY_YEAR_DUCKDB_SQL = f"""
+WITH f AS (SELECT * FROM {_F} WHERE StartDate IS NOT NULL AND GameId IS NOT NULL),
+d AS (SELECT GameId, year(min(StartDate)) AS y FROM f GROUP BY GameId)
+SELECT CAST(d.y AS INTEGER) AS year, count(DISTINCT d.GameId) AS new_games, sum(f.TotalUSDPrize) AS first_year_prize
+FROM d JOIN f ON f.GameId = d.GameId AND year(f.StartDate) = d.y GROUP BY d.y
+"""
+CONCURRENT_TOURNAMENTS_PEAK_DUCKDB_SQL = f"""
+WITH r AS (SELECT GameId, StartDate AS s, greatest(StartDate, EndDate) AS e FROM {_F}
+           WHERE GameId IS NOT NULL AND StartDate IS NOT NULL AND EndDate IS NOT NULL),
+d AS (SELECT GameId, CAST(unnest(generate_series(CAST(s AS TIMESTAMP), CAST(e AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+      FROM r),
+c AS (SELECT GameId, day, count(*) AS running FROM d GROUP BY ALL)
+SELECT GameId, max(running) AS peak, first(day ORDER BY running DESC, day ASC) AS peak_day FROM c GROUP BY GameId
+"""
+GAME_PROFILE_DUCKDB_SQL = f"""
+SELECT s.GameId, s.GameName, s.Genre, s.TotalUSDPrize, s.TotalTournaments, coalesce(a.n, 0) AS fact_tournaments,
+       a.team_share, coalesce(a.p, 0.0) AS fact_prize, a.first_day, a.last_day
+FROM ({STG_GAMES_DUCKDB_SQL}) s LEFT JOIN (
+  SELECT GameId, count(*) AS n, avg(CASE WHEN Teamplay = 1 THEN 1.0 ELSE 0.0 END) AS team_share,
+         sum(TotalUSDPrize) AS p, min(StartDate) AS first_day, max(StartDate) AS last_day
+  FROM {_F} GROUP BY GameId) a ON s.GameId = a.GameId
+"""
+PRIZE_OUTLIERS_DUCKDB_SQL = f"""
+WITH r AS (SELECT * FROM {_F} WHERE GameId IS NOT NULL AND TotalUSDPrize IS NOT NULL),
+m AS (SELECT GameId, v FROM (
+        SELECT GameId, TotalUSDPrize AS v, count(*) OVER (PARTITION BY GameId) AS n,
+               row_number() OVER (PARTITION BY GameId ORDER BY TotalUSDPrize) AS rn FROM r)
+      WHERE rn = (n + 1) // 2)
+SELECT r.GameId, r.TournamentId, r.StartDate, r.TotalUSDPrize, m.v AS game_median,
+       CASE WHEN m.v > 0 THEN r.TotalUSDPrize / m.v END AS ratio,
+       CASE WHEN r.TotalUSDPrize < 0 THEN 'negative' ELSE 'high' END AS reason
+FROM r JOIN m ON r.GameId = m.GameId
+WHERE r.TotalUSDPrize < 0 OR (m.v > 0 AND r.TotalUSDPrize > 100 * m.v)
+"""
+GENRE_YEARLY_GROWTH_DUCKDB_SQL = f"""
+WITH y AS (SELECT Genre, year(StartDate) AS yr, count(*) AS t, sum(TotalUSDPrize) AS p FROM {_F}
+           WHERE StartDate IS NOT NULL GROUP BY ALL)
+SELECT a.Genre, CAST(a.yr AS INTEGER) AS year, a.t AS tournaments, a.p AS prize_usd, b.p AS prev_prize_usd,
+       CASE WHEN b.p <> 0 THEN a.p / b.p - 1 END AS prize_growth
+FROM y a LEFT JOIN y b ON a.Genre IS NOT DISTINCT FROM b.Genre AND b.yr = a.yr - 1
+"""
+CUMULATIVE_PRIZE_BY_GAME_DUCKDB_SQL = f"""
+WITH m AS (SELECT GameId, {_MONTH_SQL} AS month, sum(TotalUSDPrize) AS mp, count(*) AS n FROM {_F}
+           WHERE StartDate IS NOT NULL AND GameId IS NOT NULL GROUP BY ALL)
+SELECT GameId, month, mp AS month_prize, sum(mp) OVER (PARTITION BY GameId ORDER BY month) AS cumulative_prize,
+       sum(n) OVER (PARTITION BY GameId ORDER BY month) AS tournaments_to_date
+FROM m
+"""
+TOP_GAMES_PER_YEAR_DUCKDB_SQL = f"""
+WITH g AS (SELECT year(StartDate) AS yr, GameId, sum(TotalUSDPrize) AS p, count(*) AS n FROM {_F}
+           WHERE StartDate IS NOT NULL AND GameId IS NOT NULL GROUP BY ALL)
+SELECT CAST(yr AS INTEGER) AS year, rank, GameId, p AS prize_usd, n AS tournaments FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY yr ORDER BY p DESC NULLS LAST, GameId) AS INTEGER) AS rank FROM g)
+WHERE rank <= 10
+"""
+TOP_TOURNAMENTS_PER_GAME_DUCKDB_SQL = f"""
+SELECT GameId, rank, TournamentId, TournamentName, StartDate, TotalUSDPrize FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY GameId ORDER BY TotalUSDPrize DESC, TournamentId ASC NULLS LAST,
+                                     StartDate ASC NULLS LAST) AS INTEGER) AS rank
+  FROM {_F} WHERE GameId IS NOT NULL AND TotalUSDPrize IS NOT NULL)
+WHERE rank <= 3
+"""
+TOURNAMENT_DURATION_STATS_DUCKDB_SQL = f"""
+SELECT Genre, count(*) AS rows, count(*) FILTER (WHERE d < 0) AS negative, count(*) FILTER (WHERE d = 0) AS single_day,
+       CAST(min(d) FILTER (WHERE d >= 0) AS INTEGER) AS min_days,
+       CAST(max(d) FILTER (WHERE d >= 0) AS INTEGER) AS max_days, avg(d) FILTER (WHERE d >= 0) AS mean_days
+FROM (SELECT Genre, EndDate - StartDate AS d FROM {_F} WHERE StartDate IS NOT NULL AND EndDate IS NOT NULL)
+GROUP BY Genre
+"""
+
+REFERENCE_SQL = {
+    "monthly_prize_trend": MONTHLY_PRIZE_TREND_DUCKDB_SQL,
+    "prize_by_genre": PRIZE_BY_GENRE_DUCKDB_SQL,
+    "top_games_by_prize": TOP_GAMES_BY_PRIZE_DUCKDB_SQL,
+    "prize_percentiles_by_genre": PRIZE_PERCENTILES_BY_GENRE_DUCKDB_SQL,
+    "prize_histogram": PRIZE_HISTOGRAM_DUCKDB_SQL,
+    "prize_concentration_by_year": PRIZE_CONCENTRATION_BY_YEAR_DUCKDB_SQL,
+    "new_games_by_year": NEW_GAMES_BY_YEAR_DUCKDB_SQL,
+    "concurrent_tournaments_peak": CONCURRENT_TOURNAMENTS_PEAK_DUCKDB_SQL,
+    "game_profile": GAME_PROFILE_DUCKDB_SQL,
+    "prize_outliers": PRIZE_OUTLIERS_DUCKDB_SQL,
+    "genre_yearly_growth": GENRE_YEARLY_GROWTH_DUCKDB_SQL,
+    "cumulative_prize_by_game": CUMULATIVE_PRIZE_BY_GAME_DUCKDB_SQL,
+    "top_games_per_year": TOP_GAMES_PER_YEAR_DUCKDB_SQL,
+    "top_tournaments_per_game": TOP_TOURNAMENTS_PER_GAME_DUCKDB_SQL,
+    "tournament_duration_stats": TOURNAMENT_DURATION_STATS_DUCKDB_SQL,
+}
