@@ -116,3 +116,50 @@ def tournament_upsert_merge_job(spark: SparkSession, source_dir: str) -> DataFra
     """Current state per tournament id, the newest fetched version winning."""
     return current_state(read_table(spark, source_dir, "tournaments"),
                          feed.decode_records(read_table(spark, source_dir, "feed_responses")))
+
+
+def game_totals_change(old_games: DataFrame, new_games: DataFrame) -> DataFrame:
+    """Each game id of the old snapshot or the new lookup: 'added', 'removed',
+    'same' (the new row equals one of the old rows, null equal to null and
+    NaN equal to NaN) or 'changed'."""
+    values = ["GameName", "TotalPlayers", "TotalTournaments", "TotalUSDPrize"]
+    old_rows = old_games.groupBy("GameId").agg(F.count(F.lit(1)).alias("old_rows"))
+    o = old_games.select("GameId", *[F.col(c).alias(f"o_{c}") for c in values])
+    n = new_games.select("GameId", *values)
+    cond = [o["GameId"] == n["GameId"]] + [o[f"o_{c}"].eqNullSafe(n[c]) for c in values]
+    same = o.join(n, cond, "left_semi").select("GameId").distinct().withColumn("_same", F.lit(True))
+    both = (old_rows.join(n.select("GameId", F.col("TotalTournaments").alias("new_tournaments"),
+                                   F.col("TotalUSDPrize").alias("new_prize"), F.lit(True).alias("_new")),
+                          "GameId", "full")
+                    .join(same, "GameId", "left"))
+    change = (F.when(F.col("old_rows").isNull(), "added")
+               .when(F.col("_new").isNull(), "removed")
+               .when(F.col("_same"), "same")
+               .otherwise("changed"))
+    return both.select("GameId", change.alias("change"), F.coalesce("old_rows", F.lit(0)).alias("old_rows"),
+                       "new_tournaments", "new_prize")
+
+
+def game_totals_change_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze games snapshot against the freshly looked-up games."""
+    return game_totals_change(read_table(spark, source_dir, "games"), game_lookup_refresh_job(spark, source_dir))
+
+
+def distinct_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct game ids of the uncleaned bronze tournaments."""
+    return lookup.distinct_game_ids(read_table(spark, source_dir, "tournaments"))
+
+
+def feed_records_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decoded feed records with run, request, fetch time and array position."""
+    return feed.decode_records(read_table(spark, source_dir, "feed_responses"))
+
+
+def feed_rejects_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Malformed feed attempts and pages without a successful attempt."""
+    return feed.rejects(read_table(spark, source_dir, "feed_responses"))
+
+
+def html_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per genre page, the lists its positional matching works on."""
+    return genre_page.page_lists(read_table(spark, source_dir, "genre_pages"))
