@@ -38,11 +38,17 @@ def tournament_revisions(bronze: DataFrame, records: DataFrame) -> DataFrame:
     """Ids delivered in more than one version, with the fields that changed."""
     rows = bronze.select(*BRONZE_COLUMNS).unionByName(records.select(*BRONZE_COLUMNS))
     versions = rows.where(F.col("TournamentId").isNotNull()).groupBy("TournamentId", *_VERSION_COLUMNS).count()
+    # A field changed when its versions disagree: two different values
+    # (min differs from max; NaN equals NaN) or a null beside a value.
     aggs = [F.count(F.lit(1)).alias("versions")]
     for c in _VERSION_COLUMNS:
-        aggs.append((F.countDistinct(c) + F.max(F.col(c).isNull().cast("int"))).alias(f"_{c}"))
+        aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"), F.count(c).alias(f"_n_{c}")]
     per_id = versions.groupBy("TournamentId").agg(*aggs).where(F.col("versions") > 1)
-    changed = F.array_sort(F.array_compact(F.array(*[F.when(F.col(f"_{c}") > 1, F.lit(c)) for c in _VERSION_COLUMNS])))
+
+    def differs(c):
+        some_null = (F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("versions"))
+        return some_null | (F.col(f"_min_{c}") != F.col(f"_max_{c}"))
+    changed = F.array_sort(F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in _VERSION_COLUMNS])))
     return per_id.select("TournamentId", "versions", changed.alias("changed_fields"))
 
 

@@ -120,9 +120,8 @@ def fact_individuals_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def both_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of both fact tables together, unordered: the input of the reports."""
-    staged = stg_tournaments_job(spark, source_dir)
-    return fact(staged, "fact_teams", ordered=False).unionByName(
-        fact(staged, "fact_individuals", ordered=False))
+    flags = ", ".join(str(v) for v in FACT_TEAMPLAY.values())
+    return stg_tournaments_job(spark, source_dir).where(f"Teamplay IN ({flags})")
 
 
 def staging_test_limit_job(spark: SparkSession, source_dir: str, test_run: bool = False) -> DataFrame:

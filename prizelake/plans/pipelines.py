@@ -132,7 +132,7 @@ def marts_refresh(spark: SparkSession, lake: Lake, target: str = "dev", ns: Name
     """Create the two staging views and rebuild the two fact tables in the
     ``target`` namespace from the published gold tables, then write the
     quality report.  Returns (model, kind, row_count)."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {target}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {target} LOCATION '{lake.root}/_catalog/{target}.db'")
     for t in ("tournaments", "games"):
         lake.publish("gold", t, ns.gold)
     views = {"stg_tournaments": STG_TOURNAMENTS_SQL.format(source=f"{ns.gold}.tournaments"),

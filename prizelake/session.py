@@ -3,6 +3,7 @@ shared working folder that jobs use to cut lineage and keep state."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,10 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # Local mode: every executor runs on this machine, so a fresh folder
+        # here is shared by all of them.
+        path = tempfile.mkdtemp(prefix="prizelake-")
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")

@@ -78,7 +78,7 @@ class Lake:
         defaults to the layer name), replacing an earlier registration."""
         ns = namespace or layer
         name = f"{ns}.{table}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{self.root}/_catalog/{ns}.db'")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.catalog.createTable(name, path=self.path(layer, table), source=self.fmt)
         return name
