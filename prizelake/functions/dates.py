@@ -20,3 +20,10 @@ def strict_date(col: Column | str) -> Column:
 
 def year_of(col: Column | str) -> Column:
     return F.year(F.col(col) if isinstance(col, str) else col)
+
+
+def utc_date(col: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    day = F.floor(F.unix_micros(c) / 86_400_000_000).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), day)

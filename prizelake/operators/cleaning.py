@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from prizelake.functions.dates import strict_date
 from prizelake.schemas import RepairRule
@@ -13,8 +14,18 @@ from prizelake.schemas import RepairRule
 
 def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a null in any column, or a NaN in a floating column.
-    Empty strings are values and stay."""
-    return df.na.drop("any", subset=list(subset) if subset else None)
+    Empty strings are values and stay.  Written as one ``IS NOT NULL``
+    per column so the scan receives them as pushed filters."""
+    names = list(subset) if subset else df.columns
+    cond = F.lit(True)
+    for f in df.schema.fields:
+        if f.name not in names:
+            continue
+        c = F.col(f.name).isNotNull()
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = c & ~F.isnan(F.col(f.name))
+        cond = cond & c
+    return df.where(cond)
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:

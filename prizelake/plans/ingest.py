@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prizelake.functions.dates import strict_date
+from prizelake.functions.dates import strict_date, utc_date
 from prizelake.sources import feed, genre_page, lookup
 from prizelake.sources.feed import BRONZE_COLUMNS
 from prizelake.sources.tables import read_table
@@ -29,7 +29,7 @@ def late_reported_tournaments(records: DataFrame, bronze: DataFrame, min_days: i
     per_time = new.groupBy("TournamentId", "fetched_at").agg(F.max(strict_date("EndDate")).alias("end_day"))
     first = per_time.groupBy("TournamentId").agg(F.min(F.struct("fetched_at", "end_day")).alias("f"))
     out = first.select("TournamentId", F.col("f.fetched_at").alias("first_fetched_at"), F.col("f.end_day").alias("end_day"))
-    late = F.datediff(F.to_date(F.col("first_fetched_at")), F.col("end_day"))
+    late = F.datediff(utc_date("first_fetched_at"), F.col("end_day"))
     return (out.where(F.col("end_day").isNotNull()).withColumn("days_late", late.cast("int"))
                .where(F.col("days_late") > min_days))
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prizelake.functions.dates import strict_date
+from prizelake.functions.dates import strict_date, utc_date
 from prizelake.operators.dedup import first_per_group
 from prizelake.schemas import FEED_RESPONSES
 from prizelake.sources import feed
@@ -85,7 +85,7 @@ class FeedBatchWriter:
 
             self._write(self._intake(batch, records, first), "intake", batch_id)
             start = strict_date("StartDate")
-            lateness = F.datediff(F.to_date("first_fetched_at"), start)
+            lateness = F.datediff(utc_date("first_fetched_at"), start)
             dated = first.withColumn("start_day", start).where(F.col("start_day").isNotNull())
             late = dated.withColumn("days_late", lateness).where(F.col("days_late") > self.late_after_days)
             self._write(late.drop("batch_id"), "late", batch_id)
@@ -99,12 +99,12 @@ class FeedBatchWriter:
 
     @staticmethod
     def _intake(batch: DataFrame, records: DataFrame, first: DataFrame) -> DataFrame:
-        day = F.to_date("fetched_at")
+        day = utc_date("fetched_at")
         attempts = (feed.triage(batch).groupBy(day.alias("day"))
                         .agg(F.count(F.lit(1)).alias("attempts"),
                              F.count_if(F.col("outcome") == "data").alias("data_attempts")))
         recs = records.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("records"))
-        firsts = first.groupBy(F.to_date("first_fetched_at").alias("day")).agg(F.count(F.lit(1)).alias("first_seen"))
+        firsts = first.groupBy(utc_date("first_fetched_at").alias("day")).agg(F.count(F.lit(1)).alias("first_seen"))
         return (attempts.join(recs, "day", "full").join(firsts, "day", "full")
                         .select("day", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                          for c in ("attempts", "data_attempts", "records", "first_seen")]))

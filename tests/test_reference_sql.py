@@ -2,7 +2,7 @@
 
 import pytest
 
-from prizelake.plans import audits, gold, marts, reports, silver
+from prizelake.plans import audits, gold, marts, reports, silver, steps
 from tests.helpers import duck_rows, rows_of
 
 CASES = [
@@ -19,7 +19,8 @@ CASES = [
     ("fact_individuals", marts.fact_individuals_job, marts.FACT_INDIVIDUALS_DUCKDB_SQL),
     ("preview_top_k", marts.preview_top_k_job, marts.PREVIEW_TOP_K_DUCKDB_SQL),
 ] + [(name, getattr(reports, f"{name}_job"), sql) for name, sql in reports.REFERENCE_SQL.items()] \
-  + [(name, getattr(audits, f"{name}_job"), sql) for name, sql in audits.REFERENCE_SQL.items()]
+  + [(name, getattr(audits, f"{name}_job"), sql) for name, sql in audits.REFERENCE_SQL.items()] \
+  + [(name, getattr(steps, f"{name}_job"), sql) for name, sql in steps.REFERENCE_SQL.items()]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
