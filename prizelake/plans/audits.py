@@ -255,7 +255,7 @@ def quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality_report(stg_tournaments_job(spark, source_dir), stg_games_job(spark, source_dir))
 
 
-# Reference SQL (DuckDB dialect) for the audits; tests compare the jobs with it.
+# Check SQL (DuckDB dialect) for the audits; tests compare the jobs with it.
 _S = f"({SILVER_TOURNAMENTS_DUCKDB_SQL})"
 
 ACTIVE_GAMES_BY_MONTH_DUCKDB_SQL = f"""
@@ -360,7 +360,7 @@ def _duck_quality() -> str:
 
 QUALITY_REPORT_DUCKDB_SQL = _duck_quality()
 
-REFERENCE_SQL = {
+CHECK_SQL = {
     "active_games_by_month": ACTIVE_GAMES_BY_MONTH_DUCKDB_SQL,
     "date_sanity_report": DATE_SANITY_REPORT_DUCKDB_SQL,
     "describe_profile": DESCRIBE_PROFILE_DUCKDB_SQL,

@@ -34,7 +34,7 @@ def games_inner_genre_job(spark: SparkSession, source_dir: str) -> DataFrame:
                             silver_genres_job(spark, source_dir), "inner")
 
 
-# Reference SQL (DuckDB dialect) for the joined tables.
+# Check SQL (DuckDB dialect) for the joined tables.
 
 _GOLD_T_COLS = ("t.GameId, t.TournamentId, t.TournamentName, t.StartDate, t.EndDate, t.Location, "
                 "t.Teamplay, t.TotalUSDPrize, g.GameName, g.Genre")

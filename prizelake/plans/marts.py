@@ -143,7 +143,7 @@ def preview_top_k_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return preview_top_k(gold_tournaments_job(spark, source_dir))
 
 
-# Reference SQL (DuckDB dialect) for the staging models and facts.
+# Check SQL (DuckDB dialect) for the staging models and facts.
 _DUCK_NULL = f"'{SURROGATE_NULL}'"
 
 STG_TOURNAMENTS_DUCKDB_SQL = f"""

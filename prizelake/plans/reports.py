@@ -243,7 +243,7 @@ def tournament_duration_stats_job(spark: SparkSession, source_dir: str) -> DataF
     return tournament_duration_stats(both_facts(spark, source_dir))
 
 
-# Reference SQL (DuckDB dialect) over both facts, stating each report
+# Check SQL (DuckDB dialect) over both facts, stating each report
 # independently of the operators above; tests compare the jobs with it.
 _F = f"({BOTH_FACTS_DUCKDB_SQL})"
 _MONTH_SQL = "CAST(date_trunc('month', StartDate) AS DATE)"
@@ -358,7 +358,7 @@ FROM (SELECT Genre, EndDate - StartDate AS d FROM {_F} WHERE StartDate IS NOT NU
 GROUP BY Genre
 """
 
-REFERENCE_SQL = {
+CHECK_SQL = {
     "monthly_prize_trend": MONTHLY_PRIZE_TREND_DUCKDB_SQL,
     "prize_by_genre": PRIZE_BY_GENRE_DUCKDB_SQL,
     "top_games_by_prize": TOP_GAMES_BY_PRIZE_DUCKDB_SQL,

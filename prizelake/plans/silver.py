@@ -48,7 +48,7 @@ def silver_genres_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver_genres(read_table(spark, source_dir, "genres"))
 
 
-# Reference SQL (DuckDB dialect) stating the silver results independently of
+# Check SQL (DuckDB dialect) stating the silver results independently of
 # the operators above; tests compare the jobs with it.
 def _duck_date(c: str) -> str:
     return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "

@@ -157,7 +157,7 @@ def array_slice_zip_job(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("page_id", "position", F.col("p.titles").alias("GameName"), F.col("p.ids").alias("GameId")))
 
 
-# Reference SQL (DuckDB dialect) for the single steps.
+# Check SQL (DuckDB dialect) for the single steps.
 _T_COLS = ", ".join(n for n, _ in SILVER_TYPES["tournaments"])
 
 
@@ -183,7 +183,7 @@ DUPLICATE_ROW_COUNT_DUCKDB_SQL = " UNION ALL ".join(
     f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(n for n, _ in SILVER_TYPES[t])} FROM {t})) AS rows"
     for t in BRONZE_TABLES)
 
-REFERENCE_SQL = {
+CHECK_SQL = {
     "drop_null_rows": DROP_NULL_ROWS_DUCKDB_SQL,
     "drop_duplicate_rows": DROP_DUPLICATE_ROWS_DUCKDB_SQL,
     "conditional_repair": CONDITIONAL_REPAIR_DUCKDB_SQL,

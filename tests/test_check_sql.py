@@ -1,4 +1,4 @@
-"""Queries against reference SQL evaluated by DuckDB over the same tables."""
+"""Queries against check SQL evaluated by DuckDB over the same tables."""
 
 import pytest
 
@@ -18,13 +18,13 @@ CASES = [
     ("fact_teams", marts.fact_teams_job, marts.FACT_TEAMS_DUCKDB_SQL),
     ("fact_individuals", marts.fact_individuals_job, marts.FACT_INDIVIDUALS_DUCKDB_SQL),
     ("preview_top_k", marts.preview_top_k_job, marts.PREVIEW_TOP_K_DUCKDB_SQL),
-] + [(name, getattr(reports, f"{name}_job"), sql) for name, sql in reports.REFERENCE_SQL.items()] \
-  + [(name, getattr(audits, f"{name}_job"), sql) for name, sql in audits.REFERENCE_SQL.items()] \
-  + [(name, getattr(steps, f"{name}_job"), sql) for name, sql in steps.REFERENCE_SQL.items()]
+] + [(name, getattr(reports, f"{name}_job"), sql) for name, sql in reports.CHECK_SQL.items()] \
+  + [(name, getattr(audits, f"{name}_job"), sql) for name, sql in audits.CHECK_SQL.items()] \
+  + [(name, getattr(steps, f"{name}_job"), sql) for name, sql in steps.CHECK_SQL.items()]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, folder, name, job, sql):
+def test_matches_check_sql(spark, data_dir, folder, name, job, sql):
     table_dir = f"{data_dir}/{folder}"
     assert rows_of(job(spark, table_dir)) == duck_rows(table_dir, sql)
