@@ -194,3 +194,38 @@ def test_location_counts(spark, data_dir, folder):
     for k, g in groups.items():
         assert got[k].tournaments == len(g["ids"]) and got[k].spellings == len(g["spell"])
         assert math.isclose(got[k].prize_usd or 0.0, sum(g["ids"].values()), rel_tol=1e-9, abs_tol=1e-6)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_schema_drift(spark, data_dir, folder):
+    src = f"{data_dir}/{folder}"
+    elements = []
+    for r in read_table(spark, src, "feed_responses").collect():
+        v = _loads(r.body) if r.status == 200 else None
+        if isinstance(v, list):
+            elements.extend(v)
+    keys = set(feed.BRONZE_COLUMNS)
+    for e in elements:
+        if isinstance(e, dict):
+            keys |= set(e)
+    numeric = {"TournamentId", "GameId", "Teamplay", "TotalUSDPrize"}
+    exp = {}
+    for k in keys:
+        having = [e[k] for e in elements if isinstance(e, dict) and k in e]
+        exp[k] = (k in feed.BRONZE_COLUMNS, len(having), sum(1 for x in having if x is None),
+                  sum(1 for x in having if isinstance(x, str)) if k in numeric else 0, len(elements) - len(having))
+    got = {r.key_name: (r.declared, r.records, r.null_values, r.string_numbers, r.missing)
+           for r in ingest.feed_schema_drift_job(spark, src).collect()}
+    assert got == exp
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_game_name_mismatch(spark, data_dir, folder):
+    import html as html_lib
+    src = f"{data_dir}/{folder}"
+    a = {(r.GameId, r.GameName) for r in silver.silver_games_job(spark, src).collect() if r.GameId is not None}
+    b = {(r.GameId, r.GameName) for r in silver.silver_genres_job(spark, src).collect() if r.GameId is not None}
+    norm = lambda s: _loc_key(html_lib.unescape(s))
+    exp = {(g, x, y, norm(x) == norm(y)) for g, x in a for h, y in b if g == h and x != y}
+    got = {tuple(r) for r in audits.game_name_mismatch_job(spark, src).collect()}
+    assert got == exp
