@@ -53,7 +53,8 @@ def test_day_sweep_peak_brute_force(spark, rows):
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 2), st.one_of(st.none(), st.integers(-5, 50))), min_size=1, max_size=40))
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 2)), st.one_of(st.none(), st.integers(-5, 50))),
+                min_size=1, max_size=40))
 def test_nearest_rank_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "g int, v int")
     got = {r.g: (r.n, r.p50, r.p90) for r in nearest_rank_percentiles(df, ["g"], "v", {"p50": 50, "p90": 90}).collect()}
