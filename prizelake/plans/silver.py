@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prizelake.operators.cleaning import (
     apply_repairs, cast_columns, clean_table, drop_duplicate_rows, drop_null_rows)
-from prizelake.schemas import DEFAULT_REPAIRS, SILVER_TYPES
+from prizelake.schemas import BRONZE_TOURNAMENTS, DEFAULT_REPAIRS, SILVER_TYPES
+from prizelake.session import new_run_dir
 from prizelake.sources import feed
+from prizelake.sources.sinks import csv_export, read_csv_export
 from prizelake.sources.tables import read_table
 
 
@@ -117,9 +119,6 @@ def silver_incremental_append_job(spark: SparkSession, source_dir: str) -> DataF
 def csv_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the three bronze tables as headed CSV below the shared folder
     and return the tournaments export read back with its bronze schema."""
-    from prizelake.schemas import BRONZE_TOURNAMENTS
-    from prizelake.session import new_run_dir
-    from prizelake.sources.sinks import csv_export, read_csv_export
     tables = {t: read_table(spark, source_dir, t) for t in ("tournaments", "games", "genres")}
     paths = csv_export(tables, new_run_dir(spark, "csv_export"))
     return read_csv_export(spark, paths["tournaments"], BRONZE_TOURNAMENTS)

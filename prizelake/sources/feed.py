@@ -90,23 +90,19 @@ def schema_drift(responses: DataFrame) -> DataFrame:
                                lambda kv: F.struct(F.lit(False).alias("marker"), kv["key"].alias("key"),
                                                    F.schema_of_variant(kv["value"]).alias("kind"))),
                    F.array().cast("array<struct<marker:boolean,key:string,kind:string>>")))).alias("x"))
-    per_key = entries.groupBy("x.marker", "x.key").agg(
+    stats = entries.groupBy("x.marker", "x.key").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("x.kind") == "VOID").alias("null_values"),
         F.count_if(F.col("x.kind") == "STRING").alias("string_values"))
     spark = responses.sparkSession
-    declared = spark.createDataFrame([(k,) for k in BRONZE_COLUMNS], "key string").withColumn("declared", F.lit(True))
-    keys = per_key.where(~F.col("marker")).drop("marker")
-    total = per_key.where(F.col("marker")).select(F.col("records").alias("elements"))
-    merged = keys.join(declared, "key", "full")
-    counted = merged.unionByName(
-        total.select(F.lit(None).cast("string").alias("key"), F.lit(None).cast("bigint").alias("records"),
-                     F.lit(None).cast("bigint").alias("null_values"), F.lit(None).cast("bigint").alias("string_values"),
-                     F.lit(None).cast("boolean").alias("declared"), "elements"), allowMissingColumns=True)
-    n = F.coalesce(F.max("elements").over(Window.partitionBy()), F.lit(0))
-    withn = counted.withColumn("_n", n).where(F.col("key").isNotNull())
+    declared = spark.createDataFrame([(k, True) for k in BRONZE_COLUMNS], "key string, declared boolean")
+    # The declared keys always appear; the marker row carries the element
+    # count, spread to every key by a window over this small table.
+    merged = stats.join(declared, "key", "full")
+    elements = F.max(F.when(F.col("marker"), F.col("records"))).over(Window.partitionBy())
+    keyed = merged.withColumn("_n", F.coalesce(elements, F.lit(0))).where(F.col("key").isNotNull())
     records = F.coalesce("records", F.lit(0)).cast("bigint")
-    return withn.select(
+    return keyed.select(
         F.col("key").alias("key_name"), F.coalesce("declared", F.lit(False)).alias("declared"),
         records.alias("records"), F.coalesce("null_values", F.lit(0)).cast("bigint").alias("null_values"),
         F.when(F.col("key").isin(*DECLARED_NUMERIC), F.coalesce("string_values", F.lit(0)))
