@@ -333,7 +333,7 @@ CUMULATIVE_PRIZE_BY_GAME_DUCKDB_SQL = f"""
 WITH m AS (SELECT GameId, {_MONTH_SQL} AS month, sum(TotalUSDPrize) AS mp, count(*) AS n FROM {_F}
            WHERE StartDate IS NOT NULL AND GameId IS NOT NULL GROUP BY ALL)
 SELECT GameId, month, mp AS month_prize, sum(mp) OVER (PARTITION BY GameId ORDER BY month) AS cumulative_prize,
-       sum(n) OVER (PARTITION BY GameId ORDER BY month) AS tournaments_to_date
+       CAST(sum(n) OVER (PARTITION BY GameId ORDER BY month) AS BIGINT) AS tournaments_to_date
 FROM m
 """
 TOP_GAMES_PER_YEAR_DUCKDB_SQL = f"""
