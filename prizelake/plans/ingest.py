@@ -169,3 +169,10 @@ def feed_rejects_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def html_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per genre page, the lists its positional matching works on."""
     return genre_page.page_lists(read_table(spark, source_dir, "genre_pages"))
+
+
+def lookup_failed_ids_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Game ids of bronze tournaments whose lookups never got a 200 answer,
+    with the attempts made and the last status, to drive a targeted re-fetch."""
+    ids = lookup.distinct_game_ids(read_table(spark, source_dir, "tournaments"))
+    return lookup.failed_ids(read_table(spark, source_dir, "lookup_responses"), ids)

@@ -88,7 +88,7 @@ class FeedBatchWriter:
             lateness = F.datediff(utc_date("first_fetched_at"), start)
             dated = first.withColumn("start_day", start).where(F.col("start_day").isNotNull())
             late = dated.withColumn("days_late", lateness).where(F.col("days_late") > self.late_after_days)
-            self._write(late.drop("batch_id"), "late", batch_id)
+            self._write(late, "late", batch_id)
             board = (dated.where(lateness <= self.late_after_days)
                           .groupBy(F.trunc("start_day", "month").alias("month"), "Teamplay")
                           .agg(F.count(F.lit(1)).alias("tournaments"), F.sum("TotalUSDPrize").alias("prize_usd")))
