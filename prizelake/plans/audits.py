@@ -48,15 +48,22 @@ def date_sanity_report(silver: DataFrame) -> DataFrame:
 
 
 def location_normalized_counts(silver: DataFrame) -> DataFrame:
+    """Per normalized location: distinct tournaments, raw spellings and the
+    prize summed over ids (largest prize per id).  Each row contributes an
+    id entry and a spelling entry to one partial aggregation, so the table
+    is scanned and normalized once."""
     keyed = silver.withColumn("location_key", location_key()).where(F.col("location_key") != "")
-    per_id = (keyed.where(F.col("TournamentId").isNotNull())
-                   .groupBy("location_key", "TournamentId").agg(F.max("TotalUSDPrize").alias("p")))
-    ids = per_id.groupBy("location_key").agg(F.count(F.lit(1)).alias("tournaments"),
-                                              F.sum(F.col("p").cast("double")).alias("prize_usd"))
-    spellings = keyed.groupBy("location_key").agg(F.countDistinct("Location").alias("spellings"))
-    return (spellings.join(ids, "location_key", "left")
-                     .select("location_key", F.coalesce("tournaments", F.lit(0)).alias("tournaments"),
-                             "spellings", "prize_usd"))
+    entries = keyed.select("location_key", F.explode(F.array(
+        F.struct(F.lit("id").alias("kind"), F.col("TournamentId").cast("string").alias("item"),
+                 F.col("TotalUSDPrize").cast("double").alias("p")),
+        F.struct(F.lit("spelling").alias("kind"), F.col("Location").alias("item"),
+                 F.lit(None).cast("double").alias("p")))).alias("e"))
+    items = (entries.where(F.col("e.item").isNotNull())
+                    .groupBy("location_key", "e.kind", "e.item").agg(F.max("e.p").alias("p")))
+    is_id = F.col("kind") == "id"
+    return items.groupBy("location_key").agg(
+        F.count_if(is_id).alias("tournaments"), F.count_if(~is_id).alias("spellings"),
+        F.sum(F.when(is_id, F.col("p"))).alias("prize_usd"))
 
 
 def suspected_duplicate_tournaments(silver: DataFrame) -> DataFrame:
