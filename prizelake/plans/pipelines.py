@@ -58,10 +58,15 @@ def ingest_feed(spark: SparkSession, landing_dir: str, lake: Lake) -> None:
     if lake.exists(*FEED_PROGRESS):
         done = lake.read(*FEED_PROGRESS).select("run_id", "request")
         responses = responses.join(done, ["run_id", "request"], "left_anti")
-    records = feed.decode_records(responses)
-    lake.append(feed.bronze_rows(records), "bronze", "tournaments")
-    lake.append(feed.rejects(responses), "rejects", "feed")
-    lake.append(feed.used_attempts(responses).select("run_id", "request", "fetched_at"), *FEED_PROGRESS)
+    # The chosen attempts feed two writes; keep them for the length of this
+    # step so the bodies are parsed once.
+    used = feed.used_attempts(responses).persist()
+    try:
+        lake.append(feed.bronze_rows(feed.records_of(used)), "bronze", "tournaments")
+        lake.append(feed.rejects(responses), "rejects", "feed")
+        lake.append(used.select("run_id", "request", "fetched_at"), *FEED_PROGRESS)
+    finally:
+        used.unpersist()
 
 
 def refresh_games(spark: SparkSession, landing_dir: str, lake: Lake) -> bool:

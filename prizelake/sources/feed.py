@@ -33,7 +33,11 @@ def decode_records(responses: DataFrame) -> DataFrame:
     attempt's ``run_id``, ``request``, ``fetched_at`` and the element's
     position ``pos`` in its array.  Nothing is deduplicated: a record that a
     later run re-reads appears again."""
-    used = used_attempts(responses)
+    return records_of(used_attempts(responses))
+
+
+def records_of(used: DataFrame) -> DataFrame:
+    """The records of chosen attempts (see :func:`used_attempts`)."""
     elems = used.select("run_id", "request", "fetched_at", F.posexplode("elements").alias("pos", "e"))
     types = {f.name: f.dataType.simpleString() for f in BRONZE_TOURNAMENTS.fields}
     return elems.select("run_id", "request", "fetched_at", "pos",

@@ -66,11 +66,7 @@ class FeedBatchWriter:
                 used = used.join(done, ["run_id", "request"], "left_anti")
             used = used.persist()
             self._write(used.select("run_id", "request", "fetched_at"), "pages", batch_id)
-            records = used.select("run_id", "request", "fetched_at",
-                                  F.posexplode("elements").alias("pos", "e")).select(
-                "run_id", "request", "fetched_at", "pos",
-                *[feed.field(F.col("e"), n, t).alias(n) for n, t in _BRONZE_TYPES])
-            self._write(records, "records", batch_id)
+            self._write(feed.records_of(used), "records", batch_id)
             records = spark.read.parquet(self.path("records", batch_id))
 
             first = first_per_group(records.where(F.col("TournamentId").isNotNull()), ["TournamentId"],
@@ -110,9 +106,6 @@ class FeedBatchWriter:
                                          for c in ("attempts", "data_attempts", "records", "first_seen")]))
 
 
-_BRONZE_TYPES = [(f.name, f.dataType.simpleString()) for f in feed.BRONZE_TOURNAMENTS.fields]
-
-
 def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """The landed feed responses as a stream, oldest files first."""
     return (spark.readStream.schema(FEED_RESPONSES)
