@@ -367,6 +367,16 @@ def _duck_quality() -> str:
 
 QUALITY_REPORT_DUCKDB_SQL = _duck_quality()
 
+LOCATION_NORMALIZED_COUNTS_DUCKDB_SQL = f"""
+WITH k AS (SELECT *, lower(regexp_replace(trim(nfc_normalize(Location)), '\\s+', ' ', 'g')) AS location_key
+           FROM {_S}),
+i AS (SELECT location_key, TournamentId, max(CAST(TotalUSDPrize AS DOUBLE)) AS p FROM k
+      WHERE location_key <> '' AND TournamentId IS NOT NULL GROUP BY ALL)
+SELECT s.location_key, coalesce(c.n, 0) AS tournaments, s.spellings, c.p AS prize_usd FROM
+  (SELECT location_key, count(DISTINCT Location) AS spellings FROM k WHERE location_key <> '' GROUP BY 1) s
+  LEFT JOIN (SELECT location_key, count(*) AS n, sum(p) AS p FROM i GROUP BY 1) c ON s.location_key = c.location_key
+"""
+
 CHECK_SQL = {
     "active_games_by_month": ACTIVE_GAMES_BY_MONTH_DUCKDB_SQL,
     "date_sanity_report": DATE_SANITY_REPORT_DUCKDB_SQL,
@@ -378,6 +388,7 @@ CHECK_SQL = {
     "staging_collapse_loss": STAGING_COLLAPSE_LOSS_DUCKDB_SQL,
     "cast_failure_report": CAST_FAILURE_REPORT_DUCKDB_SQL,
     "quality_report": QUALITY_REPORT_DUCKDB_SQL,
+    "location_normalized_counts": LOCATION_NORMALIZED_COUNTS_DUCKDB_SQL,
 }
 
 

@@ -176,3 +176,32 @@ def lookup_failed_ids_job(spark: SparkSession, source_dir: str) -> DataFrame:
     with the attempts made and the last status, to drive a targeted re-fetch."""
     ids = lookup.distinct_game_ids(read_table(spark, source_dir, "tournaments"))
     return lookup.failed_ids(read_table(spark, source_dir, "lookup_responses"), ids)
+
+
+# Check SQL (DuckDB dialect) for the response triage and the gap report.
+RESPONSE_TRIAGE_DUCKDB_SQL = """
+WITH f AS (SELECT 'feed' AS source, run_id, request, fetched_at, status, body FROM feed_responses
+           UNION ALL SELECT 'lookup', NULL, request, fetched_at, status, body FROM lookup_responses)
+SELECT source, run_id, request, fetched_at, status,
+  CASE WHEN status <> 200 THEN 'failure'
+       WHEN regexp_full_match(body, '[ \\t\\n\\x0b\\f\\r]*') THEN 'no_data'
+       WHEN source = 'feed' AND json_valid(body) AND json_type(body::JSON) = 'ARRAY' AND json_array_length(body::JSON) = 0 THEN 'no_data'
+       WHEN source = 'feed' AND json_valid(body) AND json_type(body::JSON) = 'ARRAY'
+            AND list_bool_and(list_transform(json_extract(body::JSON, '$[*]'), lambda x: json_type(x) = 'OBJECT')) THEN 'data'
+       WHEN source = 'lookup' AND json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN 'data'
+       ELSE 'malformed' END AS outcome
+FROM f
+"""
+FEED_GAP_REPORT_DUCKDB_SQL = f"""
+WITH t AS ({RESPONSE_TRIAGE_DUCKDB_SQL})
+SELECT run_id, request, count(*) AS attempts, count(*) FILTER (WHERE status <> 200) AS failures,
+       CAST(arg_max(status, fetched_at) AS INTEGER) AS last_status,
+       CASE WHEN count(*) FILTER (WHERE status <> 200) = count(*) THEN 'failed' ELSE 'malformed' END AS problem
+FROM t WHERE source = 'feed' GROUP BY run_id, request
+HAVING count(*) FILTER (WHERE outcome IN ('data', 'no_data')) = 0
+"""
+
+CHECK_SQL = {
+    "response_triage": RESPONSE_TRIAGE_DUCKDB_SQL,
+    "feed_gap_report": FEED_GAP_REPORT_DUCKDB_SQL,
+}

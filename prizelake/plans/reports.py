@@ -358,6 +358,16 @@ FROM (SELECT Genre, EndDate - StartDate AS d FROM {_F} WHERE StartDate IS NOT NU
 GROUP BY Genre
 """
 
+ONLINE_SHARE_BY_YEAR_DUCKDB_SQL = f"""
+SELECT CAST(year(StartDate) AS INTEGER) AS year, count(*) AS tournaments,
+       count(*) FILTER (WHERE lower(trim(Location)) = 'online') AS online_tournaments,
+       count(*) FILTER (WHERE lower(trim(Location)) = 'online') / count(*) AS online_share,
+       sum(TotalUSDPrize) AS prize_usd,
+       coalesce(sum(TotalUSDPrize) FILTER (WHERE lower(trim(Location)) = 'online'), 0.0) AS online_prize_usd,
+       CASE WHEN sum(TotalUSDPrize) <> 0 THEN coalesce(sum(TotalUSDPrize) FILTER (WHERE lower(trim(Location)) = 'online'), 0.0) / sum(TotalUSDPrize) END AS online_prize_share
+FROM {_F} WHERE StartDate IS NOT NULL GROUP BY 1
+"""
+
 CHECK_SQL = {
     "monthly_prize_trend": MONTHLY_PRIZE_TREND_DUCKDB_SQL,
     "prize_by_genre": PRIZE_BY_GENRE_DUCKDB_SQL,
@@ -374,4 +384,5 @@ CHECK_SQL = {
     "top_games_per_year": TOP_GAMES_PER_YEAR_DUCKDB_SQL,
     "top_tournaments_per_game": TOP_TOURNAMENTS_PER_GAME_DUCKDB_SQL,
     "tournament_duration_stats": TOURNAMENT_DURATION_STATS_DUCKDB_SQL,
+    "online_share_by_year": ONLINE_SHARE_BY_YEAR_DUCKDB_SQL,
 }
