@@ -50,23 +50,54 @@ def _latest_page_rows(rows: DataFrame, pages: DataFrame) -> DataFrame:
     return rows.join(latest, "page_id")
 
 
-def ingest_feed(spark: SparkSession, landing_dir: str, lake: Lake) -> None:
-    """Append the records of not-yet-ingested feed pages to bronze, write
-    the rejects, then record progress.  Progress is committed only after the
-    rows are written; a run that stops in between repeats that batch."""
+def pending_feed(spark: SparkSession, landing_dir: str, lake: Lake) -> DataFrame:
+    """Landed feed attempts of pages that no earlier run has ingested."""
     responses = read_table(spark, landing_dir, "feed_responses")
     if lake.exists(*FEED_PROGRESS):
         done = lake.read(*FEED_PROGRESS).select("run_id", "request")
         responses = responses.join(done, ["run_id", "request"], "left_anti")
-    # The chosen attempts feed two writes; keep them for the length of this
-    # step so the bodies are parsed once.
+    return responses
+
+
+def write_feed_batch(spark: SparkSession, landing_dir: str, lake: Lake) -> DataFrame | None:
+    """Write the records and rejects of the pending feed attempts, and return
+    the consumed pages (to be recorded as progress), or None when nothing is
+    pending.
+
+    The batch is named by a hash of the pending attempts and written with
+    overwrite into its own folder of the bronze table, so writing the same
+    pending input twice (a run that stopped before recording progress) leaves
+    one copy."""
+    responses = pending_feed(spark, landing_dir, lake)
+    stamp = responses.agg(F.count(F.lit(1)).alias("n"),
+                          F.sum(F.pmod(F.xxhash64("run_id", "request", "fetched_at"), F.lit(2147483647)))
+                           .alias("h")).first()
+    if not stamp["n"]:
+        return None
+    batch = f"ingest={stamp['n']}-{stamp['h'] & 0xFFFFFFFFFFFF:012x}"
+    # The chosen attempts feed two writes; keep them while they are written
+    # so the bodies are parsed once.
     used = feed.used_attempts(responses).persist()
     try:
-        lake.append(feed.bronze_rows(feed.records_of(used)), "bronze", "tournaments")
-        lake.append(feed.rejects(responses), "rejects", "feed")
-        lake.append(used.select("run_id", "request", "fetched_at"), *FEED_PROGRESS)
+        lake.overwrite(feed.bronze_rows(feed.records_of(used)), "bronze", f"tournaments/{batch}")
+        lake.overwrite(feed.rejects(responses), "rejects", f"feed/{batch}")
+        lake.overwrite(used.select("run_id", "request", "fetched_at"), "state", f"feed_batches/{batch}")
     finally:
         used.unpersist()
+    return lake.read("state", f"feed_batches/{batch}")
+
+
+def record_feed_progress(lake: Lake, pages: DataFrame) -> None:
+    """Mark pages as ingested; called only after their rows are written."""
+    lake.append(pages, *FEED_PROGRESS)
+
+
+def ingest_feed(spark: SparkSession, landing_dir: str, lake: Lake) -> None:
+    """Append the records of not-yet-ingested feed pages to bronze, write
+    the rejects, then record progress."""
+    pages = write_feed_batch(spark, landing_dir, lake)
+    if pages is not None:
+        record_feed_progress(lake, pages)
 
 
 def refresh_games(spark: SparkSession, landing_dir: str, lake: Lake) -> bool:

@@ -58,3 +58,18 @@ def test_bronze_refresh_records_progress(spark, data_dir, scratch_dir):
     assert full[("bronze", "tournaments")] == first["tournaments"]
     assert full[("marts", "fact_teams")] == spark.table("dev.fact_teams").count()
     assert len(full) == 12
+
+
+def test_feed_batch_written_twice_lands_once(spark, data_dir, scratch_dir):
+    src = f"{data_dir}/sf0.001"
+    lake = Lake(spark, scratch_dir)
+    lake.overwrite(read_table(spark, src, "tournaments"), "bronze", "tournaments")
+    base = lake.read("bronze", "tournaments").count()
+    # A run that stops after writing the batch but before recording progress...
+    pipelines.write_feed_batch(spark, src, lake)
+    # ...is followed by a full run over the same landed input.
+    pipelines.ingest_feed(spark, src, lake)
+    from prizelake.plans.ingest import feed_decode_append_job
+    assert lake.read("bronze", "tournaments").count() == base + feed_decode_append_job(spark, src).count()
+    pipelines.ingest_feed(spark, src, lake)
+    assert lake.read("bronze", "tournaments").count() == base + feed_decode_append_job(spark, src).count()
