@@ -57,3 +57,25 @@ def test_failure_alerts_equal_batch(spark, data_dir, scratch_dir):
     batch = (responses.groupBy("run_id", F.window("fetched_at", "10 minutes").start.alias("ws"))
                       .agg(F.count(F.lit(1)).alias("a"), F.count_if(F.col("status") != 200).alias("f")))
     assert got == {(r.run_id, r.ws): (r.a, r.f) for r in batch.collect()}
+
+
+def test_monthly_board_equals_batch(spark, data_dir, scratch_dir):
+    from prizelake.functions.dates import strict_date, utc_date
+    responses = read_table(spark, f"{data_dir}/sf0.01", "feed_responses")
+    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    _land(spark, responses, landing, range(0, 2))
+    feed_stream.run_feed_stream(spark, landing, out, ckpt)
+    _land(spark, responses, landing, range(2, 5))
+    feed_stream.run_feed_stream(spark, landing, out, ckpt)
+    got = {(r.month, r.Teamplay): (r.tournaments, round(r.prize_usd or 0.0, 4))
+           for r in feed_stream.monthly_prize_board(spark, out).collect()}
+    # The same computation on the whole table at once.
+    records = feed.decode_records(responses).where("TournamentId IS NOT NULL")
+    firsts = records.groupBy("TournamentId").agg(F.min(F.struct("fetched_at", "pos", *feed.BRONZE_COLUMNS)).alias("r"))
+    start = strict_date("r.StartDate")
+    dated = firsts.where(start.isNotNull()).where(F.datediff(utc_date("r.fetched_at"), start) <= 60)
+    batch = dated.groupBy(F.trunc(start, "month").alias("m"), F.col("r.Teamplay").alias("t")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("r.TotalUSDPrize").alias("p"))
+    assert got == {(r.m, r.t): (r.n, round(r.p or 0.0, 4)) for r in batch.collect()}
+    late = feed_stream.late_records(spark, out)
+    assert late.where(F.col("days_late") <= 60).count() == 0
