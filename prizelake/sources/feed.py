@@ -24,8 +24,9 @@ def used_attempts(responses: DataFrame) -> DataFrame:
     arrays = (responses.where(F.col("status") == 200)
                        .withColumn("elements", as_array(parsed(F.col("body"))))
                        .where(F.col("elements").isNotNull()))
-    return earliest_per_key(arrays.select("run_id", "request", "fetched_at", "body", "elements"),
-                            PAGE_KEY, tie=("body",)).drop("body")
+    # Attempts equal in run, page and fetch time are copies of one answer, so
+    # only the parsed elements travel through the shuffle, not the raw body.
+    return earliest_per_key(arrays.select("run_id", "request", "fetched_at", "elements"), PAGE_KEY)
 
 
 def decode_records(responses: DataFrame) -> DataFrame:
