@@ -171,6 +171,12 @@ def html_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return genre_page.page_lists(read_table(spark, source_dir, "genre_pages"))
 
 
+def genre_shift_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per genre page, the titled boxes that positional matching pairs with
+    another box's game id."""
+    return genre_page.shift_report(genre_page.page_lists(read_table(spark, source_dir, "genre_pages")))
+
+
 def lookup_failed_ids_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Game ids of bronze tournaments whose lookups never got a 200 answer,
     with the attempts made and the last status, to drive a targeted re-fetch."""

@@ -167,13 +167,25 @@ def test_genre_page(spark):
     assert cons[1].claimed_games == 5 and cons[1].titled_boxes == 3 and cons[1].game_links == 3
     assert cons[1].consistent is False
     assert {r.page_id for r in genre_page.rejected_pages(lists).collect()} == {2}
+    # Page 1 has no stray link, so positions and boxes agree.
+    assert genre_page.shift_report(lists.where("page_id = 1")).count() == 0
+
+
+def test_genre_shift_report(spark):
+    from datetime import datetime
+    # Made-up page: a navigation link to a game comes before the boxes.
+    page = '<a href="/games/1-nav">n</a>' + PAGE
+    pages = spark.createDataFrame([Row(page_id=3, url="u", html=page, fetched_at=datetime(2026, 12, 3))], GENRE_PAGES)
+    rows = [(r.position, r.GameName, r.positional_id, r.box_id)
+            for r in genre_page.shift_report(genre_page.page_lists(pages)).orderBy("position").collect()]
+    assert rows == [(0, "Alpha", 1, 785), (1, "Beta & Co", 785, 10), (2, "Gamma", 10, 20)]
 
 
 def test_genre_pages_match_python(spark, data_dir):
     pdf = read_table(spark, f"{data_dir}/sf0.01", "genre_pages").toPandas()
     exp = []
     for r in pdf.itertuples():
-        genres, stats, titles, ids = genre_page.parse_page(r.html)
+        genres, stats, titles, ids, _ = genre_page.parse_page(r.html)
         counts = [int(m.group()) if (m := re.search(r"[0-9]+", s)) else None for s in stats]
         if any(c is None for c in counts):
             continue
