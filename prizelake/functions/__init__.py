@@ -1,13 +1,10 @@
 """Column functions shared by the jobs.  Most are JVM-side expressions; the
-Unicode text helpers are Arrow-batched pandas UDFs because Spark has no
+Unicode text key is an Arrow-batched pandas UDF because Spark has no
 built-in Unicode normalization or full case folding."""
 
-from prizelake.functions.dates import strict_date, year_of
+from prizelake.functions.dates import strict_date, utc_date
 from prizelake.functions.keys import surrogate_key
-from prizelake.functions.numbers import first_int, money_cents
-from prizelake.functions.text import html_unescape, normalize_key
+from prizelake.functions.numbers import first_int
+from prizelake.functions.text import normalize_key
 
-__all__ = [
-    "strict_date", "year_of", "surrogate_key", "first_int", "money_cents",
-    "html_unescape", "normalize_key",
-]
+__all__ = ["strict_date", "utc_date", "surrogate_key", "first_int", "normalize_key"]

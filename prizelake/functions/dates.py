@@ -18,9 +18,6 @@ def strict_date(col: Column | str) -> Column:
     return F.when(shaped, c.try_cast("date"))
 
 
-def year_of(col: Column | str) -> Column:
-    return F.year(F.col(col) if isinstance(col, str) else col)
-
 
 def utc_date(col: Column | str) -> Column:
     """The UTC calendar day of a timestamp, whatever the session time zone."""

@@ -16,6 +16,3 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
-
-def asc_all(columns: Sequence[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in columns]

@@ -86,11 +86,9 @@ def stg_games(gold_games: DataFrame) -> DataFrame:
     return gold_games.sparkSession.sql(STG_GAMES_SQL, source=gold_games)
 
 
-def fact(staged: DataFrame, name: str, ordered: bool = True) -> DataFrame:
-    """Staged rows of one team flag, newest first (nulls last).  Callers that
-    only aggregate pass ``ordered=False`` to skip the global sort."""
-    sql = FACT_SQL if ordered else FACT_SQL.split(" ORDER BY")[0]
-    return staged.sparkSession.sql(sql.replace("{teamplay}", str(FACT_TEAMPLAY[name])), source=staged)
+def fact(staged: DataFrame, name: str) -> DataFrame:
+    """Staged rows of one team flag, newest first (nulls last)."""
+    return staged.sparkSession.sql(FACT_SQL.replace("{teamplay}", str(FACT_TEAMPLAY[name])), source=staged)
 
 
 def limited(staged: DataFrame, test_run: bool = False, limit: int = 100) -> DataFrame:

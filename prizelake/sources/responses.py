@@ -35,11 +35,6 @@ def as_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
-def as_object(v: Column) -> Column:
-    """Key/value pairs of a JSON object, or null when it is not an object."""
-    return F.try_variant_get(v, "$", "map<string,variant>")
-
-
 def is_number_kind(kind: Column) -> Column:
     return kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
 

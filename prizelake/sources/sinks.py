@@ -11,7 +11,6 @@ of output files only when a consumer needs it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from prizelake.schemas import BRONZE_SCHEMAS
 
@@ -98,6 +97,3 @@ def csv_export(tables: dict[str, DataFrame], out_root: str) -> dict[str, str]:
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
-
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count"))

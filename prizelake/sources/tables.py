@@ -20,15 +20,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, name))
 
-
-class TableSet:
-    """The tables of one landing folder, read lazily by name."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
