@@ -229,3 +229,47 @@ def test_game_name_mismatch(spark, data_dir, folder):
     exp = {(g, x, y, norm(x) == norm(y)) for g, x in a for h, y in b if g == h and x != y}
     got = {tuple(r) for r in audits.game_name_mismatch_job(spark, src).collect()}
     assert got == exp
+
+
+def _pairs_by_key(rows, key_of):
+    groups = {}
+    for r in rows:
+        k = key_of(r)
+        if k is not None:
+            groups.setdefault(k, []).append(r)
+    return groups
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_suspected_duplicates_brute_force(spark, data_dir, folder):
+    rows = [r for r in silver.silver_tournaments_job(spark, f"{data_dir}/{folder}").collect()
+            if None not in (r.GameId, r.StartDate, r.EndDate, r.TournamentName, r.TournamentId)]
+    groups = _pairs_by_key(rows, lambda r: (r.GameId, _loc_key(r.TournamentName)))
+    exp = set()
+    for (game, name), items in groups.items():
+        for a in items:
+            for b in items:
+                if a.TournamentId < b.TournamentId and a.StartDate <= max(b.StartDate, b.EndDate) \
+                        and b.StartDate <= max(a.StartDate, a.EndDate):
+                    exp.add((a.TournamentId, b.TournamentId, game, name))
+    got = {tuple(r) for r in audits.suspected_duplicate_tournaments_job(spark, f"{data_dir}/{folder}").collect()}
+    assert got == exp
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_multi_game_events_brute_force(spark, data_dir, folder):
+    rows = [r for r in silver.silver_tournaments_job(spark, f"{data_dir}/{folder}").collect()
+            if None not in (r.GameId, r.StartDate, r.EndDate, r.TournamentId)]
+    groups = _pairs_by_key(rows, lambda r: k if (k := _loc_key(r.Location)) not in ("", "online") else None)
+    exp = {}
+    for loc, items in groups.items():
+        for a in items:
+            for b in items:
+                if a.TournamentId < b.TournamentId and a.GameId != b.GameId \
+                        and a.StartDate <= max(b.StartDate, b.EndDate) and b.StartDate <= max(a.StartDate, a.EndDate):
+                    key = (loc, a.TournamentId, b.TournamentId)
+                    first = max(a.StartDate, b.StartDate)
+                    exp[key] = min(exp.get(key, first), first)
+    got = {(r.location_key, r.id_a, r.id_b): r.overlap_start
+           for r in audits.multi_game_events_job(spark, f"{data_dir}/{folder}").collect()}
+    assert got == exp
