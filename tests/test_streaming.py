@@ -79,3 +79,21 @@ def test_monthly_board_equals_batch(spark, data_dir, scratch_dir):
     assert got == {(r.m, r.t): (r.n, round(r.p or 0.0, 4)) for r in batch.collect()}
     late = feed_stream.late_records(spark, out)
     assert late.where(F.col("days_late") <= 60).count() == 0
+
+
+def test_unreadable_progress_fails(spark, data_dir, scratch_dir):
+    import os
+
+    import pytest
+    responses = read_table(spark, f"{data_dir}/sf0.001", "feed_responses")
+    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    _land(spark, responses, landing, range(0, 2))
+    feed_stream.run_feed_stream(spark, landing, out, ckpt)
+    offsets = sorted(os.listdir(f"{ckpt}/offsets"), key=lambda n: int(n) if n.isdigit() else -1)
+    latest = [n for n in offsets if n.isdigit()][-1]
+    # Deliberately corrupted progress file, made up for the test.
+    with open(f"{ckpt}/offsets/{latest}", "w") as fh:
+        fh.write("not a progress record\n")
+    _land(spark, responses, landing, range(2, 5))
+    with pytest.raises(Exception):
+        feed_stream.run_feed_stream(spark, landing, out, ckpt)
