@@ -21,3 +21,23 @@ def test_scan_prunes_columns(spark, data_dir):
     from prizelake.plans.reports import prize_by_genre_job
     plan = _plan(prize_by_genre_job(spark, f"{data_dir}/sf0.001"))
     assert "FileScan parquet" in plan
+
+
+def test_null_drop_reaches_the_scan(spark, data_dir):
+    plan = marts.fact_teams_job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().sparkPlan().toString()
+    # Spark shortens long filter lists in plan text; the list must start with them.
+    assert "PushedFilters: [IsNotNull(" in plan
+
+
+def test_overlap_self_join_is_never_broadcast(spark, data_dir):
+    from prizelake.plans.audits import suspected_duplicate_tournaments_job
+    df = suspected_duplicate_tournaments_job(spark, f"{data_dir}/sf0.001")
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "BroadcastHashJoin" not in plan
+
+
+def test_percentiles_aggregate_before_the_shuffle(spark, data_dir):
+    from prizelake.plans.reports import prize_percentiles_by_genre_job
+    plan = prize_percentiles_by_genre_job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().sparkPlan().toString()
+    assert "partial_count" in plan
