@@ -163,6 +163,26 @@ def tournament_duration_stats(facts: DataFrame) -> DataFrame:
         F.avg(ok).alias("mean_days"))
 
 
+def prize_by_country(facts: DataFrame) -> DataFrame:
+    """Tournaments, games and prize per country, the country being the part
+    of ``Town, Country`` after the last comma (normalized like locations).
+    Online events are left out; locations without a country form the null
+    group."""
+    key = normalize_key("Location")
+    rows = facts.withColumn("_loc", key).where(F.col("_loc").isNotNull() & (F.col("_loc") != "")
+                                               & (F.col("_loc") != "online"))
+    country = F.when(F.col("_loc").contains(","),
+                     F.trim(F.regexp_extract("_loc", ",([^,]*)$", 1)))
+    return (rows.groupBy(country.alias("country"))
+                .agg(F.count(F.lit(1)).alias("tournaments"), F.countDistinct("GameId").alias("games"),
+                     F.sum("TotalUSDPrize").alias("prize_usd")))
+
+
+def prize_by_country_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tournaments, games and prize money per country of the event."""
+    return prize_by_country(both_facts(spark, source_dir))
+
+
 def monthly_prize_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tournament count and prize total per start month and team flag."""
     return monthly_prize_trend(both_facts(spark, source_dir))

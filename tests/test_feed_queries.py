@@ -273,3 +273,28 @@ def test_multi_game_events_brute_force(spark, data_dir, folder):
     got = {(r.location_key, r.id_a, r.id_b): r.overlap_start
            for r in audits.multi_game_events_job(spark, f"{data_dir}/{folder}").collect()}
     assert got == exp
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_prize_by_country(spark, data_dir, folder):
+    from prizelake.plans import reports
+    from prizelake.plans.marts import both_facts
+    rows = both_facts(spark, f"{data_dir}/{folder}").collect()
+    exp = {}
+    for r in rows:
+        if r.Location is None:
+            continue
+        loc = _loc_key(r.Location)
+        if loc in ("", "online"):
+            continue
+        country = loc.rsplit(",", 1)[1].strip() if "," in loc else None
+        g = exp.setdefault(country, [0, set(), 0.0])
+        g[0] += 1
+        if r.GameId is not None:
+            g[1].add(r.GameId)
+        g[2] += r.TotalUSDPrize or 0.0
+    got = {r.country: r for r in reports.prize_by_country_job(spark, f"{data_dir}/{folder}").collect()}
+    assert set(got) == set(exp)
+    for k, (n, games, prize) in exp.items():
+        assert got[k].tournaments == n and got[k].games == len(games)
+        assert math.isclose(got[k].prize_usd or 0.0, prize, rel_tol=1e-9, abs_tol=1e-6)
