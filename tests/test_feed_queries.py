@@ -298,3 +298,28 @@ def test_prize_by_country(spark, data_dir, folder):
     for k, (n, games, prize) in exp.items():
         assert got[k].tournaments == n and got[k].games == len(games)
         assert math.isclose(got[k].prize_usd or 0.0, prize, rel_tol=1e-9, abs_tol=1e-6)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_game_totals_change(spark, data_dir, folder):
+    src = f"{data_dir}/{folder}"
+    old = {}
+    for r in read_table(spark, src, "games").collect():
+        old.setdefault(r.GameId, []).append(tuple("NaN" if isinstance(x, float) and math.isnan(x) else x
+                                                  for x in (r.GameName, r.TotalPlayers, r.TotalTournaments,
+                                                            r.TotalUSDPrize)))
+    new = {}
+    for r in ingest.game_lookup_refresh_job(spark, src).collect():
+        new[r.GameId] = tuple("NaN" if isinstance(x, float) and math.isnan(x) else x
+                              for x in (r.GameName, r.TotalPlayers, r.TotalTournaments, r.TotalUSDPrize))
+    exp = {}
+    for gid in set(old) | set(new):
+        if gid not in old:
+            change = "added"
+        elif gid not in new:
+            change = "removed"
+        else:
+            change = "same" if new[gid] in old[gid] else "changed"
+        exp[gid] = (change, len(old.get(gid, [])), new[gid][2] if gid in new else None)
+    got = {r.GameId: (r.change, r.old_rows, r.new_tournaments) for r in ingest.game_totals_change_job(spark, src).collect()}
+    assert got == exp
