@@ -377,6 +377,24 @@ SELECT s.location_key, coalesce(c.n, 0) AS tournaments, s.spellings, c.p AS priz
   LEFT JOIN (SELECT location_key, count(*) AS n, sum(p) AS p FROM i GROUP BY 1) c ON s.location_key = c.location_key
 """
 
+
+def _duck_cleaning_audit() -> str:
+    parts = []
+    for t in ("tournaments", "games", "genres"):
+        cols = ", ".join(n for n, _ in SILVER_TYPES[t])
+        present = " AND ".join(f"{n} IS NOT NULL" + (f" AND NOT isnan({n})" if ty == "float" else "")
+                               for n, ty in SILVER_TYPES[t])
+        parts.append(
+            f"SELECT '{t}' AS table_name, 'before' AS stage, count(*) AS row_count, "
+            f"count(*) FILTER (WHERE NOT coalesce({present}, false)) AS null_rows, "
+            f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {t})) AS duplicate_rows FROM {t}")
+        parts.append(
+            f"SELECT '{t}', 'after', count(*), 0, 0 FROM (SELECT DISTINCT {cols} FROM {t} WHERE {present})")
+    return " UNION ALL ".join(parts)
+
+
+CLEANING_AUDIT_DUCKDB_SQL = _duck_cleaning_audit()
+
 CHECK_SQL = {
     "active_games_by_month": ACTIVE_GAMES_BY_MONTH_DUCKDB_SQL,
     "date_sanity_report": DATE_SANITY_REPORT_DUCKDB_SQL,
@@ -389,6 +407,7 @@ CHECK_SQL = {
     "cast_failure_report": CAST_FAILURE_REPORT_DUCKDB_SQL,
     "quality_report": QUALITY_REPORT_DUCKDB_SQL,
     "location_normalized_counts": LOCATION_NORMALIZED_COUNTS_DUCKDB_SQL,
+    "cleaning_audit": CLEANING_AUDIT_DUCKDB_SQL,
 }
 
 
