@@ -207,7 +207,46 @@ FROM t WHERE source = 'feed' GROUP BY run_id, request
 HAVING count(*) FILTER (WHERE outcome IN ('data', 'no_data')) = 0
 """
 
+
+def _duck_text(e: str, key: str) -> str:
+    """A JSON string field as text; any other kind gives null."""
+    return f"CASE WHEN json_type({e}, '$.{key}') = 'VARCHAR' THEN json_extract_string({e}, '$.{key}') END"
+
+
+def _duck_number(e: str, key: str, sql_type: str) -> str:
+    """A JSON number, or a string holding one, as ``sql_type``."""
+    return (f"CASE WHEN json_type({e}, '$.{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN TRY_CAST(json_extract({e}, '$.{key}') AS {sql_type}) "
+            f"WHEN json_type({e}, '$.{key}') = 'VARCHAR' THEN TRY_CAST(json_extract_string({e}, '$.{key}') AS {sql_type}) END")
+
+
+FEED_DECODE_APPEND_DUCKDB_SQL = f"""
+WITH used AS (
+  SELECT run_id, request, arg_min(body, fetched_at) AS body FROM feed_responses
+  WHERE status = 200 AND json_valid(body) AND json_type(body::JSON) = 'ARRAY' GROUP BY run_id, request),
+e AS (SELECT unnest(json_extract(body::JSON, '$[*]')) AS e FROM used)
+SELECT {_duck_number('e', 'TournamentId', 'BIGINT')} AS TournamentId, {_duck_text('e', 'TournamentName')} AS TournamentName,
+       {_duck_number('e', 'GameId', 'BIGINT')} AS GameId, {_duck_text('e', 'StartDate')} AS StartDate,
+       {_duck_text('e', 'EndDate')} AS EndDate, {_duck_text('e', 'Location')} AS Location,
+       {_duck_number('e', 'Teamplay', 'BIGINT')} AS Teamplay, {_duck_number('e', 'TotalUSDPrize', 'DOUBLE')} AS TotalUSDPrize
+FROM e
+"""
+
+GAME_LOOKUP_REFRESH_DUCKDB_SQL = f"""
+WITH first AS (
+  SELECT request, arg_min(body, fetched_at) AS body FROM lookup_responses
+  WHERE status = 200 AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+    AND request IN (SELECT GameId FROM tournaments WHERE GameId IS NOT NULL) GROUP BY request)
+SELECT request AS GameId, {_duck_text('body', 'GameName')} AS GameName,
+       {_duck_number('body', 'TotalPlayers', 'BIGINT')} AS TotalPlayers,
+       {_duck_number('body', 'TotalTournaments', 'BIGINT')} AS TotalTournaments,
+       {_duck_number('body', 'TotalUSDPrize', 'DOUBLE')} AS TotalUSDPrize
+FROM first
+"""
+
 CHECK_SQL = {
     "response_triage": RESPONSE_TRIAGE_DUCKDB_SQL,
     "feed_gap_report": FEED_GAP_REPORT_DUCKDB_SQL,
+    "feed_decode_append": FEED_DECODE_APPEND_DUCKDB_SQL,
+    "game_lookup_refresh": GAME_LOOKUP_REFRESH_DUCKDB_SQL,
 }
