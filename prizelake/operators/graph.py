@@ -1,10 +1,10 @@
-"""Connected components by iterative minimum-label propagation.
+"""Connected components by alternating star contractions.
 
-Every node starts with its own label; each round, a node takes the smallest
-label among itself and its neighbours (two joins and an aggregation, all
-distributed).  The loop ends when no label changes.  Every few rounds the
-labels are checkpointed to the shared folder, which cuts the growing lineage
-and lets a lost executor recompute only the current round.
+Each round hangs the larger neighbours of every node on its smallest one
+(large star), then does the same for the smaller neighbours (small star).
+Paths shrink by a constant factor per round, so long chains take few rounds.
+A round is two aggregations and two joins; its edges are written to the shared
+folder, so a lost executor repeats no earlier round.
 """
 
 from __future__ import annotations
@@ -12,27 +12,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prizelake.session import shared_dir
+from prizelake.session import stored
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 3) -> DataFrame:
+def _hang(edges: DataFrame) -> DataFrame:
+    """``edges(u, v)`` → every v and u linked to the smallest of u's group."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return edges.join(least, "u")
+
+
+def _round(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    large = (_hang(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+             .where("u > v").distinct())
+    small = _hang(large)
+    return (small.select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .unionByName(small.select("u", F.col("m").alias("v"))).where("u > v").distinct())
+
+
+def _settled(edges: DataFrame) -> bool:
+    """True when every node hangs on one root that hangs on nothing."""
+    ends = edges.select(F.col("u").alias("n")).unionByName(edges.select(F.col("v").alias("n")).distinct())
+    return ends.groupBy("n").count().where("count > 1").isEmpty()
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Undirected ``edges(src, dst)`` → ``(node, root)`` for every node with an
+    edge to another one; root is the smallest node of the component.  Loops
+    until every component is a star, whatever its shape."""
+    current = stored(edges.where("src <> dst")
+                     .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct(),
+                     "components")
+    while not _settled(current):
+        current = stored(_round(current), "components")
+    stars = current.select(F.col("u").alias("node"), F.col("v").alias("root"))
+    return stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node, label)`` and undirected ``edges(src, dst)`` →
     ``(node, component)`` where component is the smallest starting label in
     the node's component.  Labels must be orderable; nodes that should not
     win (connector nodes) can start with a large label."""
-    shared_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("label").alias("component")).checkpoint()
-    for i in range(max_rounds):
-        offered = (both.join(labels, both["src"] == labels["node"])
-                       .select(F.col("dst").alias("node"), F.col("component")))
-        best = offered.unionByName(labels).groupBy("node").agg(F.min("component").alias("component"))
-        best = best.checkpoint() if (i + 1) % checkpoint_every == 0 else best.persist()
-        changed = best.join(labels.withColumnRenamed("component", "old"), "node") \
-                      .where(F.col("component") != F.col("old")).limit(1).count()
-        labels = best
-        if changed == 0:
-            break
-    return labels
+    rooted = (nodes.join(component_roots(edges), "node", "left")
+              .select("node", "label", F.coalesce("root", "node").alias("root")))
+    labels = rooted.groupBy("root").agg(F.min("label").alias("component"))
+    return rooted.join(labels, "root").select("node", "component")

@@ -3,10 +3,9 @@ shared working folder that jobs use to cut lineage and keep state."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every prizelake job relies on.  Dates are calendar dates in UTC,
 #: AQE re-plans joins and coalesces small shuffles at run time.
@@ -41,13 +40,7 @@ def shared_dir(spark: SparkSession) -> str:
     it, so they survive the loss of any executor.  The setting belongs to the
     cluster; a job never invents a machine-local fallback.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path and spark.sparkContext.master.startswith("local"):
-        # Local mode: every executor runs on this machine, so a fresh folder
-        # here is shared by all of them.
-        path = tempfile.mkdtemp(prefix="prizelake-")
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
@@ -59,3 +52,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/prizelake/{purpose}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once, written to the shared folder and read back.
+
+    Cuts the lineage like a checkpoint, but runs the plan a single time, keeps
+    the columns prunable and gives the planner true sizes for later joins.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
