@@ -9,7 +9,9 @@ the subsets to enumerate and the list entries to scan cost least in total.
 
 Only connected groups are wanted, so no list is turned into all its pairs:
 every entry is first compared with one leader of its list, and then only
-entries whose groups are still apart are compared with each other.
+entries whose groups are still apart are compared with each other.  An entry
+knows the largest overlap that a set can still reach from its place in the
+head; the smaller set of a pair must reach more, so few entries are looked up.
 """
 
 from __future__ import annotations
@@ -49,11 +51,11 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``docs(doc_id, text)`` → ``doc_id, n, set_id, head, counts, shingles``.
+    """``docs(doc_id, text)`` → ``doc_id, n, set_id, alone, head, counts, shingles``.
 
-    ``head`` holds, rarest first, those of a set's rarest shingles that other
-    documents hold too; it and ``shingles`` are null when no other set can
-    link with this one.  Equal sets have equal ``set_id``."""
+    ``alone`` is how many of a set's shingles no other document holds, ``head``
+    the rarest of the others, rarest first; ``head`` and ``shingles`` are null
+    when no other set can link with this one.  Equal sets have equal ``set_id``."""
     def features(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         distinct = {_set_id(s): s & _KEY for s in _sets(table["text"], width)}
         keys, counts = np.unique(np.concatenate([*distinct.values(), np.zeros(0, np.uint64)]), return_counts=True)
@@ -63,29 +65,30 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
         known, totals = totals_of(answers)
         rows = []
         for shingles in _sets(table["text"], width):
-            n, row = len(shingles), (None, None, None)
+            n, row = len(shingles), (None,) * 4
             size = n + percent * -n // 100 + 1  # n - ceil(percent of n) + 1
             if len(known) and n * (100 - percent) >= percent:
                 keys = shingles & _KEY
                 at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
                 shared = known[at] == keys
-                left = size - (n - int(shared.sum()))
+                alone = n - int(shared.sum())
+                left = size - alone
                 if left > 0:
                     keys, count = keys[shared], totals[at[shared]]
                     order = np.lexsort((keys, count))[:left + 1]
-                    row = keys[order].view(np.int64), count[order].view(np.int64), shingles.view(np.int64)
+                    row = alone, keys[order].view(np.int64), count[order].view(np.int64), shingles.view(np.int64)
             rows.append((n, _set_id(shingles), *row))
-        cols = list(zip(*rows)) or [()] * 5
+        cols = list(zip(*rows)) or [()] * 6
         return pa.table({"doc_id": table["doc_id"].combine_chunks(), "n": pa.array(cols[0], pa.int64()),
-                         "set_id": pa.array(cols[1], pa.int64()),
-                         **{name: pa.array(c, pa.list_(pa.int64())) for name, c in zip(("head", "counts", "shingles"), cols[2:])}})
+                         "set_id": pa.array(cols[1], pa.int64()), "alone": pa.array(cols[2], pa.int64()),
+                         **{name: pa.array(c, pa.list_(pa.int64())) for name, c in zip(("head", "counts", "shingles"), cols[3:])}})
 
     blocks = block_count(docs)
     blocked = with_block(docs.select("doc_id", "text"), "doc_id", blocks)
     answers = answer_counts(request_counts(blocked, features, blocks), lambda keys: np.uint64(2))
     kind = dict(docs.dtypes)["doc_id"]
     return (blocked.groupBy("block").cogroup(answers.where("block >= 0").groupBy("block")).applyInArrow(
-        heads, f"doc_id {kind}, n long, set_id long, head array<long>, counts array<long>, shingles array<long>"))
+        heads, f"doc_id {kind}, n long, set_id long, alone long, head array<long>, counts array<long>, shingles array<long>"))
 
 
 def _boundary(sets: DataFrame, percent: int) -> int:
@@ -101,14 +104,14 @@ def _boundary(sets: DataFrame, percent: int) -> int:
 
 
 def _signatures(sets: DataFrame, percent: int) -> DataFrame:
-    """``key, set_id, n``: sets that may link share a key."""
+    """``key, set_id, n, most``: sets that may link share a key.  For the first
+    key that two sets share, their overlap is at most the smaller ``most``."""
     light = _boundary(sets, percent)
-    subsets = F.expr("""flatten(transform(head, (a, i) ->
-        transform(slice(head, i + 2, size(head)), b -> xxhash64(a, b))))""")
-    single = F.expr("slice(head, 1, size(head) - 1)")
-    return (sets.where(F.col("n") <= light).select(F.explode(subsets).alias("key"), "set_id", "n")
-            .unionByName(sets.where(100 * F.col("n") >= percent * (light + 1))
-                         .select(F.explode(single).alias("key"), "set_id", "n")))
+    subsets = F.expr("""flatten(transform(head, (a, i) -> transform(slice(head, i + 2, size(head)), (b, j) ->
+        struct(xxhash64(a, b) AS key, n - alone - i - j AS most))))""")
+    single = F.expr("transform(slice(head, 1, size(head) - 1), (a, i) -> struct(a AS key, n - alone - i AS most))")
+    return (sets.where(F.col("n") <= light).select(F.inline(subsets), "set_id", "n")
+            .unionByName(sets.where(100 * F.col("n") >= percent * (light + 1)).select(F.inline(single), "set_id", "n")))
 
 
 def _close(a: str, b: str, percent: int) -> F.Column:
@@ -116,6 +119,11 @@ def _close(a: str, b: str, percent: int) -> F.Column:
     return (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
 
 
+def _enough(most: F.Column, sizes: F.Column, percent: int) -> F.Column:
+    """An overlap of ``most`` reaches the threshold for sets of ``sizes`` in sum."""
+    return (100 + percent) * most >= percent * sizes
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs(a, b)`` whose whole sets reach the threshold, as edges."""
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left_set"))
@@ -129,7 +137,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Edges that connect exactly the sets which links connect."""
     entries = stored(_signatures(sets, percent), "jaccard-entries")
-    leaders = entries.groupBy("key").agg(F.min(F.struct("set_id", "n")).alias("lead"), F.count(F.lit(1)).alias("many"))
+    leaders = (entries.groupBy("key").agg(F.max(F.struct(F.col("most") - F.col("n"), "set_id", "n")).alias("lead"),
+                                          F.count(F.lit(1)).alias("many")))
     led = (entries.join(leaders.where("many > 1"), "key")
            .select(F.col("lead.set_id").alias("a"), F.col("lead.n").alias("m"), F.col("set_id").alias("b"), "n")
            .where((F.col("a") != F.col("b")) & _close("m", "n", percent)).select("a", "b").distinct())
@@ -137,17 +146,26 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
 
     roots = component_roots(edges).withColumnRenamed("node", "set_id")
     grouped = stored(entries.join(roots, "set_id", "left")
-                     .select("key", "set_id", "n", F.coalesce("root", "set_id").alias("grp")), "jaccard-entries")
-    groups = grouped.groupBy("key", "grp").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    one, two = (groups.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("grp", "low", "high"))) for side in "ab")
-    apart = (one.join(two, "key")
-             .where((F.col("grp_a") < F.col("grp_b")) & (100 * F.col("high_a") >= percent * F.col("low_b"))
-                    & (100 * F.col("high_b") >= percent * F.col("low_a")))
+                     .select("key", "set_id", "n", "most", F.coalesce("root", "set_id").alias("grp")), "jaccard-entries")
+    # Of two linked sets, the smaller one is looked up by a key near its front.
+    front = grouped.where(_enough(F.col("most"), 2 * F.col("n"), percent))
+
+    def sides(rows: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
+        groups = rows.groupBy("key", F.col("grp").alias(f"grp_{side}")).agg(
+            F.min("n").alias(f"low_{side}"), F.max("n").alias(f"high_{side}"), F.max("most").alias(f"most_{side}"))
+        return groups, rows.select("key", F.col("grp").alias(f"grp_{side}"), F.col("set_id").alias(side),
+                                   F.col("n").alias(f"n_{side}"), F.col("most").alias(f"most_{side}"))
+
+    (groups_a, left), (groups_b, right) = sides(grouped, "a"), sides(front, "b")
+    apart = (groups_a.join(groups_b, "key")
+             .where((F.col("grp_a") != F.col("grp_b")) & (F.col("low_b") <= F.col("high_a"))
+                    & (100 * F.col("high_b") >= percent * F.col("low_a"))
+                    & _enough(F.least("most_a", "most_b"), F.col("low_a") + F.col("low_b"), percent))
              .select("key", "grp_a", "grp_b"))
-    left = grouped.select("key", F.col("grp").alias("grp_a"), F.col("set_id").alias("a"), F.col("n").alias("m"))
-    right = grouped.select("key", F.col("grp").alias("grp_b"), F.col("set_id").alias("b"), "n")
     crossing = (apart.join(left, ["key", "grp_a"]).join(right, ["key", "grp_b"])
-                .where(_close("m", "n", percent)).select("a", "b").distinct())
+                .where(_close("n_a", "n_b", percent)
+                       & _enough(F.least("most_a", "most_b"), F.col("n_a") + F.col("n_b"), percent))
+                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     return edges.unionByName(stored(_linked(crossing, sets, percent), "jaccard-edges"))
 
 
@@ -162,7 +180,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     set and link with nothing, not even each other.  Repeated rows each get a
     row; an empty table gives an empty result; other columns are not read."""
     rows = stored(shingle_sets(docs, width, percent), "jaccard-sets")
-    sets = stored(rows.where("head is not null").select("set_id", "n", "head", "counts", "shingles")
+    sets = stored(rows.where("head is not null").select("set_id", "n", "alone", "head", "counts", "shingles")
                   .dropDuplicates(["set_id"]), "jaccard-sets")
     roots = component_roots(_links(sets, percent)).withColumnRenamed("node", "set_id")
     firsts = (rows.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
