@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prizelake.llm import jaccard_join
+from prizelake.llm import exact_dedup, hilbert_shards, jaccard_join, line_dedup, mixing
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -14,3 +14,23 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with the smallest id of its near-duplicate group."""
     return jaccard_join.near_duplicate_groups(_table(spark, source_dir, "documents"))
+
+
+def exact_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the copy that stays of its text."""
+    return exact_dedup.exact_duplicates(_table(spark, source_dir, "documents"))
+
+
+def sharding_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in 40 shards along a Hilbert curve of its metadata."""
+    return hilbert_shards.hilbert_shards(_table(spark, source_dir, "documents"))
+
+
+def source_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document a mix by source weight takes."""
+    return mixing.mix_sources(_table(spark, source_dir, "documents"))
+
+
+def boilerplate_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the lines that its source repeats on many pages."""
+    return line_dedup.drop_boilerplate(_table(spark, source_dir, "documents")).select("doc_id", "source", "text", "lines_dropped")
