@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prizelake.llm import exact_dedup, hilbert_shards, jaccard_join, line_dedup, mixing
+from prizelake.llm import exact_dedup, hilbert_shards, jaccard_join, line_dedup, mixing, packing
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,8 @@ def source_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def boilerplate_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the lines that its source repeats on many pages."""
     return line_dedup.drop_boilerplate(_table(spark, source_dir, "documents")).select("doc_id", "source", "text", "lines_dropped")
+
+
+def packing_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 4096 tokens."""
+    return packing.pack_documents(_table(spark, source_dir, "documents"))
