@@ -41,6 +41,7 @@ class WordHasher:
         self.solid = np.ones(256, bool)
         self.solid[[9, 10, 11, 12, 13, 32]] = False
         self.up = self.down = np.ones(1, np.uint64)
+        self.total = np.zeros(1, np.uint64)
 
     def words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """UTF-8 ``data`` of texts that begin and end at ``offsets`` →
@@ -60,9 +61,13 @@ class WordHasher:
         begins[inner] = solid[inner]
         ends[inner - 1] = solid[inner - 1]
         start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        total = np.zeros(n + 1, np.uint64)
-        np.cumsum(self.byte[data] * self.up[:n], out=total[1:])
-        return mix((total[end] - total[start]) * self.down[start]), np.searchsorted(start, offsets), start, end
+        self.total = np.zeros(n + 1, np.uint64)
+        np.cumsum(self.byte[data] * self.up[:n], out=self.total[1:])
+        return self.spans(start, end), np.searchsorted(start, offsets), start, end
+
+    def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of any byte ranges of the data that :meth:`words` got last."""
+        return mix((self.total[end] - self.total[start]) * self.down[start])
 
 
 def text_slices(texts: pa.Array | pa.ChunkedArray, size: int = _SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

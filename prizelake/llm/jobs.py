@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from prizelake.llm import exact_dedup, hilbert_shards, jaccard_join, line_dedup, mixing, packing
+from prizelake.llm import exact_dedup, hilbert_shards, jaccard_join, line_dedup, mixing, packing, toxicity
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -39,3 +40,13 @@ def boilerplate_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def packing_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens."""
     return packing.pack_documents(_table(spark, source_dir, "documents"))
+
+
+def toxicity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled ones."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    classifier = toxicity.train(docs, _table(spark, source_dir, "labels").where(~held_out))
+    return (toxicity.score_toxicity(docs, classifier)
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                    "lang", "toxic"))
