@@ -67,10 +67,11 @@ def request_counts(blocked: DataFrame, features: Callable[[pa.Table], tuple[np.n
     return blocked.groupBy("block").applyInArrow(send, MESSAGE)
 
 
-def answer_counts(requests: DataFrame, least: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Add up each range and answer every block with the totals of its features
-    for which ``least(keys)`` is reached.  The row of block -1 carries, for
-    each range, how many features have each total (``keys``: totals)."""
+def answer_counts(requests: DataFrame, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray],
+                  tally: Callable[[np.ndarray, np.ndarray], int] | None = None) -> DataFrame:
+    """Add up each range and answer every block with those of its features'
+    totals for which ``wanted(totals, own counts)`` holds.  ``tally`` sums up a
+    range from its distinct features and totals; block -1 gets the sums."""
     def add(table: pa.Table) -> pa.Table:
         blocks, part = table["block"].to_pylist(), table["part"][0].as_py()
         keys = [_keys(x.as_py()) for x in table["keys"]]
@@ -78,21 +79,20 @@ def answer_counts(requests: DataFrame, least: Callable[[np.ndarray], np.ndarray]
         order = np.argsort(every, kind="stable")
         ordered = every[order]
         new = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-        totals = np.add.reduceat(np.concatenate([unpack(x.as_py()) for x in table["counts"]])[order], new)
-        known, enough = ordered[new], totals >= least(ordered[new])
-        out = [(-1, *spread(known, totals))]
-        known, totals = known[enough], totals[enough]
-        for block, own in zip(blocks, keys):
-            at = np.searchsorted(known, own)
-            held = known[np.minimum(at, len(known) - 1)] == own if len(known) else np.zeros(len(own), bool)
-            out.append((block, _steps(own[held]), pack(totals[at[held]])))
-        return pa.table([pa.array([x[0] for x in out]), pa.array([part] * len(out)), pa.array([x[1] for x in out], pa.binary()),
-                         pa.array([x[2] for x in out], pa.binary())], schema=_SCHEMA)
-
-    def spread(known: np.ndarray, totals: np.ndarray) -> tuple[bytes, bytes]:
-        # Features whose lowest bits are equal form a family (a caller's n-gram order).
-        values, many = np.unique(np.minimum(totals, np.uint64(1 << 40)) * np.uint64(4) + (known & np.uint64(3)), return_counts=True)
-        return pack(values), pack(many)
+        counts = [unpack(x.as_py()) for x in table["counts"]]
+        totals = np.empty_like(every)
+        totals[order] = np.repeat(np.add.reduceat(np.concatenate(counts)[order], new), np.diff(new, append=len(every)))
+        out, end = [], 0
+        for own, count in zip(keys, counts):
+            total = totals[end:end + len(own)]
+            end += len(own)
+            told = wanted(total, count)
+            out.append((_steps(own[told]), pack(total[told])))
+        if tally:
+            first = order[new]
+            blocks.append(-1)
+            out.append((b"", pack(np.array([tally(every[first], totals[first])]))))
+        return pa.table([pa.array(blocks), pa.array([part] * len(out)), *(pa.array(c, pa.binary()) for c in zip(*out))], schema=_SCHEMA)
 
     return requests.groupBy("part").applyInArrow(add, MESSAGE)
 

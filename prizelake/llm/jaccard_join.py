@@ -85,9 +85,9 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     blocks = block_count(docs)
     blocked = with_block(docs.select("doc_id", "text"), "doc_id", blocks)
-    answers = answer_counts(request_counts(blocked, features, blocks), lambda keys: np.uint64(2))
+    answers = answer_counts(request_counts(blocked, features, blocks), lambda total, own: total > 1)
     kind = dict(docs.dtypes)["doc_id"]
-    return (blocked.groupBy("block").cogroup(answers.where("block >= 0").groupBy("block")).applyInArrow(
+    return (blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         heads, f"doc_id {kind}, n long, set_id long, alone long, head array<long>, counts array<long>, shingles array<long>"))
 
 

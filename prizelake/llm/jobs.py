@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prizelake.llm import exact_dedup, hilbert_shards, jaccard_join, line_dedup, mixing, packing, toxicity
+from prizelake.llm import exact_dedup, hilbert_shards, jaccard_join, line_dedup, lm_scoring, mixing, packing, toxicity
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -50,3 +50,10 @@ def toxicity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return (toxicity.score_toxicity(docs, classifier)
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
                     "lang", "toxic"))
+
+
+def language_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return (lm_scoring.score_documents(_table(spark, source_dir, "documents"), ~held_out)
+            .withColumn("held_out", held_out))
