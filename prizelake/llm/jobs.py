@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prizelake.llm import exact_dedup, hilbert_shards, jaccard_join, line_dedup, lm_scoring, mixing, packing, toxicity, vector_search
+from prizelake.llm import exact_dedup, hilbert_shards, jaccard_join, line_dedup, lm_scoring, mixing, packing, secrets, toxicity, vector_search
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,8 @@ def language_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def vector_search_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth embedding."""
     return vector_search.nearest_neighbours(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def secret_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passwords, keys and other random strings in every document."""
+    return secrets.scan_secrets(_table(spark, source_dir, "documents"))
