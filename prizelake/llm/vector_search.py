@@ -5,7 +5,8 @@ centres are nearest.  A query opens the tree's nodes best bin first, from a
 priority queue, and visits as many leaves as a calibration found necessary: its
 true neighbours, searched among all vectors for a few queries, must lie in the
 leaves visited for the wanted share.  Leaves are searched by matrix products,
-large or much visited ones in several tasks.
+large or much visited ones in several tasks.  The first few leaves of a query
+give a score that its neighbours elsewhere must reach to be sent on.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from prizelake.session import stored
 
 _BLOCK = 4096  # vectors, or queries, of a leaf that one task takes
+_EARLY = 8  # leaves that set a query's least score
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64()), ("leaf", pa.int64())])
 _FOUND_SQL = "query_id long, vec_id long, score double, leaf long"
 
@@ -87,14 +89,18 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
-def _top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, leaf: np.ndarray, k: int) -> pa.Table:
-    """Each query's ``k`` largest inner products with other rows, ties to smaller ids."""
+def _top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, leaf: np.ndarray, k: int,
+         least: np.ndarray | float = -np.inf) -> pa.Table:
+    """Each query's ``k`` largest inner products with other rows, if not below
+    ``least``; ties to smaller ids."""
+    least = np.broadcast_to(least, len(queries))
     parts = []
     for a in range(0, len(queries), 256):
         near = queries[a:a + 256] @ vectors.T
         near[query_ids[a:a + 256, None] == ids[None]] = -np.inf
         kth = np.partition(near, len(ids) - k, axis=1)[:, len(ids) - k] if len(ids) > k else np.full(len(near), -np.inf)
         # Products differ in their last bits by place: take in all near the edge, then settle.
+        kth = np.maximum(kth, least[a:a + 256])
         edge = np.where(np.isfinite(kth), kth - 1e-9 * np.abs(kth), -np.finfo(float).max)
         q, v = np.nonzero(near >= edge[:, None])
         exact = np.einsum("ij,ij->i", queries[a + q], vectors[v])
@@ -111,7 +117,7 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def nearest_neighbours(table: DataFrame, queries: Column, k: int = 20, recall: float = 0.97, sample: int = 50_000,
+def nearest_neighbours(table: DataFrame, queries: Column, k: int = 20, recall: float = 0.95, sample: int = 50_000,
                        leaf_size: int = 500, calibration: int = 200) -> DataFrame:
     """For each row of ``table(vec_id, embedding, ...)`` for which ``queries``
     holds, its ``k`` nearest other rows: ``query_id, rank, vec_id, score``.
@@ -155,33 +161,41 @@ def nearest_neighbours(table: DataFrame, queries: Column, k: int = 20, recall: f
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, leaves = [], []
+            at, leaves, early = [], [], []
             for i, query in enumerate(_matrix(batch["embedding"])):
                 reached = 0
                 for n, leaf in enumerate(tree.best_first(query)):
                     if n >= visits and reached > k:
                         break
+                    early.append(n < _EARLY or reached <= k)
                     reached += held.get(leaf, 0)
                     at.append(i)
                     leaves.append(leaf)
-            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(at, pa.int64())).columns, pa.array(leaves, pa.int64())],
-                                             ["query_id", "query", "leaf"])
+            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(at, pa.int64())).columns, pa.array(leaves, pa.int64()), pa.array(early, pa.bool_())],
+                                             ["query_id", "query", "leaf", "early"])
 
     routed = stored(indexed.where("asks").select("vec_id", "embedding")
-                    .mapInArrow(route, "query_id long, query array<double>, leaf long"), "vector-visits")
+                    .mapInArrow(route, "query_id long, query array<double>, leaf long, early boolean"), "vector-visits")
     visited = {r["leaf"]: r["count"] for r in routed.groupBy("leaf").count().collect()}
     parts = F.broadcast(spark.createDataFrame(
         [(leaf, n // _BLOCK + 1, visited.get(leaf, 0) // _BLOCK + 1) for leaf, n in held.items()], "leaf long, rows int, visits int"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda key, n: F.pmod(F.xxhash64(key), F.col(n)).cast("int")
     vectors = indexed.join(parts, "leaf").select("leaf", own("vec_id", "rows").alias("r"), every("visits").alias("v"), "vec_id", "embedding")
-    asked = routed.join(parts, "leaf").select("leaf", every("rows").alias("r"), own("query_id", "visits").alias("v"), "query_id", "query")
 
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         if not queries.num_rows or not vectors.num_rows:
             return _FOUND.empty_table()
         return _top(_matrix(queries["query"]), queries["query_id"].to_numpy(), _matrix(vectors["embedding"]),
-                    vectors["vec_id"].to_numpy(), vectors["leaf"].to_numpy(), k)
-
-    found = asked.groupBy("leaf", "r", "v").cogroup(vectors.groupBy("leaf", "r", "v")).applyInArrow(search, _FOUND_SQL)
-    return _best(found, k).select("query_id", "rank", "vec_id", "score")
+                    vectors["vec_id"].to_numpy(), vectors["leaf"].to_numpy(), k, queries["least"].to_numpy())
+
+    def searched(visits: DataFrame) -> DataFrame:
+        asked = visits.join(parts, "leaf").select("leaf", every("rows").alias("r"), own("query_id", "visits").alias("v"),
+                                                  "query_id", "query", "least")
+        return asked.groupBy("leaf", "r", "v").cogroup(vectors.groupBy("leaf", "r", "v")).applyInArrow(search, _FOUND_SQL)
+
+    lowest = F.lit(float("-inf"))
+    first = stored(_best(searched(routed.where("early").withColumn("least", lowest)), k), "vector-neighbours")
+    least = first.groupBy("query_id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).otherwise(lowest).alias("least"))
+    rest = searched(routed.where("NOT early").join(least, "query_id"))
+    return _best(first.drop("rank").unionByName(rest), k).select("query_id", "rank", "vec_id", "score")
