@@ -5,8 +5,9 @@ centres are nearest.  A query opens the tree's nodes best bin first, from a
 priority queue, and visits as many leaves as a calibration found necessary: its
 true neighbours, searched among all vectors for a few queries, must lie in the
 leaves visited for the wanted share.  Leaves are searched by matrix products,
-large or much visited ones in several tasks.  The first few leaves of a query
-give a score that its neighbours elsewhere must reach to be sent on.
+large or much visited ones in several tasks.  Sampled vectors
+in the leaves that a query visits show which score its neighbours must reach,
+so a leaf sends on only what can still count.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from prizelake.session import stored
 
 _BLOCK = 4096  # vectors, or queries, of a leaf that one task takes
-_EARLY = 8  # leaves that set a query's least score
+_WITNESSES = 4096  # sampled vectors that set a query's least score
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64()), ("leaf", pa.int64())])
 _FOUND_SQL = "query_id long, vec_id long, score double, leaf long"
 
@@ -159,29 +160,34 @@ def nearest_neighbours(table: DataFrame, queries: Column, k: int = 20, recall: f
     needed = sorted(turn[r["query_id"]][r["leaf"]] for r in true)
     visits = needed[min(len(needed) - 1, int(recall * len(needed)))] if needed else 1
 
+    witnesses, witness_ids = points[:_WITNESSES], drawn["vec_id"].to_numpy()[:_WITNESSES]
+    witness_leaves = tree.leaves(witnesses)
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, leaves, early = [], [], []
-            for i, query in enumerate(_matrix(batch["embedding"])):
-                reached = 0
+            at, leaves, least = [], [], []
+            for i, (own_id, query) in enumerate(zip(batch["vec_id"].to_pylist(), _matrix(batch["embedding"]))):
+                reached, own = 0, []
                 for n, leaf in enumerate(tree.best_first(query)):
                     if n >= visits and reached > k:
                         break
-                    early.append(n < _EARLY or reached <= k)
                     reached += held.get(leaf, 0)
-                    at.append(i)
-                    leaves.append(leaf)
-            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(at, pa.int64())).columns, pa.array(leaves, pa.int64()), pa.array(early, pa.bool_())],
-                                             ["query_id", "query", "leaf", "early"])
+                    own.append(leaf)
+                near = (witnesses @ query)[np.isin(witness_leaves, own) & (witness_ids != own_id)]
+                at += [i] * len(own)
+                leaves += own
+                least += [np.partition(near, len(near) - k)[len(near) - k] if len(near) >= k else -np.inf] * len(own)
+            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(at, pa.int64())).columns, pa.array(leaves, pa.int64()),
+                                              pa.array(least, pa.float64())], ["query_id", "query", "leaf", "least"])
 
     routed = stored(indexed.where("asks").select("vec_id", "embedding")
-                    .mapInArrow(route, "query_id long, query array<double>, leaf long, early boolean"), "vector-visits")
+                    .mapInArrow(route, "query_id long, query array<double>, leaf long, least double"), "vector-visits")
     visited = {r["leaf"]: r["count"] for r in routed.groupBy("leaf").count().collect()}
     parts = F.broadcast(spark.createDataFrame(
         [(leaf, n // _BLOCK + 1, visited.get(leaf, 0) // _BLOCK + 1) for leaf, n in held.items()], "leaf long, rows int, visits int"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    own = lambda key, n: F.pmod(F.xxhash64(key), F.col(n)).cast("int")
-    vectors = indexed.join(parts, "leaf").select("leaf", own("vec_id", "rows").alias("r"), every("visits").alias("v"), "vec_id", "embedding")
+    salt = lambda key, n: F.pmod(F.xxhash64(key), F.col(n)).cast("int")
+    vectors = indexed.join(parts, "leaf").select("leaf", salt("vec_id", "rows").alias("r"), every("visits").alias("v"), "vec_id", "embedding")
 
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         if not queries.num_rows or not vectors.num_rows:
@@ -189,13 +195,7 @@ def nearest_neighbours(table: DataFrame, queries: Column, k: int = 20, recall: f
         return _top(_matrix(queries["query"]), queries["query_id"].to_numpy(), _matrix(vectors["embedding"]),
                     vectors["vec_id"].to_numpy(), vectors["leaf"].to_numpy(), k, queries["least"].to_numpy())
 
-    def searched(visits: DataFrame) -> DataFrame:
-        asked = visits.join(parts, "leaf").select("leaf", every("rows").alias("r"), own("query_id", "visits").alias("v"),
-                                                  "query_id", "query", "least")
-        return asked.groupBy("leaf", "r", "v").cogroup(vectors.groupBy("leaf", "r", "v")).applyInArrow(search, _FOUND_SQL)
-
-    lowest = F.lit(float("-inf"))
-    first = stored(_best(searched(routed.where("early").withColumn("least", lowest)), k), "vector-neighbours")
-    least = first.groupBy("query_id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).otherwise(lowest).alias("least"))
-    rest = searched(routed.where("NOT early").join(least, "query_id"))
-    return _best(first.drop("rank").unionByName(rest), k).select("query_id", "rank", "vec_id", "score")
+    asked = routed.join(parts, "leaf").select("leaf", every("rows").alias("r"), salt("query_id", "visits").alias("v"),
+                                              "query_id", "query", "least")
+    found = asked.groupBy("leaf", "r", "v").cogroup(vectors.groupBy("leaf", "r", "v")).applyInArrow(search, _FOUND_SQL)
+    return _best(found, k).select("query_id", "rank", "vec_id", "score")
