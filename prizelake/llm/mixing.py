@@ -27,7 +27,7 @@ def targets(sizes: list[int], weights: list[float], most: float) -> list[float]:
         unit = left / sum(weights[i] for i in open_)
         full = [i for i in open_ if unit * weights[i] > most * sizes[i]]
         for i in full or open_:
-            out[i] = most * sizes[i] if full else unit * weights[i]
+            out[i] = float(most * sizes[i]) if full else unit * weights[i]
         left -= sum(out[i] for i in full)
         open_ = [i for i in open_ if i not in set(full)] if full else []
     return out
