@@ -96,9 +96,9 @@ def teamplay_classifier_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return teamplay_classifier(silver_tournaments_job(spark, source_dir), read_table(spark, source_dir, "tournaments"))
 
 
-def monthly_prize_forecast(facts: DataFrame, horizon: int = 3, history: int = 36) -> DataFrame:
-    """Per genre, a least-squares linear trend over the last ``history``
-    months of monthly prize totals (months without tournaments count as 0),
+def monthly_prize_forecast(facts: DataFrame, horizon: int = 3) -> DataFrame:
+    """Per genre, a least-squares linear trend over all months
+    of monthly prize totals since the table's first (months without tournaments count as 0),
     projected ``horizon`` months past the latest month of the whole table.
     The fit is closed-form from five sums per genre, so it is one aggregation."""
     monthly = (facts.where(F.col("StartDate").isNotNull())
@@ -106,9 +106,11 @@ def monthly_prize_forecast(facts: DataFrame, horizon: int = 3, history: int = 36
                     .agg(F.sum("TotalUSDPrize").alias("prize")))
     # The latest month of the table; the window runs over the small
     # (genre, month) aggregate, not over tournament rows.
-    genres = (monthly.withColumn("last", F.max("month").over(Window.partitionBy()))
-                     .select("Genre", "last").distinct())
-    grid = genres.select("Genre", "last", F.explode(F.sequence(F.lit(1 - history), F.lit(0))).alias("t"))
+    whole = Window.partitionBy()
+    genres = (monthly.withColumns({"last": F.max("month").over(whole), "first": F.min("month").over(whole)})
+                     .select("Genre", "last", "first").distinct())
+    grid = genres.select("Genre", "last", F.explode(
+        F.sequence(F.months_between("first", "last").cast("int"), F.lit(0))).alias("t"))
     grid = grid.withColumn("month", F.add_months("last", F.col("t")))
     series = grid.join(monthly, (grid["Genre"].eqNullSafe(monthly["Genre"])) & (grid["month"] == monthly["month"]),
                        "left").select(grid["Genre"], grid["last"], "t", F.coalesce("prize", F.lit(0.0)).alias("y"))

@@ -43,9 +43,8 @@ def _counts(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 
 def _latest_page_rows(rows: DataFrame, pages: DataFrame) -> DataFrame:
-    """Rows of the latest-fetched page that produced rows, ties by larger page_id."""
-    stamped = rows.select("page_id").distinct().join(pages.select("page_id", "fetched_at"), "page_id")
-    latest = stamped.agg(F.max(F.struct("fetched_at", "page_id")).alias("m")).select(F.col("m.page_id").alias("page_id"))
+    """Rows of the latest-fetched page, ties by larger page_id; none if it gave none."""
+    latest = pages.agg(F.max(F.struct("fetched_at", "page_id")).alias("m")).select(F.col("m.page_id").alias("page_id"))
     return rows.join(latest, "page_id")
 
 
@@ -63,17 +62,15 @@ def write_feed_batch(spark: SparkSession, landing_dir: str, lake: Lake) -> DataF
     the consumed pages (to be recorded as progress), or None when nothing is
     pending.
 
-    The batch is named by a hash of the pending attempts and written with
-    overwrite into its own folder of the bronze table, so writing the same
-    pending input twice (a run that stopped before recording progress) leaves
-    one copy."""
+    The batch is named by the number of pages ingested before it and written
+    with overwrite into its own folder of the bronze table.  A run that stopped
+    before recording progress is thus replaced by the next one, whatever has
+    landed since."""
     responses = pending_feed(spark, landing_dir, lake)
-    stamp = responses.agg(F.count(F.lit(1)).alias("n"),
-                          F.sum(F.pmod(F.xxhash64("run_id", "request", "fetched_at"), F.lit(2147483647)))
-                           .alias("h")).first()
-    if not stamp["n"]:
+    if responses.isEmpty():
         return None
-    batch = f"ingest={stamp['n']}-{stamp['h'] & 0xFFFFFFFFFFFF:012x}"
+    done = lake.read(*FEED_PROGRESS).count() if lake.exists(*FEED_PROGRESS) else 0
+    batch = f"ingest={done}"
     # The chosen attempts feed two writes; keep them while they are written
     # so the bodies are parsed once.
     used = feed.used_attempts(responses).persist()

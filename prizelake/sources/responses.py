@@ -48,7 +48,8 @@ def field(obj: Column, key: str, target: str) -> Column:
     if target == "string":
         return F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
     number = F.when(is_number_kind(kind), F.try_variant_get(value, "$", target))
-    quoted = F.when(kind == "STRING", F.try_variant_get(value, "$", "string").try_cast(target))
+    text = F.try_variant_get(value, "$", "string")
+    quoted = F.when((kind == "STRING") & text.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"), text.try_cast(target))
     return F.coalesce(number, quoted)
 
 

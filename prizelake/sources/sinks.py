@@ -10,7 +10,8 @@ of output files only when a consumer needs it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from prizelake.schemas import BRONZE_SCHEMAS
 
@@ -25,6 +26,19 @@ CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "ignor
                     "encoding": "UTF-8"}
 
 
+def folder_exists(reader: DataFrameReader, path: str) -> bool:
+    """Whether ``path`` holds a table.  Only a missing folder counts as none:
+    one that can't be read raises, so broken state never looks like no state."""
+    try:
+        reader.load(path).schema
+        return True
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
+
 class Lake:
     """Paths, reads, writes and catalog publishing of one lake root."""
 
@@ -37,11 +51,7 @@ class Lake:
         return f"{self.root}/{layer}/{table}"
 
     def exists(self, layer: str, table: str) -> bool:
-        try:
-            self.spark.read.format(self.fmt).load(self.path(layer, table)).schema
-            return True
-        except Exception:
-            return False
+        return folder_exists(self.spark.read.format(self.fmt), self.path(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
         reader = self.spark.read.format(self.fmt).option("recursiveFileLookup", "true")
@@ -79,7 +89,10 @@ class Lake:
         name = f"{ns}.{table}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{self.root}/_catalog/{ns}.db'")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(name, path=self.path(layer, table), source=self.fmt)
+        # Appended batches lie in subfolders, which are no partitions.
+        schema = BRONZE_SCHEMAS.get(table) if layer == "bronze" else None
+        self.spark.catalog.createTable(name, path=self.path(layer, table), source=self.fmt, schema=schema,
+                                       recursiveFileLookup="true")
         return name
 
 

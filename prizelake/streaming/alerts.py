@@ -1,16 +1,15 @@
 """Failure-rate alerts over the streamed feed responses.
 
-A windowed streaming aggregation: ten-minute event-time windows (aligned to
-the epoch, hence to UTC midnight) per run, with a watermark so that closed
-windows leave the state store.  In update mode every trigger emits the
-current counts of the windows it touched; each trigger's output is written
-to its own ``batch_id=`` folder and the board keeps the latest value per
-window, so replaying a trigger after a restart changes nothing.
+Every trigger counts its own attempts in ten-minute windows (aligned to the
+epoch, hence to UTC midnight) per run and writes them to its own ``batch_id=``
+folder; the board adds the folders up.  Attempts count however late they land,
+no state is kept in the stream, and replaying a trigger after a restart changes
+nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prizelake.streaming.feed_stream import feed_stream
@@ -19,9 +18,8 @@ MIN_ATTEMPTS = 5
 MAX_FAILURE_RATE = 0.2
 
 
-def failure_counts(stream: DataFrame, window: str = "10 minutes", watermark: str = "1 hour") -> DataFrame:
-    return (stream.withWatermark("fetched_at", watermark)
-                  .groupBy("run_id", F.window("fetched_at", window).alias("w"))
+def failure_counts(attempts: DataFrame, window: str = "10 minutes") -> DataFrame:
+    return (attempts.groupBy("run_id", F.window("fetched_at", window).alias("w"))
                   .agg(F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("status") != 200).alias("failures"))
                   .select("run_id", F.col("w.start").alias("window_start"), "attempts", "failures"))
 
@@ -29,10 +27,9 @@ def failure_counts(stream: DataFrame, window: str = "10 minutes", watermark: str
 def run_failure_alerts(spark: SparkSession, landing_dir: str, out_root: str, checkpoint_dir: str,
                        max_files_per_trigger: int = 1) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/batch_id={batch_id}")
+        failure_counts(batch).write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/batch_id={batch_id}")
 
-    q = (failure_counts(feed_stream(spark, landing_dir, max_files_per_trigger)).writeStream
-            .outputMode("update").foreachBatch(write)
+    q = (feed_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -41,11 +38,10 @@ def run_failure_alerts(spark: SparkSession, landing_dir: str, out_root: str, che
 
 
 def alert_board(spark: SparkSession, out_root: str) -> DataFrame:
-    """Latest counts per (run_id, window_start) with rate and alert flag."""
-    updates = spark.read.parquet(out_root)
-    w = Window.partitionBy("run_id", "window_start").orderBy(F.col("batch_id").desc())
-    latest = updates.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    """Total counts per (run_id, window_start) with rate and alert flag."""
+    total = (spark.read.parquet(out_root).groupBy("run_id", "window_start")
+             .agg(F.sum("attempts").alias("attempts"), F.sum("failures").alias("failures")))
     rate = F.col("failures") / F.col("attempts")
-    return latest.select("run_id", "window_start", F.col("attempts").cast("bigint").alias("attempts"),
+    return total.select("run_id", "window_start", F.col("attempts").cast("bigint").alias("attempts"),
                          F.col("failures").cast("bigint").alias("failures"), rate.alias("failure_rate"),
                          ((F.col("attempts") >= MIN_ATTEMPTS) & (rate > MAX_FAILURE_RATE)).alias("alert"))

@@ -27,6 +27,7 @@ from prizelake.operators.dedup import first_per_group
 from prizelake.schemas import FEED_RESPONSES
 from prizelake.sources import feed
 from prizelake.sources.feed import BRONZE_COLUMNS
+from prizelake.sources.sinks import folder_exists
 
 OUTPUTS = ("records", "pages", "first_seen", "intake", "board", "late")
 LATE_AFTER_DAYS = 60
@@ -45,12 +46,9 @@ class FeedBatchWriter:
 
     def earlier(self, spark: SparkSession, name: str, batch_id: int, columns: list[str]) -> DataFrame | None:
         """What batches before ``batch_id`` wrote to ``name``."""
-        try:
-            df = spark.read.parquet(self.path(name))
-        except Exception:
-            return None
-        if "batch_id" not in df.columns:
+        if not folder_exists(spark.read.format("parquet"), self.path(name)):
             return None
+        df = spark.read.parquet(self.path(name))
         return df.where(F.col("batch_id") < batch_id).select(*columns)
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:

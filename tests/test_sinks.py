@@ -73,3 +73,27 @@ def test_feed_batch_written_twice_lands_once(spark, data_dir, scratch_dir):
     assert lake.read("bronze", "tournaments").count() == base + feed_decode_append_job(spark, src).count()
     pipelines.ingest_feed(spark, src, lake)
     assert lake.read("bronze", "tournaments").count() == base + feed_decode_append_job(spark, src).count()
+
+
+def test_only_a_missing_folder_counts_as_no_table(spark, scratch_dir):
+    import pytest
+    from prizelake.sources.sinks import folder_exists
+
+    assert not folder_exists(spark.read.format("parquet"), f"{scratch_dir}/none")
+    with open(f"{scratch_dir}/part-0.parquet", "w") as file:
+        file.write("not a table; made up for the test")
+    with pytest.raises(Exception):
+        folder_exists(spark.read.format("parquet"), scratch_dir)
+
+
+def test_published_bronze_table_reads_appended_batches(spark, scratch_dir):
+    from prizelake.schemas import BRONZE_SCHEMAS
+    from prizelake.sources.sinks import Lake
+
+    lake = Lake(spark, f"{scratch_dir}/lake")
+    schema = BRONZE_SCHEMAS["tournaments"]
+    rows = spark.createDataFrame([(None,) * len(schema)] * 5, schema)
+    lake.overwrite(rows, "bronze", "tournaments/ingest=0")
+    lake.overwrite(rows, "bronze", "tournaments/ingest=5")
+    table = spark.table(lake.publish("bronze", "tournaments", "bronze_batches"))
+    assert table.count() == 10 and "ingest" not in table.columns
