@@ -1,4 +1,4 @@
-"""Distinct counts that are cheap for large groups and exact for small ones."""
+"""Distinct counts from one fixed-size sketch per group."""
 
 from __future__ import annotations
 
@@ -8,19 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hybrid_distinct_count(df: DataFrame, keys: Sequence[str], col: str, name: str,
-                          rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct ``col`` values per group: a HyperLogLog++ estimate, replaced
-    by the exact count for groups whose estimate is under ``exact_below``.
+def distinct_estimate(df: DataFrame, keys: Sequence[str], col: str, name: str, log_entries: int = 15) -> DataFrame:
+    """Distinct non-null ``col`` values per group, from theta sketches.
 
-    Small groups are where a sketch's absolute error matters most and where
-    an exact count is cheapest: the exact pass keeps only their rows (a
-    semi-join against the short list of small groups) and shuffles their
-    distinct values, which are few by construction.
+    A sketch keeps up to ``2 ** log_entries`` hashes, so it counts groups below
+    that size exactly; above it the standard error is ``2 ** (-log_entries / 2)``
+    (0.6% by default).  Sketches merge, so each task ships one per group.
     """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    exact = (df.join(small, list(keys), "left_semi").groupBy(*keys)
-               .agg(F.countDistinct(col).alias("_exact")))
-    return (est.join(exact, list(keys), "left")
-               .select(*keys, F.coalesce("_exact", "_est").alias(name)))
+    return df.groupBy(*keys).agg(F.theta_sketch_estimate(F.theta_sketch_agg(col, log_entries)).alias(name))

@@ -70,7 +70,8 @@ def suspected_duplicate_tournaments(silver: DataFrame) -> DataFrame:
     rows = (silver.where(F.col("GameId").isNotNull() & F.col("StartDate").isNotNull()
                          & F.col("EndDate").isNotNull() & F.col("TournamentName").isNotNull()
                          & F.col("TournamentId").isNotNull())
-                  .withColumn("name_key", normalize_key("TournamentName")))
+                  .select("GameId", normalize_key("TournamentName").alias("name_key"), "TournamentId", "StartDate", "EndDate")
+                  .distinct())
     pairs = overlapping_pairs(rows, ["GameId", "name_key"], "TournamentId", "StartDate", "EndDate")
     return pairs.select("id_a", "id_b", "GameId", "name_key").distinct()
 
@@ -79,7 +80,8 @@ def multi_game_events(silver: DataFrame) -> DataFrame:
     rows = (silver.where(F.col("GameId").isNotNull() & F.col("StartDate").isNotNull()
                          & F.col("EndDate").isNotNull() & F.col("TournamentId").isNotNull())
                   .withColumn("location_key", location_key())
-                  .where((F.col("location_key") != "") & (F.col("location_key") != "online")))
+                  .where((F.col("location_key") != "") & (F.col("location_key") != "online"))
+                  .select("location_key", "TournamentId", "StartDate", "EndDate", "GameId").distinct())
     pairs = overlapping_pairs(rows, ["location_key"], "TournamentId", "StartDate", "EndDate",
                               carry=["GameId"], pair_filter=F.col("a_GameId") != F.col("b_GameId"))
     return pairs.groupBy("location_key", "id_a", "id_b").agg(F.min("overlap_start").alias("overlap_start"))

@@ -7,7 +7,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prizelake.operators.dedup import first_per_group
@@ -104,11 +104,8 @@ def monthly_prize_forecast(facts: DataFrame, horizon: int = 3) -> DataFrame:
     monthly = (facts.where(F.col("StartDate").isNotNull())
                     .groupBy("Genre", F.trunc("StartDate", "month").alias("month"))
                     .agg(F.sum("TotalUSDPrize").alias("prize")))
-    # The latest month of the table; the window runs over the small
-    # (genre, month) aggregate, not over tournament rows.
-    whole = Window.partitionBy()
-    genres = (monthly.withColumns({"last": F.max("month").over(whole), "first": F.min("month").over(whole)})
-                     .select("Genre", "last", "first").distinct())
+    span = monthly.agg(F.struct(F.min("month").alias("first"), F.max("month").alias("last"))).scalar()
+    genres = monthly.select("Genre").distinct().withColumn("span", span).select("Genre", "span.*")
     grid = genres.select("Genre", "last", F.explode(
         F.sequence(F.months_between("first", "last").cast("int"), F.lit(0))).alias("t"))
     grid = grid.withColumn("month", F.add_months("last", F.col("t")))

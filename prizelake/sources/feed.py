@@ -3,7 +3,7 @@ attempt per page, and decoding of its records into bronze rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prizelake.schemas import BRONZE_TOURNAMENTS
@@ -101,10 +101,9 @@ def schema_drift(responses: DataFrame) -> DataFrame:
         F.count_if(F.col("x.kind") == "STRING").alias("string_values"))
     spark = responses.sparkSession
     declared = spark.createDataFrame([(k, True) for k in BRONZE_COLUMNS], "key string, declared boolean")
-    # The declared keys always appear; the marker row carries the element
-    # count, spread to every key by a window over this small table.
+    # The declared keys always appear; the marker row carries the element count.
     merged = stats.join(declared, "key", "full")
-    elements = F.max(F.when(F.col("marker"), F.col("records"))).over(Window.partitionBy())
+    elements = stats.where("marker").agg(F.max("records")).scalar()
     keyed = merged.withColumn("_n", F.coalesce(elements, F.lit(0))).where(F.col("key").isNotNull())
     records = F.coalesce("records", F.lit(0)).cast("bigint")
     return keyed.select(

@@ -171,6 +171,16 @@ def test_genre_page(spark):
     assert genre_page.shift_report(lists.where("page_id = 1")).count() == 0
 
 
+def test_genre_page_left_open():
+    """Made-up markup: unclosed boxes and nested spans keep every title in order."""
+    html = """<div><span class="games_main_genre_title">Racing <span class="games_main_genre_title">Karts</span></span>
+      <div class="games_main_game_box" title="One"><a href="/games/1-one"></a>
+      <div class="games_main_game_box big" title="Two"><b><a href="/games/2-two"></a></b></div>
+      <div class="games_main_game_box"><a href="/games/9-none"></a></div></div>
+      <span class="games_main_genre_stats">2 Games</div><div class="games_main_game_box" title="Three"></div>3 more"""
+    assert genre_page.parse_page(html) == (["Racing Karts", "Karts"], ["2 Games"], ["One", "Two", "Three"], [1, 2, 9], [1, 2, None])
+
+
 def test_genre_shift_report(spark):
     from datetime import datetime
     # Made-up page: a navigation link to a game comes before the boxes.

@@ -21,17 +21,17 @@ def test_overlapping_pairs_brute_force(spark, rows):
     df = spark.createDataFrame(data, "k int, id int, s date, e date")
     got = {(r.k, r.id_a, r.id_b, r.overlap_start) for r in
            overlapping_pairs(df, ["k"], "id", "s", "e", bucket_days=3).collect()}
-    # A small long-interval threshold sends many rows down the long path too.
-    got_long = [(r.k, r.id_a, r.id_b, r.overlap_start) for r in
-                overlapping_pairs(df, ["k"], "id", "s", "e", bucket_days=3, long_days=4).collect()]
-    exp = set()
+    # Narrower buckets put the intervals at home in several widths.
+    got_narrow = [(r.k, r.id_a, r.id_b, r.overlap_start) for r in
+                  overlapping_pairs(df, ["k"], "id", "s", "e", bucket_days=1).collect()]
+    exp = []
     for k1, a, s1, e1 in data:
         for k2, b, s2, e2 in data:
             e1x, e2x = max(s1, e1), max(s2, e2)
             if k1 == k2 and a < b and s1 <= e2x and s2 <= e1x:
-                exp.add((k1, a, b, max(s1, s2)))
-    assert got == exp
-    assert set(got_long) == exp
+                exp.append((k1, a, b, max(s1, s2)))
+    assert got == set(exp)
+    assert sorted(got_narrow) == sorted(exp)
 
 
 @settings(max_examples=15, deadline=None)
