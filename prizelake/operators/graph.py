@@ -1,10 +1,11 @@
-"""Connected components by alternating star contractions.
-
-Each round hangs the larger neighbours of every node on its smallest one
-(large star), then does the same for the smaller neighbours (small star).
-Paths shrink by a constant factor per round, so long chains take few rounds.
-A round is two aggregations and two joins; its edges are written to the shared
-folder, so a lost executor repeats no earlier round.
+"""Connected components by local contraction.
+
+In each round every node merges into the one of lowest rank among itself and its
+neighbours.  Ranks are hashes, so on average a chain loses half its nodes a round
+and a star is gone after two, whatever the order of the labels.  What is left is a smaller
+graph of the survivors.  The neighbour is found by a partial aggregation and the
+edges follow by plain joins on stored tables, so no popular node fills one task,
+and a lost executor repeats no earlier round.
 """
 
 from __future__ import annotations
@@ -15,38 +16,40 @@ from pyspark.sql import functions as F
 from prizelake.session import stored
 
 
-def _hang(edges: DataFrame) -> DataFrame:
-    """``edges(u, v)`` → every v and u linked to the smallest of u's group."""
-    least = edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return edges.join(least, "u")
-
-
-def _round(edges: DataFrame) -> DataFrame:
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    large = (_hang(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-             .where("u > v").distinct())
-    small = _hang(large)
-    return (small.select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .unionByName(small.select("u", F.col("m").alias("v"))).where("u > v").distinct())
+def relabel(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """Distinct ``edges(src, dst)`` between the roots that ``roots(node, root)``
+    gives their ends; an end without a root stays, edges inside a root go."""
+    for end in ("src", "dst"):
+        edges = (edges.join(roots.select(F.col("node").alias(end), "root"), end, "left")
+                 .withColumn(end, F.coalesce("root", end)).drop("root"))
+    return (edges.where("src <> dst")
+            .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
 
 
-def _settled(edges: DataFrame) -> bool:
-    """True when every node hangs on one root that hangs on nothing."""
-    ends = edges.select(F.col("u").alias("n")).unionByName(edges.select(F.col("v").alias("n")).distinct())
-    return ends.groupBy("n").count().where("count > 1").isEmpty()
+def _merges(edges: DataFrame) -> DataFrame:
+    """``(node, root)``: where each node of ``edges(src, dst)`` merges into."""
+    rank = F.struct(F.xxhash64("dst").alias("rank"), F.col("dst").alias("root"))
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    own = F.struct(F.xxhash64("src").alias("rank"), F.col("src").alias("root"))
+    return (both.groupBy("src").agg(F.min(rank).alias("near"))
+            .select(F.col("src").alias("node"), F.least("near", own)["root"].alias("root")))
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """Undirected ``edges(src, dst)`` → ``(node, root)`` for every node with an
-    edge to another one; root is the smallest node of the component.  Loops
-    until every component is a star, whatever its shape."""
-    current = stored(edges.where("src <> dst")
-                     .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct(),
-                     "components")
-    while not _settled(current):
-        current = stored(_round(current), "components")
-    stars = current.select(F.col("u").alias("node"), F.col("v").alias("root"))
-    return stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
+    edge to another one; root is one node of the component, the same for all of
+    it.  Contracts until no edge is left, whatever the graph's shape."""
+    current = stored(edges.where("src <> dst").select("src", "dst"), "components")
+    rounds = []
+    while not rounds or not current.isEmpty():
+        rounds.append(stored(_merges(current), "components"))
+        current = stored(relabel(current, rounds[-1]), "components")
+    roots = rounds.pop()
+    while rounds:
+        later = roots.select(F.col("node").alias("root"), F.col("root").alias("last"))
+        roots = (rounds.pop().join(later, "root", "left")
+                 .select("node", F.coalesce("last", "root").alias("root")))
+    return roots
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
