@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from prizelake.llm.corpus_counts import answer_counts, block_count, request_counts, totals_of, with_block
 from prizelake.llm.hashing import WordHasher, mix, text_slices, window_hashes
-from prizelake.operators.graph import component_roots
+from prizelake.operators.graph import component_roots, relabel
 from prizelake.session import stored
 
 #: Shingles are ordered by their count and these bits; counts may merge a few.
@@ -134,18 +134,18 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Edges that connect exactly the sets which links connect."""
+def _set_roots(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Two maps ``(node, root)``: from a set to its group after the comparison with
+    leaders, and from such a group to the one of all that links connect."""
     entries = stored(_signatures(sets, percent), "jaccard-entries")
     leaders = (entries.groupBy("key").agg(F.max(F.struct(F.col("most") - F.col("n"), "set_id", "n")).alias("lead"),
                                           F.count(F.lit(1)).alias("many")))
     led = (entries.join(leaders.where("many > 1"), "key")
            .select(F.col("lead.set_id").alias("a"), F.col("lead.n").alias("m"), F.col("set_id").alias("b"), "n")
            .where((F.col("a") != F.col("b")) & _close("m", "n", percent)).select("a", "b").distinct())
-    edges = stored(_linked(led, sets, percent), "jaccard-edges")
+    roots = stored(component_roots(_linked(led, sets, percent)), "jaccard-roots")
 
-    roots = component_roots(edges).withColumnRenamed("node", "set_id")
-    grouped = stored(entries.join(roots, "set_id", "left")
+    grouped = stored(entries.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
                      .select("key", "set_id", "n", "most", F.coalesce("root", "set_id").alias("grp")), "jaccard-entries")
     # Of two linked sets, the smaller one is looked up by a key near its front.
     front = grouped.where(_enough(F.col("most"), 2 * F.col("n"), percent))
@@ -166,7 +166,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
                 .where(_close("n_a", "n_b", percent)
                        & _enough(F.least("most_a", "most_b"), F.col("n_a") + F.col("n_b"), percent))
                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return edges.unionByName(stored(_linked(crossing, sets, percent), "jaccard-edges"))
+    return roots, component_roots(relabel(_linked(crossing, sets, percent), roots))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -182,11 +182,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     rows = stored(shingle_sets(docs, width, percent), "jaccard-sets")
     sets = stored(rows.where("head is not null").select("set_id", "n", "alone", "head", "counts", "shingles")
                   .dropDuplicates(["set_id"]), "jaccard-sets")
-    roots = component_roots(_links(sets, percent)).withColumnRenamed("node", "set_id")
-    firsts = (rows.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
-              .join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
-    smallest = firsts.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    named = stored(firsts.join(smallest, "root").select("set_id", F.lit(True).alias("filled"), "component_id"), "jaccard-groups")
+    firsts = rows.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc")).withColumn("grp", F.col("set_id"))
+    for roots in _set_roots(sets, percent):
+        firsts = (firsts.join(roots.withColumnRenamed("node", "grp"), "grp", "left")
+                  .withColumn("grp", F.coalesce("root", "grp")).drop("root"))
+    smallest = firsts.groupBy("grp").agg(F.min("first_doc").alias("component_id"))
+    named = stored(firsts.join(smallest, "grp").select("set_id", F.lit(True).alias("filled"), "component_id"), "jaccard-groups")
     return (rows.select("doc_id", F.col("n").alias("n_shingles"), "set_id", (F.col("n") > 0).alias("filled"))
             .join(named, ["set_id", "filled"], "left")
             .select("doc_id", "n_shingles", F.when(F.col("filled"), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
