@@ -51,7 +51,7 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``docs(doc_id, text)`` → ``doc_id, n, set_id, alone, head, counts, shingles``.
+    """``docs(doc_id, text)`` → ``doc_id, n, set_id, alone, head, shingles``.
 
     ``alone`` is how many of a set's shingles no other document holds, ``head``
     the rarest of the others, rarest first; ``head`` and ``shingles`` are null
@@ -65,7 +65,7 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
         known, totals = totals_of(answers)
         rows = []
         for shingles in _sets(table["text"], width):
-            n, row = len(shingles), (None,) * 4
+            n, row = len(shingles), (None,) * 3
             size = n + percent * -n // 100 + 1  # n - ceil(percent of n) + 1
             if len(known) and n * (100 - percent) >= percent:
                 keys = shingles & _KEY
@@ -76,27 +76,28 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 if left > 0:
                     keys, count = keys[shared], totals[at[shared]]
                     order = np.lexsort((keys, count))[:left + 1]
-                    row = alone, keys[order].view(np.int64), count[order].view(np.int64), shingles.view(np.int64)
+                    row = alone, keys[order].view(np.int64), shingles.view(np.int64)
             rows.append((n, _set_id(shingles), *row))
-        cols = list(zip(*rows)) or [()] * 6
+        cols = list(zip(*rows)) or [()] * 5
         return pa.table({"doc_id": table["doc_id"].combine_chunks(), "n": pa.array(cols[0], pa.int64()),
                          "set_id": pa.array(cols[1], pa.int64()), "alone": pa.array(cols[2], pa.int64()),
-                         **{name: pa.array(c, pa.list_(pa.int64())) for name, c in zip(("head", "counts", "shingles"), cols[3:])}})
+                         **{name: pa.array(c, pa.list_(pa.int64())) for name, c in zip(("head", "shingles"), cols[3:])}})
 
     blocks = block_count(docs)
     blocked = with_block(docs.select("doc_id", "text"), "doc_id", blocks)
     answers = answer_counts(request_counts(blocked, features, blocks), lambda total, own: total > 1)
     kind = dict(docs.dtypes)["doc_id"]
     return (blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        heads, f"doc_id {kind}, n long, set_id long, alone long, head array<long>, counts array<long>, shingles array<long>"))
+        heads, f"doc_id {kind}, n long, set_id long, alone long, head array<long>, shingles array<long>"))
 
 
 def _boundary(sets: DataFrame, percent: int) -> int:
-    """The largest light size: subsets of light heads plus list entries that the
-    other sizes, and the light ones close enough to link with them, scan."""
+    """The largest light size.  A light head costs a row for each subset.  The other
+    sizes, and the light ones close enough to link with them, scan lists: each
+    entry costs a row and a comparison with the leader of a less telling list."""
     cost = (sets.where(F.col("n") <= _WIDEST_LIGHT).groupBy("n")
             .agg(F.sum(F.expr("size(head) * (size(head) - 1) / 2")).alias("subsets"),
-                 F.sum(F.expr("aggregate(slice(counts, 1, size(head) - 1), 0L, (a, c) -> a + c)")).alias("scanned"))
+                 F.sum(2 * (F.size("head") - 1)).alias("scanned"))
             .collect())
     return min(range(_WIDEST_LIGHT + 1), key=lambda x: (
         sum(r["subsets"] for r in cost if r["n"] <= x)
@@ -180,7 +181,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     set and link with nothing, not even each other.  Repeated rows each get a
     row; an empty table gives an empty result; other columns are not read."""
     rows = stored(shingle_sets(docs, width, percent), "jaccard-sets")
-    sets = stored(rows.where("head is not null").select("set_id", "n", "alone", "head", "counts", "shingles")
+    sets = stored(rows.where("head is not null").select("set_id", "n", "alone", "head", "shingles")
                   .dropDuplicates(["set_id"]), "jaccard-sets")
     firsts = rows.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc")).withColumn("grp", F.col("set_id"))
     for roots in _set_roots(sets, percent):
