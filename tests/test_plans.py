@@ -1,6 +1,6 @@
 """Plan shape: the optimizer does what the design relies on."""
 
-from prizelake.plans import marts
+from prizelake.plans import audits, marts
 
 
 def _plan(df):
@@ -41,3 +41,8 @@ def test_percentiles_aggregate_before_the_shuffle(spark, data_dir):
     from prizelake.plans.reports import prize_percentiles_by_genre_job
     plan = prize_percentiles_by_genre_job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().sparkPlan().toString()
     assert "partial_count" in plan
+
+
+def test_text_function_runs_once_per_row(spark, data_dir):
+    plan = audits.location_normalized_counts_job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
