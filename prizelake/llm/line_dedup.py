@@ -1,7 +1,8 @@
 """Boilerplate removal by site-relative line frequency.
 
 For every host, the pages that contain a line are divided by all pages of the
-host; lines above a ratio are menus, notices and footers, not content.
+host; lines above a ratio are menus, notices and footers, not content.  Copies of
+a text are one page: they repeat a whole text, which is no sign of boilerplate.
 """
 
 from __future__ import annotations
@@ -17,14 +18,17 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", ratio: float = 0.1,
     ``lines_dropped``.
 
     A line is boilerplate when at least ``least_pages`` pages of its host and
-    more than ``ratio`` of them contain it; repeats within a page count once.
+    more than ``ratio`` of them contain it; repeats within a page count once, and so
+    do pages of the same text.
     Blank lines stay, as do null texts; a null host is a host of its own.  A text
     of nothing but boilerplate becomes empty.  Every row and column is kept;
     a ``lines_dropped`` column of the input is replaced."""
     lines = F.split("text", "\n", -1)
-    pages = docs.groupBy(F.col(host).alias("host")).agg(F.count(F.lit(1)).alias("pages"))
-    held = docs.select(F.col(host).alias("host"), F.explode(F.expr(
-        r"array_distinct(transform(filter(split(text, '\n', -1), l -> l rlike '\\S'), l -> xxhash64(l)))")).alias("line"))
+    texts = stored(docs.select(F.col(host).alias("host"), F.xxhash64("text").alias("text_hash"), F.expr(
+        r"array_distinct(transform(filter(split(text, '\n', -1), l -> l rlike '\\S'), l -> xxhash64(l)))").alias("lines")).distinct(),
+                   "host-texts")
+    pages = texts.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    held = texts.select("host", F.explode("lines").alias("line"))
     frequent = held.groupBy("host", "line").agg(F.count(F.lit(1)).alias("on")).where(F.col("on") >= least_pages)
     # At most (lines per page / ratio) lines of a host pass, so its list is short.
     boilerplate = stored(frequent.join(pages, frequent["host"].eqNullSafe(pages["host"]))
