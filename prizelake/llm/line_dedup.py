@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from prizelake.session import stored
 
 
-def drop_boilerplate(docs: DataFrame, host: str = "source", ratio: float = 0.1, least_pages: int = 5) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, host: str = "source", ratio: float = 0.02, least_pages: int = 5) -> DataFrame:
     """``docs`` with the boilerplate lines cut out of ``text``, and a column
     ``lines_dropped``.
 
