@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +41,14 @@ def boilerplate_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def packing_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's place in training sequences of 4096 tokens."""
-    return packing.pack_documents(_table(spark, source_dir, "documents"))
+    """Every document's place in training sequences of 4096 tokens, with a checksum of its ids."""
+    @F.arrow_udf("long")
+    def checksum(ids: pa.Array) -> pa.Array:
+        values, edges = ids.values.to_numpy(), ids.offsets.to_numpy()
+        return pa.array([zlib.crc32(values[a:b]) for a, b in zip(edges[:-1], edges[1:])], pa.int64())
+
+    return (packing.pack_documents(_table(spark, source_dir, "documents"))
+            .select("doc_id", "start", "length", checksum("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"))
 
 
 def toxicity_job(spark: SparkSession, source_dir: str) -> DataFrame:

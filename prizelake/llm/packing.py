@@ -10,7 +10,6 @@ task.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -97,25 +96,27 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> D
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordTokenizer(definition)
         for batch in batches:
-            rows = []
+            rows, held = [], [np.zeros(0, np.int32)]
             for i, ids in enumerate(encoder.texts(batch["text"])):
-                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                for start in range(0, len(ids), length):
-                    piece = ids[start:start + length]
-                    rows.append((i, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
-            cols = np.array(rows, np.int64).reshape(-1, 5).T
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(cols[0])), *map(pa.array, cols[1:])],
-                                             ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                held += [ids.astype(np.int32), np.array([end_id], np.int32)]
+                size = len(ids) + 1
+                rows += [(i, start, min(length, size - start), size) for start in range(0, size, length)]
+            row, start, count, size = np.array(rows, np.int64).reshape(-1, 4).T
+            edges = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
+            pieces = pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(held)))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row)), *map(pa.array, (start, count)), pieces, pa.array(size)],
+                                             ["doc_id", "start", "length", "ids", "doc_tokens"])
 
     kind = dict(docs.dtypes)["doc_id"]
     return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long")
+        cut, f"doc_id {kind}, start long, length long, ids array<int>, doc_tokens long")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int = 4096, end_id: int = 2,
-                   group_pieces: int = 20_000, seed: int = 5) -> DataFrame:
+                   group_pieces: int = 20_000, group_tokens: int = 20_000_000, seed: int = 5) -> DataFrame:
     """One row per piece of ``docs(doc_id, text, ...)``: ``doc_id, start, length,
-    ids_crc32, doc_tokens, sequence_id, offset``.
+    ids, doc_tokens, sequence_id, offset``.  The ``ids`` of a sequence's pieces,
+    in order of ``offset``, are the sequence.
 
     ``tokenizer`` is the file of a tokenizer that drops white space; by default
     ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.  Null and empty
@@ -123,7 +124,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
     empty table gives an empty result; other columns are not read."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = stored(token_pieces(docs, tokenizer, length, end_id), "token-pieces")
-    groups = pieces.count() // group_pieces + 1
+    count, tokens = pieces.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
+    groups = max(count // group_pieces, tokens // group_tokens) + 1  # a task holds the ids of a group
 
     def pack(table: pa.Table) -> pa.Table:
         bins, offsets = first_fit_decreasing(table["length"].to_numpy(), length)
@@ -133,5 +135,5 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
 
     kind = dict(docs.dtypes)["doc_id"]
     return (pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start", F.lit(seed)), F.lit(groups)))
-            .groupBy("part").applyInArrow(pack, f"doc_id {kind}, start long, length long, ids_crc32 long, "
+            .groupBy("part").applyInArrow(pack, f"doc_id {kind}, start long, length long, ids array<int>, "
                                                 "doc_tokens long, sequence_id long, offset long"))
