@@ -1,15 +1,16 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-The mix consists of equal blocks of words.  Blocks go to the source with the
-highest quotient ``target / (2 * blocks so far + 1)``, which gives each source
-a whole number of blocks for every shard of the mix.  A source then hands out
-its blocks in a seeded order of its documents, from the start again when the
-quota exceeds the source.
+The words of the mix go to the source with the highest quotient ``target /
+(2 * words so far + 1)``, which gives each source a whole number of words for
+every shard of the mix, small sources too, however large the others are.  A
+source then hands out its words in a seeded order of its documents, from the
+start again when the quota exceeds the source.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,21 +37,30 @@ def targets(sizes: list[int], weights: list[float], most: float) -> list[float]:
 def apportion(votes: list[float], seats: int, houses: int = 1) -> list[list[int]]:
     """Sainte-Laguë: seats won by each party when 1, 2 ... ``houses`` equal
     parts of ``seats`` have been given out; ties go to the earlier party."""
-    won, out = [0] * len(votes), []
-    heap = [(-v, i) for i, v in enumerate(votes) if v > 0]
+    return [_seats(votes, seats * (k + 1) // houses) for k in range(houses)]
+
+
+def _seats(votes: list[float], seats: int) -> list[int]:
+    """Votes over a common divisor, rounded; the few seats left go one by one."""
+    parties = [i for i, v in enumerate(votes) if v > 0]
+    won = [0] * len(votes)
+    if not parties:
+        return won
+    # Rounding adds at most half a seat a party, so this divisor never gives too many.
+    share = max(0.0, seats - len(parties) / 2) / sum(votes)
+    for i in parties:
+        won[i] = max(0, math.ceil(votes[i] * share - 0.5))
+    heap = [(-votes[i] / (2 * won[i] + 1), i) for i in parties]
     heapq.heapify(heap)
-    for seat in range(1, seats + 1):
-        if heap:
-            _, i = heap[0]
-            won[i] += 1
-            heapq.heapreplace(heap, (-votes[i] / (2 * won[i] + 1), i))
-        while len(out) < houses and seat >= seats * (len(out) + 1) // houses:
-            out.append(list(won))
-    return out or [won] * houses
-
-
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3, blocks: int = 100_000,
-                shards: int = 8, seed: int = 11) -> DataFrame:
+    for _ in range(seats - sum(won)):
+        _, i = heap[0]
+        won[i] += 1
+        heapq.heapreplace(heap, (-votes[i] / (2 * won[i] + 1), i))
+    return won
+
+
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3, shards: int = 8,
+                seed: int = 11) -> DataFrame:
     """One row per row of ``docs(doc_id, text, source, ...)``: ``doc_id, size,
     source_size, target, taken, shard``.
 
@@ -73,10 +83,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: f
     names = sorted(totals, key=lambda name: (name is None, name or ""))
     sizes = [totals[name] for name in names]
     aims = targets(sizes, [weights[i % len(weights)] for i in range(len(names))], most)
-    block = max(1, sum(sizes) // blocks)
-    quotas = apportion(aims, round(sum(sizes) / block), shards)
+    quotas = apportion(aims, sum(sizes), shards)
     plan = spark.createDataFrame(
-        [(name, sizes[i], aims[i], min(quotas[-1][i] * block, int(most * sizes[i])), [q[i] * block for q in quotas])
+        [(name, sizes[i], aims[i], min(quotas[-1][i], int(most * sizes[i])), [q[i] for q in quotas])
          for i, name in enumerate(names)],
         "source string, source_size long, target double, quota long, edges array<long>")
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
