@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prizelake.llm import exact_dedup, hilbert_shards, jaccard_join, line_dedup, lm_scoring, mixing, packing, secrets, toxicity, vector_search
+from prizelake.llm import (conversation_trie, exact_dedup, hilbert_shards, jaccard_join, line_dedup, lm_scoring, mixing, packing, secrets,
+                           toxicity, vector_search)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -76,3 +77,10 @@ def vector_search_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def secret_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passwords, keys and other random strings in every document."""
     return secrets.scan_secrets(_table(spark, source_dir, "documents"))
+
+
+def conversation_trie_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trie of shared openings, every conversation continuing the first of its twenty."""
+    head = F.crc32(F.col("conv_id").cast("string")) % 4
+    return conversation_trie.conversation_trie(_table(spark, source_dir, "conversations"),
+                                               F.col("conv_id") - F.col("conv_id") % 20, head.cast("int"))
