@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prizelake.llm import (conversation_trie, exact_dedup, hilbert_shards, jaccard_join, line_dedup, lm_scoring, mixing, packing, secrets,
-                           toxicity, vector_search)
+from prizelake.llm import (conversation_trie, decontamination, exact_dedup, hilbert_shards, jaccard_join, line_dedup, lm_scoring, mixing,
+                           packing, secrets, toxicity, vector_search)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -84,3 +84,11 @@ def conversation_trie_job(spark: SparkSession, source_dir: str) -> DataFrame:
     head = F.crc32(F.col("conv_id").cast("string")) % 4
     return conversation_trie.conversation_trie(_table(spark, source_dir, "conversations"),
                                                F.col("conv_id") - F.col("conv_id") % 20, head.cast("int"))
+
+
+def benchmark_passages_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which benchmark items' passages of ten words every document holds."""
+    found = decontamination.find_passages(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_ids").cast("long").alias("n_near_items"))
