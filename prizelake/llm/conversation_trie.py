@@ -116,6 +116,16 @@ def _digests(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [*_NODE, "ends_sha256"])
 
 
+def _with_nodes(paths: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Join every opening with its node.  Nodes that hold more than a thousandth of
+    all openings are fewer than a thousand, so they are broadcast and their
+    openings stay where they are."""
+    large = F.col("n_convs") * 1000 > paths.count()
+    popular = F.broadcast(nodes.where(large))
+    return (paths.join(popular, _NODE)
+            .unionByName(paths.join(popular, _NODE, "left_anti").join(nodes.where(~large), _NODE)))
+
+
 def conversation_trie(turns: DataFrame, base: Column, head: Column) -> DataFrame:
     """One row per node of the trie of ``turns(conv_id, turn, role, text, ...)``.
 
@@ -140,16 +150,17 @@ def conversation_trie(turns: DataFrame, base: Column, head: Column) -> DataFrame
     nodes = (paths.groupBy(*_NODE).agg(
         F.min("conv_id").alias("owner"), F.count(F.lit(1)).alias("n_convs"), F.count_if("last").alias("ends"),
         F.when(same, F.max("words")).otherwise(F.raise_error(F.lit("two openings have the same fingerprint"))).alias("words"))
-        .select(*_NODE, "owner", (F.col("ends") == F.col("n_convs")).alias("leaf"),
+        .select(*_NODE, "owner", "n_convs", (F.col("ends") == F.col("n_convs")).alias("leaf"),
                 ((F.col("n_convs") - 1) * F.col("words")).alias("saved")))
 
     # The nodes that a conversation owns are the lower end of its path.  Every
     # node below another is owned by exactly one of the latter's members, so a
     # subtree's total is the sum of what its members own from there on.
+    owned = _with_nodes(paths, nodes)
     up = Window.partitionBy("conv_id").orderBy(F.desc("depth"))
     below = up.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     own = F.col("owner") == F.col("conv_id")
-    along = paths.join(nodes, _NODE).select(
+    along = owned.select(
         *_NODE, "conv_id", "turn_conv_id", "turn_place",
         F.lead("owner").over(up).alias("parent"),
         F.coalesce(F.lag(own).over(up), F.lit(False)).alias("owns_child"),
