@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prizelake.llm import (conversation_trie, decontamination, exact_dedup, hilbert_shards, jaccard_join, line_dedup, lm_scoring, mixing,
-                           packing, secrets, toxicity, vector_search)
+from prizelake.llm import (collocations, conversation_trie, decontamination, exact_dedup, hilbert_shards, jaccard_join, line_dedup, lm_scoring,
+                           mixing, packing, secrets, toxicity, vector_search)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -92,3 +92,8 @@ def benchmark_passages_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), F.size("near_ids").cast("long").alias("n_near_items"))
+
+
+def collocations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words in every language."""
+    return collocations.collocations(_table(spark, source_dir, "documents"))
