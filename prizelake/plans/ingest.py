@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prizelake.functions.dates import strict_date, utc_date
+from prizelake.operators.dedup import first_per_group
+from prizelake.session import new_run_dir
 from prizelake.sources import feed, genre_page, lookup
 from prizelake.sources.feed import BRONZE_COLUMNS
+from prizelake.sources.sinks import Lake
 from prizelake.sources.tables import read_table
 
 _VERSION_COLUMNS = ["TournamentName", "GameId", "StartDate", "EndDate", "Location", "Teamplay", "TotalUSDPrize"]
@@ -21,6 +24,11 @@ def response_triage(feed_responses: DataFrame, lookup_responses: DataFrame) -> D
     return f.unionByName(g)
 
 
+def rejected_attempts(triaged: DataFrame) -> DataFrame:
+    """Attempts of :func:`response_triage` that gave no answer, or one that can't be read."""
+    return triaged.where(F.col("outcome").isin("failure", "malformed"))
+
+
 def late_reported_tournaments(records: DataFrame, bronze: DataFrame, min_days: int = 30) -> DataFrame:
     """Feed tournaments unknown to bronze whose first fetch came more than
     ``min_days`` days after their end."""
@@ -52,23 +60,6 @@ def tournament_revisions(bronze: DataFrame, records: DataFrame) -> DataFrame:
     return per_id.select("TournamentId", "versions", changed.alias("changed_fields"))
 
 
-def current_state(bronze: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per tournament id: its newest feed version (latest fetch, then
-    last in the page), else one of its bronze rows.  The reduction is a
-    ``max`` over a struct, so it aggregates partially before the shuffle."""
-    b = bronze.select(F.lit(0).alias("_feed"), F.lit(0).cast("bigint").alias("_ts"), F.lit(-1).alias("_pos"),
-                      *BRONZE_COLUMNS, F.lit("bronze").alias("source"),
-                      F.lit(None).cast("timestamp").alias("version_at"))
-    r = records.select(F.lit(1).alias("_feed"), F.unix_micros("fetched_at").alias("_ts"), F.col("pos").alias("_pos"),
-                       *BRONZE_COLUMNS, F.lit("feed").alias("source"), F.col("fetched_at").alias("version_at"))
-    rows = b.unionByName(r).where(F.col("TournamentId").isNotNull())
-    payload = [c for c in rows.columns if c != "TournamentId"]
-    best = rows.groupBy("TournamentId").agg(F.max(F.struct(*payload)).alias("w"))
-    return best.select("TournamentId", "w.TournamentName", "w.GameId", strict_date("w.StartDate").alias("StartDate"),
-                       strict_date("w.EndDate").alias("EndDate"), "w.Location", "w.Teamplay", "w.TotalUSDPrize",
-                       "w.source", "w.version_at")
-
-
 def feed_decode_append_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze rows decoded from all landed feed responses."""
     return feed.bronze_rows(feed.decode_records(read_table(spark, source_dir, "feed_responses")))
@@ -85,15 +76,40 @@ def genre_page_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return genre_page.assign_genres(genre_page.page_lists(read_table(spark, source_dir, "genre_pages")))
 
 
+def genre_consensus(assigned: DataFrame, pages: DataFrame) -> DataFrame:
+    """One genre and name per game id of ``assigned(page_id, Genre, GameName, GameId)``.
+
+    Each page has one vote for every genre that it gives the game.  The most votes win,
+    of equal ones the genre on the newest page, then the smaller text; names likewise."""
+    votes = (assigned.where("GameId IS NOT NULL").join(pages.select("page_id", "fetched_at"), "page_id")
+             .select("GameId", "Genre", "GameName", F.struct("fetched_at", "page_id").alias("page")).distinct())
+
+    def winner(column: str) -> DataFrame:
+        support = (votes.select("GameId", column, "page").distinct().groupBy("GameId", column)
+                   .agg(F.count(F.lit(1)).alias("supporting_pages"), F.max("page").alias("latest")))
+        return first_per_group(support, ["GameId"], [F.desc("supporting_pages"), F.desc("latest"), F.col(column).asc()])
+
+    pages_of = votes.select("GameId", "page").distinct().groupBy("GameId").agg(F.count(F.lit(1)).alias("pages"))
+    return (winner("Genre").join(winner("GameName").select("GameId", "GameName"), "GameId").join(pages_of, "GameId")
+            .select("GameId", "GameName", "Genre", "pages", "supporting_pages"))
+
+
+def genre_consensus_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One genre and name per game, settled by all landed genre pages."""
+    return genre_consensus(genre_page_refresh_job(spark, source_dir), read_table(spark, source_dir, "genre_pages"))
+
+
 def genre_page_consistency_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per genre page, whether claimed counts, boxes and links agree."""
     return genre_page.consistency(genre_page.page_lists(read_table(spark, source_dir, "genre_pages")))
 
 
 def response_triage_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every landed feed and lookup attempt with its outcome."""
-    return response_triage(read_table(spark, source_dir, "feed_responses"),
-                           read_table(spark, source_dir, "lookup_responses"))
+    """Every landed feed and lookup attempt with its outcome.  Failures and malformed
+    answers also go to a rejects table in the shared folder."""
+    triaged = response_triage(read_table(spark, source_dir, "feed_responses"), read_table(spark, source_dir, "lookup_responses"))
+    Lake(spark, new_run_dir(spark, "response-triage")).append(rejected_attempts(triaged), "rejects", "responses")
+    return triaged
 
 
 def feed_gap_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,12 +134,6 @@ def tournament_revisions_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                 feed.decode_records(read_table(spark, source_dir, "feed_responses")))
 
 
-def tournament_upsert_merge_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current state per tournament id, the newest fetched version winning."""
-    return current_state(read_table(spark, source_dir, "tournaments"),
-                         feed.decode_records(read_table(spark, source_dir, "feed_responses")))
-
-
 def game_totals_change(old_games: DataFrame, new_games: DataFrame) -> DataFrame:
     """Each game id of the old snapshot or the new lookup: 'added', 'removed',
     'same' (the new row equals one of the old rows, null equal to null and

@@ -20,6 +20,7 @@ from prizelake.operators.cleaning import drop_duplicate_rows, drop_null_rows
 from prizelake.operators.enrich import games_with_genre, tournaments_with_genre
 from prizelake.operators.quality import row_audit
 from prizelake.plans.audits import quality_report
+from prizelake.plans.ingest import rejected_attempts, response_triage
 from prizelake.plans.marts import FACT_TEAMPLAY, STG_GAMES_SQL, STG_TOURNAMENTS_SQL, fact
 from prizelake.plans.silver import silver_table
 from prizelake.schemas import SILVER_TYPES
@@ -62,25 +63,24 @@ def write_feed_batch(spark: SparkSession, landing_dir: str, lake: Lake) -> DataF
     the consumed pages (to be recorded as progress), or None when nothing is
     pending.
 
-    The batch is named by the number of pages ingested before it and written
-    with overwrite into its own folder of the bronze table.  A run that stopped
-    before recording progress is thus replaced by the next one, whatever has
-    landed since."""
+    The batch is a part of the bronze table, named by the number of pages ingested
+    before it.  A run that stopped before recording progress is thus replaced by
+    the next one, whatever has landed since."""
     responses = pending_feed(spark, landing_dir, lake)
     if responses.isEmpty():
         return None
     done = lake.read(*FEED_PROGRESS).count() if lake.exists(*FEED_PROGRESS) else 0
-    batch = f"ingest={done}"
+    batch = f"ingest-{done}"
     # The chosen attempts feed two writes; keep them while they are written
     # so the bodies are parsed once.
     used = feed.used_attempts(responses).persist()
     try:
-        lake.overwrite(feed.bronze_rows(feed.records_of(used)), "bronze", f"tournaments/{batch}")
-        lake.overwrite(feed.rejects(responses), "rejects", f"feed/{batch}")
-        lake.overwrite(used.select("run_id", "request", "fetched_at"), "state", f"feed_batches/{batch}")
+        lake.table("bronze", "tournaments").put(feed.bronze_rows(feed.records_of(used)), batch)
+        lake.table("rejects", "feed").put(feed.rejects(responses), batch)
+        lake.table("state", "feed_batches").put(used.select("run_id", "request", "fetched_at"), batch)
     finally:
         used.unpersist()
-    return lake.read("state", f"feed_batches/{batch}")
+    return lake.table("state", "feed_batches").read(only=lambda part: part == batch)
 
 
 def record_feed_progress(lake: Lake, pages: DataFrame) -> None:
@@ -119,6 +119,8 @@ def refresh_genres(spark: SparkSession, landing_dir: str, lake: Lake) -> bool:
 def bronze_refresh(spark: SparkSession, landing_dir: str, lake: Lake, ns: Namespaces = Namespaces()) -> DataFrame:
     """Append the feed, rebuild games and genres, publish the three tables.
     Returns (table_name, row_count) per bronze table."""
+    attempts = response_triage(read_table(spark, landing_dir, "feed_responses"), read_table(spark, landing_dir, "lookup_responses"))
+    lake.overwrite(rejected_attempts(attempts), "rejects", "responses")
     ingest_feed(spark, landing_dir, lake)
     refresh_games(spark, landing_dir, lake)
     refresh_genres(spark, landing_dir, lake)

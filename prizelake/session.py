@@ -16,8 +16,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Landed JSON may repeat a key in an object; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

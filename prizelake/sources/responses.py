@@ -9,13 +9,21 @@ mistaken for text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let objects repeat a key, the last value counting.  Spark reads this from the
+    session when a query runs and would call such a body invalid."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parsed(body: Column) -> Column:
+    """The JSON value of a text, null if it is none."""
+    allow_repeated_keys(SparkSession.active())
     return F.try_parse_json(body)
 
 

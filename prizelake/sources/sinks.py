@@ -1,19 +1,17 @@
 """Lake and catalog sinks.
 
-The lake is a folder of layers (bronze, silver, gold, marts) with one folder
-per table, written in a configurable format (Parquet by default; any format
-on the classpath, such as Delta, works the same way).  Publishing registers
-a lake folder as an external table of a catalog namespace, so no rows are
-copied.  Writes keep Spark's parallelism: ``files`` asks for a fixed number
+The lake is a folder of layers (bronze, silver, gold, marts) with one versioned
+table per folder, in a configurable file format (Parquet by default).
+Publishing registers the current version in a catalog namespace, so no rows
+are copied.  Writes keep Spark's parallelism: ``files`` asks for a fixed number
 of output files only when a consumer needs it.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from prizelake.schemas import BRONZE_SCHEMAS
+from prizelake.sources.versions import VersionedTable
 
 # CSV settings that read back exactly what was written: nulls are written as
 # bare empty fields and empty strings as "", outer spaces are kept, quotes
@@ -26,53 +24,29 @@ CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "ignor
                     "encoding": "UTF-8"}
 
 
-def folder_exists(reader: DataFrameReader, path: str) -> bool:
-    """Whether ``path`` holds a table.  Only a missing folder counts as none:
-    one that can't be read raises, so broken state never looks like no state."""
-    try:
-        reader.load(path).schema
-        return True
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-
-
-
 class Lake:
-    """Paths, reads, writes and catalog publishing of one lake root."""
+    """Tables, writes and catalog publishing of one lake root."""
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
 
-    def path(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}"
+    def table(self, layer: str, table: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{layer}/{table}", self.fmt)
 
     def exists(self, layer: str, table: str) -> bool:
-        return folder_exists(self.spark.read.format(self.fmt), self.path(layer, table))
+        return self.table(layer, table).version() is not None
 
     def read(self, layer: str, table: str) -> DataFrame:
-        reader = self.spark.read.format(self.fmt).option("recursiveFileLookup", "true")
-        if layer == "bronze" and table in BRONZE_SCHEMAS:
-            reader = reader.schema(BRONZE_SCHEMAS[table])
-        return reader.load(self.path(layer, table))
-
-    def _writer(self, df: DataFrame, files: int | None):
-        out = df.repartition(files) if files else df
-        return out.write.format(self.fmt)
-
-    def overwrite(self, df: DataFrame, layer: str, table: str, files: int | None = None) -> str:
-        """Replace a table.  The plan must not read the folder it replaces."""
-        path = self.path(layer, table)
-        self._writer(df, files).mode("overwrite").save(path)
-        return path
-
-    def append(self, df: DataFrame, layer: str, table: str, files: int | None = None) -> str:
-        path = self.path(layer, table)
-        self._writer(df, files).mode("append").save(path)
-        return path
+        return self.table(layer, table).read()
+
+    def overwrite(self, df: DataFrame, layer: str, table: str, files: int | None = None) -> None:
+        """Replace a table.  Until the new rows are all written, readers see the old ones."""
+        self.table(layer, table).replace(df, files)
+
+    def append(self, df: DataFrame, layer: str, table: str, files: int | None = None) -> None:
+        self.table(layer, table).append(df, files)
 
     def overwrite_unless_empty(self, df: DataFrame, layer: str, table: str) -> bool:
         """Replace a table only when the new content has rows, so a failed
@@ -83,16 +57,29 @@ class Lake:
         return True
 
     def publish(self, layer: str, table: str, namespace: str | None = None) -> str:
-        """Register the lake folder as ``<namespace>.<table>`` (namespace
-        defaults to the layer name), replacing an earlier registration."""
+        """Let ``<namespace>.<table>`` name the current version (namespace defaults to
+        the layer name).  A version in one folder is an external table, which moves on to
+        the next version by a change of its location; several folders are a view."""
         ns = namespace or layer
         name = f"{ns}.{table}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{self.root}/_catalog/{ns}.db'")
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        # Appended batches lie in subfolders, which are no partitions.
-        schema = BRONZE_SCHEMAS.get(table) if layer == "bronze" else None
-        self.spark.catalog.createTable(name, path=self.path(layer, table), source=self.fmt, schema=schema,
-                                       recursiveFileLookup="true")
+        folders, schema = self.table(layer, table).folders(), self.read(layer, table).schema
+        known = self.spark.catalog.getTable(name).tableType if self.spark.catalog.tableExists(name) else None
+        if len(folders) == 1:
+            if known == "EXTERNAL" and self.spark.table(name).schema == schema:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folders[0]}'")
+                self.spark.catalog.refreshTable(name)
+                return name
+            if known:
+                self.spark.sql(f"DROP {'VIEW' if known == 'VIEW' else 'TABLE'} {name}")
+            self.spark.catalog.createTable(name, path=folders[0], source=self.fmt, schema=schema)
+            return name
+        if known and known != "VIEW":
+            self.spark.sql(f"DROP TABLE {name}")
+        columns = ", ".join(f"`{c}`" for c in schema.names)
+        none = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+        rows = [f"SELECT {columns} FROM {self.fmt}.`{folder}`" for folder in folders] or [f"SELECT {none} WHERE false"]
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(rows)}")
         return name
 
 

@@ -27,7 +27,8 @@ from prizelake.operators.dedup import first_per_group
 from prizelake.schemas import FEED_RESPONSES
 from prizelake.sources import feed
 from prizelake.sources.feed import BRONZE_COLUMNS
-from prizelake.sources.sinks import folder_exists
+from prizelake.sources.responses import allow_repeated_keys
+from prizelake.sources.versions import folder_exists
 
 OUTPUTS = ("records", "pages", "first_seen", "intake", "board", "late")
 LATE_AFTER_DAYS = 60
@@ -106,6 +107,7 @@ class FeedBatchWriter:
 
 def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """The landed feed responses as a stream, oldest files first."""
+    allow_repeated_keys(spark)  # a stream keeps the settings that it starts with
     return (spark.readStream.schema(FEED_RESPONSES)
                  .option("maxFilesPerTrigger", max_files_per_trigger)
                  .parquet(landing_dir))

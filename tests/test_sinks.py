@@ -77,7 +77,7 @@ def test_feed_batch_written_twice_lands_once(spark, data_dir, scratch_dir):
 
 def test_only_a_missing_folder_counts_as_no_table(spark, scratch_dir):
     import pytest
-    from prizelake.sources.sinks import folder_exists
+    from prizelake.sources.versions import folder_exists
 
     assert not folder_exists(spark.read.format("parquet"), f"{scratch_dir}/none")
     with open(f"{scratch_dir}/part-0.parquet", "w") as file:
@@ -93,7 +93,7 @@ def test_published_bronze_table_reads_appended_batches(spark, scratch_dir):
     lake = Lake(spark, f"{scratch_dir}/lake")
     schema = BRONZE_SCHEMAS["tournaments"]
     rows = spark.createDataFrame([(None,) * len(schema)] * 5, schema)
-    lake.overwrite(rows, "bronze", "tournaments/ingest=0")
-    lake.overwrite(rows, "bronze", "tournaments/ingest=5")
+    for batch in ("ingest-0", "ingest-5"):
+        lake.table("bronze", "tournaments").put(rows, batch)
     table = spark.table(lake.publish("bronze", "tournaments", "bronze_batches"))
     assert table.count() == 10 and "ingest" not in table.columns
