@@ -3,14 +3,17 @@ prize forecast per genre, both trained and scored by Spark."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prizelake.operators.dedup import first_per_group
+from prizelake.plans.lineage import FIRST_YEAR
 from prizelake.plans.marts import both_facts
 from prizelake.plans.silver import silver_tournaments_job
 from prizelake.sources.tables import read_table
@@ -96,35 +99,53 @@ def teamplay_classifier_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return teamplay_classifier(silver_tournaments_job(spark, source_dir), read_table(spark, source_dir, "tournaments"))
 
 
+def monthly_prizes(facts: DataFrame) -> DataFrame:
+    """Prize total per genre and month since the first year with complete data."""
+    return (facts.where(F.year("StartDate") >= FIRST_YEAR).groupBy("Genre", F.trunc("StartDate", "month").alias("month"))
+            .agg(F.sum("TotalUSDPrize").alias("prize")))
+
+
+def prize_forecast(monthly: DataFrame, last: Column, horizon: int, window: int = 24) -> DataFrame:
+    """Per genre, the median month of the ``window`` months up to ``last``, for each of the
+    ``horizon`` months after it.
+
+    Prize money comes in few large sums, so a mean or a trend would follow single events.
+    A genre's months count from its first one; those without tournaments are 0."""
+    known = monthly.where(F.col("month") <= last).groupBy("Genre").agg(F.min("month").alias("first"))
+    begin = F.greatest("first", F.add_months(last, 1 - window))
+    grid = known.select("Genre", F.explode(F.sequence(begin, last, F.expr("INTERVAL 1 MONTH"))).alias("month"), F.lit(0.0).alias("prize"))
+    history = grid.unionByName(monthly.where(F.col("month").between(F.add_months(last, 1 - window), last)))
+    level = (history.groupBy("Genre", "month").agg(F.greatest(F.sum("prize"), F.lit(0.0)).alias("prize"))
+             .groupBy("Genre").agg(F.median("prize").alias("forecast_prize_usd"), F.count(F.lit(1)).cast("int").alias("history_months")))
+    return level.select("Genre", F.explode(F.sequence(F.add_months(last, 1), F.add_months(last, horizon), F.expr("INTERVAL 1 MONTH"))).alias("month"),
+                        "forecast_prize_usd", "history_months")
+
+
 def monthly_prize_forecast(facts: DataFrame, horizon: int = 3) -> DataFrame:
-    """Per genre, a least-squares linear trend over all months
-    of monthly prize totals since the table's first (months without tournaments count as 0),
-    projected ``horizon`` months past the latest month of the whole table.
-    The fit is closed-form from five sums per genre, so it is one aggregation."""
-    monthly = (facts.where(F.col("StartDate").isNotNull())
-                    .groupBy("Genre", F.trunc("StartDate", "month").alias("month"))
-                    .agg(F.sum("TotalUSDPrize").alias("prize")))
-    span = monthly.agg(F.struct(F.min("month").alias("first"), F.max("month").alias("last"))).scalar()
-    genres = monthly.select("Genre").distinct().withColumn("span", span).select("Genre", "span.*")
-    grid = genres.select("Genre", "last", F.explode(
-        F.sequence(F.months_between("first", "last").cast("int"), F.lit(0))).alias("t"))
-    grid = grid.withColumn("month", F.add_months("last", F.col("t")))
-    series = grid.join(monthly, (grid["Genre"].eqNullSafe(monthly["Genre"])) & (grid["month"] == monthly["month"]),
-                       "left").select(grid["Genre"], grid["last"], "t", F.coalesce("prize", F.lit(0.0)).alias("y"))
-    fit = series.groupBy("Genre", "last").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("y")).alias("sty"))
-    denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(0.0)
-    fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n"))
-    ahead = fit.select("Genre", "last", "slope", "intercept", "n",
-                       F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-    return ahead.select(
-        "Genre", F.add_months("last", F.col("h")).alias("month"),
-        F.greatest(F.col("intercept") + F.col("slope") * F.col("h"), F.lit(0.0)).alias("forecast_prize_usd"),
-        F.col("slope").alias("trend_per_month"), F.col("n").cast("int").alias("history_months"))
+    """The months after the latest one in ``facts``, by :func:`prize_forecast`."""
+    monthly = monthly_prizes(facts)
+    return prize_forecast(monthly, F.lit(monthly.agg(F.max("month")).first()[0]).cast("date"), horizon)
 
 
 def monthly_prize_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Next three months' prize total per genre from a linear monthly trend."""
+    """The next three months' prize total of every genre."""
     return monthly_prize_forecast(both_facts(spark, source_dir))
+
+
+def forecast_backtest(facts: DataFrame, start: date) -> DataFrame:
+    """Forecasts of the year from ``start`` on by the months before it, beside what
+    came true and the same months a year earlier."""
+    monthly = monthly_prizes(facts)
+    forecast = prize_forecast(monthly, F.add_months(F.lit(start), -1), 12)
+    prize = {"actual_prize": F.col("month"), "baseline_prize": F.add_months("month", 12)}
+    sides = [monthly.select("Genre", month.alias("month"), F.lit(name).alias("side"), "prize") for name, month in prize.items()]
+    sides.append(forecast.select("Genre", "month", F.lit("forecast_prize").alias("side"), F.col("forecast_prize_usd").alias("prize")))
+    of = lambda name: F.sum(F.when(F.col("side") == name, F.col("prize"))).alias(name)
+    return (sides[0].unionByName(sides[1]).unionByName(sides[2]).groupBy("Genre", "month")
+            .agg(*[F.coalesce(of(name), F.lit(0.0)).alias(name) for name in prize], of("forecast_prize"))
+            .where("forecast_prize IS NOT NULL"))
+
+
+def forecast_backtest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The forecast tested on December 2025 to November 2026."""
+    return forecast_backtest(both_facts(spark, source_dir), date(2025, 12, 1))

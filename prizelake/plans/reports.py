@@ -140,7 +140,7 @@ def top_tournaments_per_game(facts: DataFrame, n: int = 3) -> DataFrame:
 
 def online_share_by_year(facts: DataFrame) -> DataFrame:
     rows = facts.where(F.col("StartDate").isNotNull())
-    online = F.coalesce(F.col("Location").rlike(r"(?iU)^\s*online\s*$"), F.lit(False))
+    online = F.coalesce(F.lower(F.regexp_replace("Location", r"(?U)^\s+|\s+$", "")) == "online", F.lit(False))
     prize = F.col("TotalUSDPrize")
     yearly = rows.groupBy(_year()).agg(
         F.count(F.lit(1)).alias("tournaments"), F.count_if(online).alias("online_tournaments"),

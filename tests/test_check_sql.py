@@ -2,7 +2,7 @@
 
 import pytest
 
-from prizelake.plans import audits, gold, ingest, marts, reports, silver, steps
+from prizelake.plans import audits, gold, ingest, lineage, marts, reports, silver, steps
 from tests.helpers import duck_rows, rows_of
 
 CASES = [
@@ -21,7 +21,8 @@ CASES = [
 ] + [(name, getattr(reports, f"{name}_job"), sql) for name, sql in reports.CHECK_SQL.items()] \
   + [(name, getattr(audits, f"{name}_job"), sql) for name, sql in audits.CHECK_SQL.items()] \
   + [(name, getattr(steps, f"{name}_job"), sql) for name, sql in steps.CHECK_SQL.items()] \
-  + [(name, getattr(ingest, f"{name}_job"), sql) for name, sql in ingest.CHECK_SQL.items()]
+  + [(name, getattr(ingest, f"{name}_job"), sql) for name, sql in ingest.CHECK_SQL.items()] \
+  + [(name, getattr(lineage, f"{name}_job"), sql) for name, sql in lineage.CHECK_SQL.items()]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

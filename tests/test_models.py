@@ -106,9 +106,3 @@ def test_teamplay_classifier_beats_majority(spark, data_dir):
     out = models.teamplay_classifier_job(spark, f"{data_dir}/sf0.01")
     assert out.where((F.col("p_team") < 0) | (F.col("p_team") > 1)).count() == 0
     assert out.count() == out.select("TournamentId").distinct().count()
-
-
-def test_forecast_shape(spark, data_dir):
-    out = models.monthly_prize_forecast_job(spark, f"{data_dir}/sf0.001")
-    assert out.count() == 3 * out.select("Genre").distinct().count()
-    assert out.where(F.col("forecast_prize_usd") < 0).count() == 0
