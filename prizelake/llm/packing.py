@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,12 +90,13 @@ def first_fit_decreasing(sizes: np.ndarray, room: int) -> tuple[np.ndarray, np.n
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFrame:
-    """``docs(doc_id, text)`` tokenized, ``end_id`` added, and cut every ``length`` ids."""
+    """``docs(doc_id, text)`` tokenized, ``end_id`` added, and cut every ``length`` ids;
+    ``piece`` numbers the pieces."""
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(definition)
+        encoder, first = WordTokenizer(definition), TaskContext.get().partitionId() << 32
         for batch in batches:
             rows, held = [], [np.zeros(0, np.int32)]
             for i, ids in enumerate(encoder.texts(batch["text"])):
@@ -104,16 +106,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> D
             row, start, count, size = np.array(rows, np.int64).reshape(-1, 4).T
             edges = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
             pieces = pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(held)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row)), *map(pa.array, (start, count)), pieces, pa.array(size)],
-                                             ["doc_id", "start", "length", "ids", "doc_tokens"])
+            yield pa.RecordBatch.from_arrays([pa.array(first + np.arange(len(row))), batch["doc_id"].take(pa.array(row)),
+                                              *map(pa.array, (start, count)), pieces, pa.array(size)],
+                                             ["piece", "doc_id", "start", "length", "ids", "doc_tokens"])
+            first += len(row)
 
     kind = dict(docs.dtypes)["doc_id"]
     return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {kind}, start long, length long, ids array<int>, doc_tokens long")
+        cut, f"piece long, doc_id {kind}, start long, length long, ids array<int>, doc_tokens long")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int = 4096, end_id: int = 2,
-                   group_pieces: int = 20_000, group_tokens: int = 20_000_000, seed: int = 5) -> DataFrame:
+                   group_pieces: int = 20_000, seed: int = 5) -> DataFrame:
     """One row per piece of ``docs(doc_id, text, ...)``: ``doc_id, start, length,
     ids, doc_tokens, sequence_id, offset``.  The ``ids`` of a sequence's pieces,
     in order of ``offset``, are the sequence.
@@ -124,16 +128,14 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
     empty table gives an empty result; other columns are not read."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = stored(token_pieces(docs, tokenizer, length, end_id), "token-pieces")
-    count, tokens = pieces.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
-    groups = max(count // group_pieces, tokens // group_tokens) + 1  # a task holds the ids of a group
+    groups = pieces.count() // group_pieces + 1
 
     def pack(table: pa.Table) -> pa.Table:
         bins, offsets = first_fit_decreasing(table["length"].to_numpy(), length)
         first = table["part"][0].as_py() << 32
-        return (table.drop_columns("part").append_column("sequence_id", pa.array(bins + first))
-                .append_column("offset", pa.array(offsets)))
+        return pa.table({"piece": table["piece"], "sequence_id": pa.array(bins + first), "offset": pa.array(offsets)})
 
-    kind = dict(docs.dtypes)["doc_id"]
-    return (pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start", F.lit(seed)), F.lit(groups)))
-            .groupBy("part").applyInArrow(pack, f"doc_id {kind}, start long, length long, ids array<int>, "
-                                                "doc_tokens long, sequence_id long, offset long"))
+    # Only lengths are packed; the ids join their places afterwards.
+    places = (pieces.select("piece", "length", F.pmod(F.xxhash64("piece", F.lit(seed)), F.lit(groups)).alias("part"))
+              .groupBy("part").applyInArrow(pack, "piece long, sequence_id long, offset long"))
+    return pieces.join(places, "piece").drop("piece")
