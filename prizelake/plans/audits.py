@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from prizelake.functions.text import normalize_key
 from prizelake.operators.cleaning import apply_repairs, cast_expr, drop_duplicate_rows, drop_null_rows
 from prizelake.operators.intervals import overlapping_pairs
-from prizelake.operators.quality import REPORT_COLUMNS, row_audit, run_checks
+from prizelake.operators.quality import REPORT_COLUMNS, cleaning_audit, run_checks
 from prizelake.plans.gold import (
     GOLD_TOURNAMENTS_DUCKDB_SQL, TOURNAMENTS_INNER_GENRE_DUCKDB_SQL, gold_tournaments_job,
     tournaments_inner_genre_job)
@@ -419,7 +419,6 @@ def cleaning_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     out = None
     for table in ("tournaments", "games", "genres"):
         bronze = read_table(spark, source_dir, table).select(*[n for n, _ in SILVER_TYPES[table]])
-        for stage, df in (("before", bronze), ("after", drop_duplicate_rows(drop_null_rows(bronze)))):
-            part = row_audit(df).select(F.lit(table).alias("table_name"), F.lit(stage).alias("stage"), "*")
-            out = part if out is None else out.unionByName(part)
+        part = cleaning_audit(bronze).select(F.lit(table).alias("table_name"), "*")
+        out = part if out is None else out.unionByName(part)
     return out

@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from prizelake.operators.cleaning import drop_duplicate_rows, drop_null_rows
 from prizelake.operators.enrich import games_with_genre, tournaments_with_genre
-from prizelake.operators.quality import row_audit
+from prizelake.operators.quality import cleaning_audit
 from prizelake.plans.audits import quality_report
 from prizelake.plans.ingest import rejected_attempts, response_triage
 from prizelake.plans.marts import FACT_TEAMPLAY, STG_GAMES_SQL, STG_TOURNAMENTS_SQL, fact
 from prizelake.plans.silver import silver_table
 from prizelake.schemas import SILVER_TYPES
+from prizelake.session import stored
 from prizelake.sources import feed, genre_page, lookup
 from prizelake.sources.sinks import Lake
 from prizelake.sources.tables import read_table
@@ -140,9 +140,7 @@ def silver_refresh(spark: SparkSession, lake: Lake, ns: Namespaces = Namespaces(
         bronze = lake.read("bronze", t).select(*[n for n, _ in SILVER_TYPES[t]])
         lake.overwrite(silver_table(bronze, t), "silver", t)
         lake.publish("silver", t, ns.silver)
-        for stage, df in (("before", bronze), ("after", drop_duplicate_rows(drop_null_rows(bronze)))):
-            r = row_audit(df).first()
-            audit.append((t, stage, r["row_count"], r["null_rows"], r["duplicate_rows"]))
+        audit += [(t, *r) for r in cleaning_audit(bronze).collect()]
     return _counts(spark, audit, "table_name string, stage string, row_count bigint, null_rows bigint, "
                                  "duplicate_rows bigint")
 
@@ -173,13 +171,14 @@ def marts_refresh(spark: SparkSession, lake: Lake, target: str = "dev", ns: Name
              "stg_games": STG_GAMES_SQL.format(source=f"{ns.gold}.games")}
     for name, sql in views.items():
         spark.sql(f"CREATE OR REPLACE VIEW {target}.{name} AS {sql}")
-    rows = [(name, "view", spark.table(f"{target}.{name}").count()) for name in views]
-    staged = spark.table(f"{target}.stg_tournaments")
+    # The views are evaluated once; counts, facts and checks read the result.
+    staged = {name: stored(spark.table(f"{target}.{name}"), "staged-rows") for name in views}
+    rows = [(name, "view", df.count()) for name, df in staged.items()]
     for name in FACT_TEAMPLAY:
-        lake.overwrite(fact(staged, name), f"marts/{target}", name)
+        lake.overwrite(fact(staged["stg_tournaments"], name), f"marts/{target}", name)
         lake.publish(f"marts/{target}", name, target)
         rows.append((name, "table", spark.table(f"{target}.{name}").count()))
-    report = quality_report(staged, spark.table(f"{target}.stg_games"))
+    report = quality_report(staged["stg_tournaments"], staged["stg_games"])
     lake.overwrite(report, f"marts/{target}", "quality_report", files=1)
     lake.publish(f"marts/{target}", "quality_report", target)
     return _counts(spark, rows, "model string, kind string, row_count bigint")

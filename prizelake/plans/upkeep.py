@@ -17,7 +17,7 @@ from prizelake.operators.enrich import tournaments_with_genre
 from prizelake.plans.marts import FACT_TEAMPLAY, stg_tournaments
 from prizelake.plans.silver import silver_genres, silver_tournaments
 from prizelake.schemas import DEFAULT_REPAIRS, SILVER_TYPES
-from prizelake.session import new_run_dir
+from prizelake.session import new_run_dir, stored
 from prizelake.sources import feed
 from prizelake.sources.feed import BRONZE_COLUMNS
 from prizelake.sources.sinks import Lake
@@ -220,10 +220,10 @@ def build_silver(table: VersionedTable, bronze: DataFrame) -> None:
     table.build(keyed_silver(bronze), month_home(), homes=homes_for(bronze))
 
 
-def append_silver(table: VersionedTable, bronze: DataFrame) -> int:
+def append_silver(table: VersionedTable, bronze: DataFrame, load: str | None = None) -> int:
     """Add the silver rows of new bronze rows.  Rows equal to earlier ones add nothing, and
     no stored row is written again.  Returns how many were added."""
-    return table.extend(keyed_silver(bronze), month_home(), "row_key")
+    return table.extend(keyed_silver(bronze), month_home(), "row_key", load)
 
 
 def silver_incremental_append_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -232,3 +232,36 @@ def silver_incremental_append_job(spark: SparkSession, source_dir: str) -> DataF
     build_silver(table, read_table(spark, source_dir, "tournaments"))
     append_silver(table, feed.bronze_rows(feed.decode_records(read_table(spark, source_dir, "feed_responses"))))
     return table.read().drop("row_key")
+
+
+def publish_runs(table: VersionedTable, records: DataFrame, runs: list[int]) -> None:
+    """Publish a version of silver for each ingestion run that gave records, in order.  Runs
+    published before are left out."""
+    for run in runs:
+        rows = records.where(F.col("run_id") == run)
+        if not rows.isEmpty():
+            append_silver(table, feed.bronze_rows(rows), f"run {run}")
+
+
+def silver_versions(table: VersionedTable, fetched: DataFrame) -> DataFrame:
+    """One row per version of stored silver, read back, with the run that made it and when
+    that run of ``fetched(run_id, as_of)`` ended."""
+    sizes = None
+    for version, load in table.loads().items():
+        part = table.read(version).agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("TournamentId").alias("tournaments")).select(
+            F.lit(version).alias("version"), F.lit(load and int(load.removeprefix("run "))).cast("long").alias("run_id"), "*")
+        sizes = part if sizes is None else sizes.unionByName(part)
+    before = sizes.select((F.col("version") + 1).alias("version"), F.col("row_count").alias("before"))
+    return sizes.join(fetched, "run_id", "left").join(before, "version", "left").select(
+        "version", "run_id", "as_of", "row_count", "tournaments", (F.col("row_count") - F.coalesce("before", F.lit(0))).alias("added_rows"))
+
+
+def silver_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver of bronze tournaments, and a new version of it for every landed ingestion run."""
+    responses = read_table(spark, source_dir, "feed_responses")
+    fetched = responses.groupBy("run_id").agg(F.max("fetched_at").alias("as_of"))
+    runs = [r["run_id"] for r in fetched.orderBy("as_of", "run_id").collect()]
+    table = VersionedTable(spark, new_run_dir(spark, "silver-versions"))
+    build_silver(table, read_table(spark, source_dir, "tournaments"))
+    publish_runs(table, stored(feed.decode_records(responses), "feed-records"), runs)
+    return silver_versions(table, fetched)

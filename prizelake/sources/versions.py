@@ -24,7 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from prizelake.session import stored
 
-_VERSION = "part string, folder string, columns string, homes int, version int"
+_VERSION = "part string, folder string, columns string, homes int, load string, version int"
 #: Joins the two halves of a part's name: where its rows belong, and which of them it holds.
 _SUFFIX = "_"
 
@@ -76,6 +76,11 @@ class VersionedTable:
         return Version([(r["part"], r["folder"]) for r in rows if r["folder"]],
                        StructType.fromJson(json.loads(rows[0]["columns"])), rows[0]["homes"])
 
+    def loads(self) -> dict[int, str | None]:
+        """Every version with the name of the load that made it, if it had one."""
+        lists = self._lists()
+        return {} if lists is None else dict(lists.select("version", "load").distinct().orderBy("version").collect())
+
     def folders(self, version: int | None = None) -> list[str]:
         """The data folders of a version; the current one by default."""
         return [folder for _, folder in self._listed(version).parts]
@@ -90,10 +95,10 @@ class VersionedTable:
             return self.spark.createDataFrame([], of.columns)
         return self.spark.read.format(self.fmt).schema(of.columns).option("recursiveFileLookup", "true").load(folders)
 
-    def _commit(self, parts: list[tuple[str, str]], columns: StructType, homes: int = 1) -> int:
+    def _commit(self, parts: list[tuple[str, str]], columns: StructType, homes: int = 1, load: str | None = None) -> int:
         last = self.version()
         number = 0 if last is None else last + 1
-        rows = [(part, folder, columns.json(), homes) for part, folder in parts or [("", None)]]
+        rows = [(part, folder, columns.json(), homes, load) for part, folder in parts or [("", None)]]
         # An unfinished list of this number may be left from a stopped write.
         (self.spark.createDataFrame(rows, _VERSION.removesuffix(", version int")).coalesce(1)
          .write.mode("overwrite").parquet(f"{self.path}/versions/version={number}"))
@@ -171,16 +176,20 @@ class VersionedTable:
             self._commit([p for p in last.parts if p[0] not in changed] + written, last.columns, last.homes)
         return old, new
 
-    def extend(self, batch: DataFrame, home: Column, key: str) -> int:
+    def extend(self, batch: DataFrame, home: Column, key: str, load: str | None = None) -> int:
         """Add the rows of ``batch`` whose ``key`` the table lacks, one for each key, without
-        rewriting any other.  Returns how many were added."""
+        rewriting any other.  Returns how many were added.
+
+        A named ``load`` makes a version even if it adds nothing, and is done once only."""
+        if load is not None and load in self.loads().values():
+            return 0
         last = self._listed()
         batch = stored(batch.select(last.columns.names).dropDuplicates([key]), "batches")
         known = self._meeting(last, batch, home).select(key)
         added = stored(batch.join(known, key, "left_anti").select(last.columns.names), "added-rows")
         count = added.count()
-        if count:
-            self._commit(last.parts + self._save_parts(added, _part(home, last.homes, None)), last.columns, last.homes)
+        if count or load is not None:
+            self._commit(last.parts + self._save_parts(added, _part(home, last.homes, None)), last.columns, last.homes, load)
         return count
 
 

@@ -204,3 +204,25 @@ def test_silver_grows_in_place_to_a_rebuild(source, table):
     assert first < set(table.folders())
     assert rows_of(table.read().drop("row_key")) == rows_of(silver_tournaments(bronze.unionByName(batch)))
     assert upkeep.append_silver(table, batch) == 0
+
+
+def test_every_run_is_a_version_once(spark, data_dir, table):
+    folder = f"{data_dir}/sf0.001"
+    bronze, responses = read_table(spark, folder, "tournaments"), read_table(spark, folder, "feed_responses")
+    records = feed.decode_records(responses)
+    ends = {}
+    for r in responses.select("run_id", "fetched_at").collect():
+        ends[r["run_id"]] = max(ends.get(r["run_id"], r["fetched_at"]), r["fetched_at"])
+    runs = sorted(ends, key=lambda run: (ends[run], run))
+    want, before = [], 0
+    for i in range(len(runs) + 1):
+        rows = silver_tournaments(bronze.unionByName(feed.bronze_rows(records.where(F.col("run_id").isin(runs[:i])))))
+        count = rows.count()
+        run = runs[i - 1] if i else None
+        want.append((i, run, ends.get(run), count, rows.where("TournamentId IS NOT NULL").select("TournamentId").distinct().count(), count - before))
+        before = count
+    assert sorted(map(tuple, upkeep.silver_versions_job(spark, folder).collect())) == want
+    upkeep.build_silver(table, bronze)
+    upkeep.publish_runs(table, records, runs[:1])
+    upkeep.publish_runs(table, records, runs[:1])
+    assert table.version() == 1
