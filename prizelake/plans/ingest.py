@@ -24,6 +24,30 @@ def response_triage(feed_responses: DataFrame, lookup_responses: DataFrame) -> D
     return f.unionByName(g)
 
 
+def lookup_worklist(bronze: DataFrame, records: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Games whose site totals were never answered, or that had news since the last answer.
+
+    News are feed records that differ from every bronze row; a record read again counts
+    from its first fetch, so re-reading makes no game outdated."""
+    answers = (lookup.triage(lookups).where(F.col("outcome").isin("data", "no_data"))
+               .groupBy(F.col("request").alias("GameId")).agg(F.max("fetched_at").alias("answered_at")))
+    rows = bronze.select(*BRONZE_COLUMNS, F.lit(True).alias("known"), F.lit(None).cast("timestamp").alias("fetched_at")).unionByName(
+        records.select(*BRONZE_COLUMNS, F.lit(False).alias("known"), "fetched_at")).where("GameId IS NOT NULL")
+    versions = rows.groupBy(*BRONZE_COLUMNS).agg(F.max("known").alias("known"), F.min("fetched_at").alias("since"))
+    dated = versions.join(answers, "GameId", "left")
+    news = ~F.col("known") & (F.col("answered_at").isNull() | (F.col("since") > F.col("answered_at")))
+    games = dated.groupBy("GameId").agg(F.max("answered_at").alias("answered_at"), F.max(news).alias("late"),
+                                        F.count_distinct(F.when(news, F.col("TournamentId"))).alias("new_tournaments"))
+    return games.where("answered_at IS NULL OR late").select(
+        "GameId", F.when(F.col("answered_at").isNull(), "unanswered").otherwise("outdated").alias("reason"), "answered_at", "new_tournaments")
+
+
+def lookup_worklist_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The games that the next run should look up."""
+    return lookup_worklist(read_table(spark, source_dir, "tournaments"), feed.decode_records(read_table(spark, source_dir, "feed_responses")),
+                           read_table(spark, source_dir, "lookup_responses"))
+
+
 def rejected_attempts(triaged: DataFrame) -> DataFrame:
     """Attempts of :func:`response_triage` that gave no answer, or one that can't be read."""
     return triaged.where(F.col("outcome").isin("failure", "malformed"))

@@ -35,6 +35,27 @@ def test_genre_votes_equal_brute_force(spark, data_dir):
         assert len(got) == len(want) > 0 and {r["GameId"]: tuple(r)[1:] for r in got} == want
 
 
+def test_worklist_equals_brute_force(spark, data_dir):
+    exact = lambda r: tuple("NaN" if r[c] != r[c] else r[c] for c in feed.BRONZE_COLUMNS)
+    for folder in ("sf0.001", "odd"):
+        table = lambda name: read_table(spark, f"{data_dir}/{folder}", name)
+        bronze = {exact(r) for r in table("tournaments").collect()}
+        since, answered = {}, {}
+        for r in feed.decode_records(table("feed_responses")).collect():
+            since[exact(r)] = min(since.get(exact(r), r["fetched_at"]), r["fetched_at"])
+        for r in lookup.triage(table("lookup_responses")).collect():
+            if r["outcome"] in ("data", "no_data"):
+                answered[r["request"]] = max(answered.get(r["request"], r["fetched_at"]), r["fetched_at"])
+        want = set()
+        for game in {r[2] for r in bronze | since.keys()} - {None}:
+            at = answered.get(game)
+            late = [r for r, time in since.items() if r[2] == game and r not in bronze and (at is None or time > at)]
+            if at is None or late:
+                want.add((game, "outdated" if at else "unanswered", at, len({r[0] for r in late} - {None})))
+        got = [tuple(r) for r in ingest.lookup_worklist_job(spark, f"{data_dir}/{folder}").collect()]
+        assert len(got) == len(want) > 0 and set(got) == want
+
+
 def test_one_shifted_page_does_not_win(spark):
     assigned = spark.createDataFrame([(1, "Racing", "A", 7), (2, "Racing", "A", 7), (2, "Racing", "A", 7), (3, "Chess", "B", 7),
                                       (1, "Old", "C", 8), (3, "New", "C", 8), (3, "Lost", "D", None)],
