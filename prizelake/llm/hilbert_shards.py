@@ -8,7 +8,7 @@ grid, so a filter on any of the columns skips most files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prizelake.session import stored
@@ -42,11 +42,21 @@ def hilbert_index(point: tuple[int, ...], bits: int) -> int:
     return place
 
 
-def _ordered_number(name: str, kind: str) -> Column:
-    """A number that keeps the column's order; texts count by their first seven bytes."""
-    if kind != "string":
-        return F.col(name).cast("double")
-    return F.conv(F.rpad(F.hex(F.substring(F.encode(F.col(name), "UTF-8"), 1, 7)), 14, "0"), 16, 10).cast("double")
+def _text_cuts(rows: DataFrame, name: str, steps: int) -> list[str]:
+    """The last value of each of ``steps`` nearly equal shares of the rows, in the order of whole values."""
+    held = stored(rows.where(F.col(name).isNotNull()).groupBy(name).agg(F.count(F.lit(1)).alias("held"))
+                  .orderBy(name).withColumn("part", F.spark_partition_id()), "shard-values")
+    total, starts = 0, []
+    for row in held.groupBy("part").agg(F.sum("held").alias("held")).orderBy("part").collect():  # one row per partition
+        starts.append((row["part"], total))
+        total += row["held"]
+    if not total:
+        return []
+    inside = Window.partitionBy("part").orderBy(name).rowsBetween(Window.unboundedPreceding, 0)
+    reached = (held.join(F.broadcast(rows.sparkSession.createDataFrame(starts, "part int, ahead long")), "part")
+               .withColumn("upto", F.col("ahead") + F.sum("held").over(inside)))
+    ends = reached.where(F.expr(f"upto * {steps} div {total} > (upto - held) * {steps} div {total}"))
+    return [row[name] for row in ends.select(name).collect()]  # at most one value a step
 
 
 def hilbert_shards(docs: DataFrame, columns: tuple[str, ...] = ("lang", "source", "n_chars"), shards: int = 40,
@@ -63,10 +73,11 @@ def hilbert_shards(docs: DataFrame, columns: tuple[str, ...] = ("lang", "source"
     coded = stored(docs.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        *(_ordered_number(c, kinds[c]).alias(f"axis{i}") for i, c in enumerate(columns))), "shard-axes")
+        *((F.col(c) if kinds[c] == "string" else F.col(c).cast("double")).alias(f"axis{i}") for i, c in enumerate(columns))), "shard-axes")
     steps = 1 << bits
-    cuts = coded.agg(*(F.percentile_approx(f"axis{i}", [k / steps for k in range(1, steps)], 10_000)
-                       for i in range(len(columns)))).first()
+    shares = [k / steps for k in range(1, steps)]
+    cuts = [_text_cuts(coded, f"axis{i}", steps) if kinds[c] == "string"
+            else coded.agg(F.percentile_approx(f"axis{i}", shares, 10_000)).first()[0] for i, c in enumerate(columns)]
     cell = F.lit(0)
     for i, edges in enumerate(cuts):
         above = [(F.col(f"axis{i}") > edge).cast("int") for edge in sorted(set(edges or []))]
