@@ -37,8 +37,10 @@ def boilerplate_lines(docs: DataFrame, host: str, ratio: float) -> DataFrame:
     held = stored(texts.join(often, F.col("host").eqNullSafe(F.col("line_host")))
                   .select("host", "page", F.explode(F.array_intersect("lines", "frequent_lines")).alias("line")), "frequent-lines")
     # Only pages with a frequent line can change what is counted, so only they are compared.
-    compared = (docs.select(F.xxhash64("text").alias("doc_id"), "text").join(held.select(F.col("page").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                .groupBy("doc_id").agg(F.any_value("text").alias("text")))
+    # They are found where they lie: many copies of one text meet only after a partial aggregation.
+    compared = (docs.select(F.col(host).alias("host"), "text").join(often, F.col("host").eqNullSafe(F.col("line_host")))
+                .where(F.arrays_overlap(F.expr(_LINES), F.col("frequent_lines")))
+                .groupBy(F.xxhash64("text").alias("doc_id")).agg(F.any_value("text").alias("text")))
     groups = near_duplicate_groups(stored(compared, "line-texts")).select(F.col("doc_id").alias("page"), F.col("component_id").alias("family"))
     return stored(_by_host(_frequent(held.join(groups, "page"), "family", pages, ratio)), "boilerplate")
 
