@@ -35,7 +35,7 @@ def _steps(keys: np.ndarray) -> bytes:
     return pack(np.diff(keys, prepend=np.uint64(0)))
 
 
-def _keys(data: bytes) -> np.ndarray:
+def keys_of(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data), dtype=np.uint64)
 
 
@@ -50,31 +50,32 @@ def with_block(docs: DataFrame, key: str, blocks: int) -> DataFrame:
     return docs.withColumn("block", F.pmod(F.xxhash64(key, F.lit(17)), F.lit(blocks)))
 
 
+def messages(block: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.Table:
+    """A block's sorted features and their counts, one row for each range that gets any."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    edge = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+    full = np.flatnonzero(np.diff(edge))
+    return pa.table([pa.array(np.full(len(full), block)), pa.array(full),
+                     pa.array([_steps(keys[edge[i]:edge[i + 1]]) for i in full], pa.binary()),
+                     pa.array([pack(counts[edge[i]:edge[i + 1]]) for i in full], pa.binary())], schema=_SCHEMA)
+
+
 def request_counts(blocked: DataFrame, features: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
                    parts: int) -> DataFrame:
     """``features`` gives a block's sorted distinct 64-bit features and their
     counts; a count of 0 asks for a total without adding to it."""
     def send(table: pa.Table) -> pa.Table:
-        block = table["block"][0].as_py()
-        keys, counts = features(table)
-        part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        edge = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-        full = np.flatnonzero(np.diff(edge))
-        return pa.table([pa.array(np.full(len(full), block)), pa.array(full),
-                         pa.array([_steps(keys[edge[i]:edge[i + 1]]) for i in full], pa.binary()),
-                         pa.array([pack(counts[edge[i]:edge[i + 1]]) for i in full], pa.binary())], schema=_SCHEMA)
+        return messages(table["block"][0].as_py(), *features(table), parts)
 
     return blocked.groupBy("block").applyInArrow(send, MESSAGE)
 
 
-def answer_counts(requests: DataFrame, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray],
-                  tally: Callable[[np.ndarray, np.ndarray], int] | None = None) -> DataFrame:
+def answer_counts(requests: DataFrame, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """Add up each range and answer every block with those of its features'
-    totals for which ``wanted(totals, own counts)`` holds.  ``tally`` sums up a
-    range from its distinct features and totals; block -1 gets the sums."""
+    totals for which ``wanted(totals, own counts)`` holds."""
     def add(table: pa.Table) -> pa.Table:
         blocks, part = table["block"].to_pylist(), table["part"][0].as_py()
-        keys = [_keys(x.as_py()) for x in table["keys"]]
+        keys = [keys_of(x.as_py()) for x in table["keys"]]
         every = np.concatenate(keys)
         order = np.argsort(every, kind="stable")
         ordered = every[order]
@@ -88,10 +89,6 @@ def answer_counts(requests: DataFrame, wanted: Callable[[np.ndarray, np.ndarray]
             end += len(own)
             told = wanted(total, count)
             out.append((_steps(own[told]), pack(total[told])))
-        if tally:
-            first = order[new]
-            blocks.append(-1)
-            out.append((b"", pack(np.array([tally(every[first], totals[first])]))))
         return pa.table([pa.array(blocks), pa.array([part] * len(out)), *(pa.array(c, pa.binary()) for c in zip(*out))], schema=_SCHEMA)
 
     return requests.groupBy("part").applyInArrow(add, MESSAGE)
@@ -102,4 +99,4 @@ def totals_of(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     rows = sorted(zip(answers["part"].to_pylist(), answers["keys"], answers["counts"]), key=lambda x: x[0])
     if not rows:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    return np.concatenate([_keys(k.as_py()) for _, k, _ in rows]), np.concatenate([unpack(c.as_py()) for _, _, c in rows])
+    return np.concatenate([keys_of(k.as_py()) for _, k, _ in rows]), np.concatenate([unpack(c.as_py()) for _, _, c in rows])
