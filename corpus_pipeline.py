@@ -3,6 +3,11 @@
 Each stage works on all documents that the one before it kept.  ``run`` writes
 every stage's result below ``spark.checkpoint.dir`` and goes on from there, so a
 lost executor repeats one stage at most.
+
+A stage takes an empty table and gives an empty one.  Null texts count as empty.
+A document without ``doc_id`` can't be told from others like it: it is never
+taken for a copy, and the mix holds it once.  Rows that share a ``doc_id`` are
+parts of one document and stay or go together; equal rows are reduced to one.
 """
 
 from __future__ import annotations
@@ -28,15 +33,21 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, source_dir: str
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Of each near-duplicate group, keep the document with the smallest id."""
-    groups = jaccard_join.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    groups = stored(jaccard_join.near_duplicate_groups(docs).select("doc_id", "component_id"), "near-duplicate-groups")
+    ids = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.min("component_id").alias("component_id"))
+    kept = docs.join(ids.where("doc_id <> component_id"), "doc_id", "left_anti")
+    repeated = ids.where("rows > 1").select("doc_id")
+    return (kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+            .union(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).distinct()))
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Take every document as often as the mix by source weight holds it."""
-    times = (mixing.mix_sources(docs).where("taken > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
-             .where("times > 0").distinct())
-    return docs.join(times, "doc_id").withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    times = (mixing.mix_sources(docs).where("taken > 0 AND doc_id IS NOT NULL")
+             .groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("times")))
+    often = F.when(F.col("doc_id").isNull(), 1).otherwise(F.col("times"))
+    return (docs.join(times, "doc_id", "left").withColumn("times", often).where("times > 0")
+            .withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
