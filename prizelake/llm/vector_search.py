@@ -4,10 +4,12 @@ The tree is fitted on a bounded sample; every vector goes to the leaf whose
 centres are nearest.  A query opens the tree's nodes best bin first, from a
 priority queue, and visits as many leaves as a calibration found necessary: its
 true neighbours, searched among all vectors for a few queries, must lie in the
-leaves visited for the wanted share.  Leaves are searched by matrix products,
-large or much visited ones in several tasks.  Sampled vectors
-in the leaves that a query visits show which score its neighbours must reach,
-so a leaf sends on only what can still count.
+leaves visited for the wanted share.  Leaves that follow each other in the tree
+form a shelf, and a query is sent once to each shelf in which it visits leaves,
+so neither its copies nor a task's memory grow with the number of its visits.
+Leaves are searched by matrix products.  Sampled vectors in the leaves that a
+query visits show which score its neighbours must reach, so a shelf sends on
+only what can still count.
 """
 
 from __future__ import annotations
@@ -22,7 +24,9 @@ from pyspark.sql import functions as F
 
 from prizelake.session import stored
 
-_BLOCK = 4096  # vectors, or queries, of a leaf that one task takes
+_BLOCK = 2 << 20  # numbers in the vectors, or in the queries, that one task takes
+_SHELVES = 24  # at least, so that a small table keeps many cores busy
+_PENDING = 1 << 19  # found rows that a task holds before it keeps the best
 _WITNESSES = 4096  # sampled vectors that set a query's least score
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64()), ("leaf", pa.int64())])
 _FOUND_SQL = "query_id long, vec_id long, score double, leaf long"
@@ -69,6 +73,15 @@ class KMeansTree:
                 queue += [(child, own[nearest == i]) for i, child in enumerate(self.children[node])]
         return out
 
+    def in_order(self) -> list[int]:
+        """The leaves from the first to the last branch, so that near ones follow each other."""
+        out, stack = [], [0]
+        while stack:
+            node = stack.pop()
+            stack += self.children[node][::-1]
+            out += [] if self.children[node] else [node]
+        return out
+
     def best_first(self, query: np.ndarray) -> Iterator[int]:
         """Leaves in the order in which the best open node leads to them."""
         near = -(self.centres @ query)
@@ -90,18 +103,24 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
+def _slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(a, rows) for a in range(0, batch.num_rows, rows))
+
+
 def _top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, leaf: np.ndarray, k: int,
          least: np.ndarray | float = -np.inf) -> pa.Table:
     """Each query's ``k`` largest inner products with other rows, if not below
     ``least``; ties to smaller ids."""
     least = np.broadcast_to(least, len(queries))
-    parts = []
-    for a in range(0, len(queries), 256):
-        near = queries[a:a + 256] @ vectors.T
-        near[query_ids[a:a + 256, None] == ids[None]] = -np.inf
-        kth = np.partition(near, len(ids) - k, axis=1)[:, len(ids) - k] if len(ids) > k else np.full(len(near), -np.inf)
+    parts, rows = [], max(1, (1 << 20) // max(1, len(ids)))
+    for a in range(0, len(queries), rows):
+        near = queries[a:a + rows] @ vectors.T
+        near[query_ids[a:a + rows, None] == ids[None]] = -np.inf
+        kth = np.array(least[a:a + rows])
+        free = np.isneginf(kth)
+        if len(ids) > k and free.any():
+            kth[free] = np.partition(near[free], len(ids) - k, axis=1)[:, len(ids) - k]
         # Products differ in their last bits by place: take in all near the edge, then settle.
-        kth = np.maximum(kth, least[a:a + 256])
         edge = np.where(np.isfinite(kth), kth - 1e-9 * np.abs(kth), -np.finfo(float).max)
         q, v = np.nonzero(near >= edge[:, None])
         exact = np.einsum("ij,ij->i", queries[a + q], vectors[v])
@@ -113,6 +132,49 @@ def _top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: n
     return pa.concat_tables(parts) if parts else _FOUND.empty_table()
 
 
+def _shelve(leaves: list[int], held: dict[int, int], room: int) -> dict[int, range]:
+    """The shelves of each leaf: neighbours share one of about ``room`` vectors, a leaf
+    that is larger has several of its own."""
+    out, shelf, used = {}, 0, 0
+    for leaf in leaves:
+        count = held.get(leaf, 0)
+        if used and used + count > room:
+            shelf, used = shelf + 1, 0
+        out[leaf] = range(shelf, shelf + max(1, -(-count // room)))
+        shelf, used = out[leaf][-1], used + count
+    return out
+
+
+def _search_shelf(queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray, visits: list[np.ndarray],
+                  vectors: np.ndarray, ids: np.ndarray, leaf: np.ndarray, k: int) -> pa.Table:
+    """The ``k`` best of each query in those leaves of a shelf that it visits."""
+    least, found, pending = least.copy(), _FOUND.empty_table(), []
+    asked = np.repeat(np.arange(len(queries), dtype=np.int32), [len(v) for v in visits])
+    visited = np.concatenate(visits)
+    order = np.argsort(visited, kind="stable")
+    asked, visited = asked[order], visited[order]
+    by_leaf = np.argsort(leaf, kind="stable")
+    leaves, first = np.unique(leaf[by_leaf], return_index=True)
+
+    def settle() -> pa.Table:
+        rows = pa.concat_tables([found, *pending])
+        query, score = np.searchsorted(query_ids, rows["query_id"].to_numpy()), rows["score"].to_numpy()
+        order = np.lexsort((rows["vec_id"].to_numpy(), -score, query))
+        query, place = query[order], np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        last = place == k - 1
+        least[query[last]] = np.maximum(least[query[last]], score[order[last]])
+        return rows.take(pa.array(order[place < k]))
+
+    for n, own in zip(leaves, np.split(by_leaf, first[1:])):
+        who = asked[np.searchsorted(visited, n):np.searchsorted(visited, n, "right")]
+        for a in range(0, len(own), 4096):
+            part = own[a:a + 4096]
+            pending.append(_top(queries[who], query_ids[who], vectors[part], ids[part], leaf[part], k, least[who]))
+            if sum(map(len, pending)) > _PENDING:
+                found, pending = settle(), []
+    return settle()
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -163,39 +225,47 @@ def nearest_neighbours(table: DataFrame, queries: Column, k: int = 20, recall: f
     witnesses, witness_ids = points[:_WITNESSES], drawn["vec_id"].to_numpy()[:_WITNESSES]
     witness_leaves = tree.leaves(witnesses)
 
+    room = max(1, min(_BLOCK // lengths["n"], -(-lengths["count"] // _SHELVES)))
+    shelves = _shelve(tree.in_order(), held, room)
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at, leaves, least = [], [], []
+        for batch in (part for whole in batches for part in _slices(whole, 256)):
+            at, shelf, leaves, least = [], [], [], []
             for i, (own_id, query) in enumerate(zip(batch["vec_id"].to_pylist(), _matrix(batch["embedding"]))):
-                reached, own = 0, []
+                reached, own, on = 0, [], {}
                 for n, leaf in enumerate(tree.best_first(query)):
                     if n >= visits and reached > k:
                         break
                     reached += held.get(leaf, 0)
                     own.append(leaf)
+                    for number in shelves[leaf]:
+                        on.setdefault(number, []).append(leaf)
                 near = (witnesses @ query)[np.isin(witness_leaves, own) & (witness_ids != own_id)]
-                at += [i] * len(own)
-                leaves += own
-                least += [np.partition(near, len(near) - k)[len(near) - k] if len(near) >= k else -np.inf] * len(own)
-            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(at, pa.int64())).columns, pa.array(leaves, pa.int64()),
-                                              pa.array(least, pa.float64())], ["query_id", "query", "leaf", "least"])
-
-    routed = stored(indexed.where("asks").select("vec_id", "embedding")
-                    .mapInArrow(route, "query_id long, query array<double>, leaf long, least double"), "vector-visits")
-    visited = {r["leaf"]: r["count"] for r in routed.groupBy("leaf").count().collect()}
-    parts = F.broadcast(spark.createDataFrame(
-        [(leaf, n // _BLOCK + 1, visited.get(leaf, 0) // _BLOCK + 1) for leaf, n in held.items()], "leaf long, rows int, visits int"))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    salt = lambda key, n: F.pmod(F.xxhash64(key), F.col(n)).cast("int")
-    vectors = indexed.join(parts, "leaf").select("leaf", salt("vec_id", "rows").alias("r"), every("visits").alias("v"), "vec_id", "embedding")
+                at += [i] * len(on)
+                shelf += on
+                leaves += on.values()
+                least += [np.partition(near, len(near) - k)[len(near) - k] if len(near) >= k else -np.inf] * len(on)
+            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(at, pa.int64())).columns, pa.array(shelf, pa.int32()), pa.array(leaves, pa.list_(pa.int32())),
+                                              pa.array(least, pa.float64())], ["query_id", "query", "shelf", "leaves", "least"])
+
+    asking = indexed.where("asks").select("vec_id", "embedding")
+    turns = asking.count() * lengths["n"] // _BLOCK + 1
+    own_turn = lambda key: F.pmod(F.xxhash64(key), F.lit(turns)).cast("int").alias("turn")
+    asked = (asking.mapInArrow(route, "query_id long, query array<double>, shelf int, leaves array<int>, least double")
+             .select("shelf", own_turn("query_id"), "query_id", "query", "leaves", "least"))
+    places = F.broadcast(spark.createDataFrame([(leaf, own[0], len(own)) for leaf, own in shelves.items()], "leaf long, first int, shelves int"))
+    vectors = indexed.join(places, "leaf").select(
+        (F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("shelves"))).cast("int").alias("shelf"),
+        F.explode(F.sequence(F.lit(0), F.lit(turns - 1))).alias("turn"), "leaf", "vec_id", "embedding")
 
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         if not queries.num_rows or not vectors.num_rows:
             return _FOUND.empty_table()
-        return _top(_matrix(queries["query"]), queries["query_id"].to_numpy(), _matrix(vectors["embedding"]),
-                    vectors["vec_id"].to_numpy(), vectors["leaf"].to_numpy(), k, queries["least"].to_numpy())
+        queries = queries.sort_by("query_id")
+        visits = queries["leaves"].combine_chunks()
+        return _search_shelf(_matrix(queries["query"]), queries["query_id"].to_numpy(), queries["least"].to_numpy(),
+                             np.split(visits.flatten().to_numpy(), visits.offsets.to_numpy()[1:-1] - visits.offsets[0].as_py()),
+                             _matrix(vectors["embedding"]), vectors["vec_id"].to_numpy(), vectors["leaf"].to_numpy(), k)
 
-    asked = routed.join(parts, "leaf").select("leaf", every("rows").alias("r"), salt("query_id", "visits").alias("v"),
-                                              "query_id", "query", "least")
-    found = asked.groupBy("leaf", "r", "v").cogroup(vectors.groupBy("leaf", "r", "v")).applyInArrow(search, _FOUND_SQL)
+    found = asked.groupBy("shelf", "turn").cogroup(vectors.groupBy("shelf", "turn")).applyInArrow(search, _FOUND_SQL)
     return _best(found, k).select("query_id", "rank", "vec_id", "score")
