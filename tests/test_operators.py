@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from prizelake.operators.intervals import day_sweep_peak, overlapping_pairs
+from prizelake.operators.intervals import day_sweep_peak, overlapping_ids, overlapping_pairs
 from prizelake.operators.ranking import nearest_rank_percentiles
 
 BASE = dt.date(2020, 1, 1)
@@ -34,6 +34,20 @@ def test_overlapping_pairs_brute_force(spark, rows):
     assert sorted(got_narrow) == sorted(exp)
 
 
+@settings(max_examples=8, deadline=None)
+@given(rows_strategy)
+def test_overlapping_ids_brute_force(spark, rows):
+    data = [(k, i % 9, BASE + dt.timedelta(days=s), BASE + dt.timedelta(days=s + d), i % 4) for k, i, s, d in rows]
+    df = spark.createDataFrame(data, "k int, id int, s date, e date, v int")
+    exp = {}
+    for k1, a, s1, e1, v1 in data:
+        for k2, b, s2, e2, v2 in data:
+            if k1 == k2 and a < b and v1 != v2 and s1 <= max(s2, e2) and s2 <= max(s1, e1):
+                exp[k1, a, b] = min(exp.get((k1, a, b), dt.date.max), max(s1, s2))
+    pairs = overlapping_ids(df, ["k"], "id", "s", "e", differ="v")
+    assert sorted(map(tuple, pairs.collect())) == sorted((*k, day) for k, day in exp.items())
+
+
 @settings(max_examples=15, deadline=None)
 @given(rows_strategy)
 def test_day_sweep_peak_brute_force(spark, rows):

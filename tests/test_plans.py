@@ -37,6 +37,12 @@ def test_overlap_self_join_is_never_broadcast(spark, data_dir):
     assert "BroadcastHashJoin" not in plan
 
 
+def test_overlap_pairs_are_not_shuffled(spark, data_dir):
+    plan = audits.multi_game_events_job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    above_join = plan[:plan.index("SortMergeJoin")]
+    assert "Exchange" not in above_join and "Aggregate" not in above_join
+
+
 def test_percentiles_aggregate_before_the_shuffle(spark, data_dir):
     from prizelake.plans.reports import prize_percentiles_by_genre_job
     plan = prize_percentiles_by_genre_job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().sparkPlan().toString()
