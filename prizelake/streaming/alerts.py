@@ -25,7 +25,7 @@ def failure_counts(attempts: DataFrame, window: str = "10 minutes") -> DataFrame
 
 
 def run_failure_alerts(spark: SparkSession, landing_dir: str, out_root: str, checkpoint_dir: str,
-                       max_files_per_trigger: int = 1) -> None:
+                       max_files_per_trigger: int | None = 1) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
         failure_counts(batch).write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/batch_id={batch_id}")
 

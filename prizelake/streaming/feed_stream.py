@@ -105,16 +105,20 @@ class FeedBatchWriter:
                                          for c in ("attempts", "data_attempts", "records", "first_seen")]))
 
 
-def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The landed feed responses as a stream, oldest files first."""
+def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """The landed feed responses as a stream, oldest files first.
+
+    A trigger takes ``max_files_per_trigger`` files, or with None all that have landed, which
+    suits a fetcher that lands a period's answers as several files side by side."""
     allow_repeated_keys(spark)  # a stream keeps the settings that it starts with
-    return (spark.readStream.schema(FEED_RESPONSES)
-                 .option("maxFilesPerTrigger", max_files_per_trigger)
-                 .parquet(landing_dir))
+    stream = spark.readStream.schema(FEED_RESPONSES)
+    if max_files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.parquet(landing_dir)
 
 
 def run_feed_stream(spark: SparkSession, landing_dir: str, out_root: str, checkpoint_dir: str,
-                    max_files_per_trigger: int = 1) -> None:
+                    max_files_per_trigger: int | None = 1) -> None:
     """Consume everything landed so far and stop; a later call resumes after
     the last committed batch and appends nothing when no file is new."""
     q = (feed_stream(spark, landing_dir, max_files_per_trigger).writeStream

@@ -46,6 +46,15 @@ def test_stream_resume_equals_batch(spark, data_dir, scratch_dir):
     assert sum(r.first_seen for r in intake.values()) == len(exp_ids)
 
 
+def test_one_trigger_takes_files_that_landed_side_by_side(spark, data_dir, scratch_dir):
+    responses = read_table(spark, f"{data_dir}/sf0.001", "feed_responses")
+    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    responses.repartition(3).write.parquet(landing)
+    alerts.run_failure_alerts(spark, landing, out, ckpt, None)
+    assert spark.read.parquet(out).select("batch_id").distinct().count() == 1
+    assert alerts.alert_board(spark, out).agg(F.sum("attempts")).first()[0] == responses.count()
+
+
 def test_failure_alerts_equal_batch(spark, data_dir, scratch_dir):
     responses = read_table(spark, f"{data_dir}/sf0.001", "feed_responses")
     landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
