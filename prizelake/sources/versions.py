@@ -170,7 +170,8 @@ class VersionedTable:
         old = self._meeting(last, batch, home)
         new = stored(settle(old.unionByName(batch)).select(last.columns.names), "merged-rows")
         part = _part(home, last.homes, share)
-        changed = {r[0] for r in new.exceptAll(old).unionByName(old.exceptAll(new)).select(part).distinct().collect()}
+        before, after = _digests(old, part), _digests(new, part)
+        changed = {name for name in before.keys() | after.keys() if before.get(name) != after.get(name)}
         if changed:
             written = self._save_parts(new.where(part.isin(changed)), part)
             self._commit([p for p in last.parts if p[0] not in changed] + written, last.columns, last.homes)
@@ -193,6 +194,14 @@ class VersionedTable:
         return count
 
 
+def _digests(rows: DataFrame, part: Column) -> dict[str, tuple]:
+    """For each part, numbers that two sets of rows share only if they are equal, whatever their
+    order.  Comparing them moves no rows."""
+    values = [*rows.columns, *[F.col(c).isNull() for c in rows.columns]]  # a hash passes over nulls
+    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)"))
+    return {r[0]: tuple(r[1:]) for r in rows.groupBy(part).agg(F.count(F.lit(1)), total(1), total(2)).collect()}
+
+
 def _part(home: Column, homes: int, share: Column | None) -> Column:
     number = F.coalesce(F.pmod(home, F.lit(homes)), F.lit(0)).cast("string")
     return number if share is None else F.concat_ws(_SUFFIX, number, share)

@@ -74,6 +74,15 @@ def test_merge_writes_only_parts_that_change(spark, table):
     assert table.version() == 1
 
 
+def test_parts_are_compared_without_moving_rows(spark):
+    from prizelake.sources.versions import _digests
+    part = F.lit("p")
+    rows = lambda *values: _digests(spark.createDataFrame(list(values), "a int, b int"), part)
+    assert rows((1, None), (2, 3)) == rows((2, 3), (1, None))
+    assert rows((1, None)) != rows((None, 1))
+    assert rows((1, 2)) != rows((1, 2), (1, 2))
+
+
 def test_table_without_rows_keeps_its_columns(spark, table):
     table.build(numbers(spark, 0, 0), F.col("group"))
     assert table.read().columns == ["id", "group"] and table.read().isEmpty()
