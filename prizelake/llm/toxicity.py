@@ -3,16 +3,18 @@
 A word is the sum of hashed embeddings of itself and of its first bytes, so
 inflected forms are known by their stems.  Filters of several widths slide over
 the words of a whole text; each keeps its highest response, and a logistic unit
-weighs them.  The network is trained in numpy on a bounded sample of labelled
-documents; thresholds are then calibrated for each language.
+weighs them.  Every labelled document has a part in the classifier: most train
+the network, in tasks whose changes are averaged after each round, and the rest
+set the thresholds of their languages.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructType
@@ -20,6 +22,8 @@ from pyspark.sql.types import BooleanType, DoubleType, StructType
 from prizelake.llm.hashing import WordHasher, mix, text_slices
 
 _STEMS = (4, 6)  # bytes
+_PIECES = 64  # in which tasks send their changes to a network
+_CHANGE = "piece int, task int, change binary"
 
 
 class TextNetwork:
@@ -32,7 +36,17 @@ class TextNetwork:
         self.embedding = draw.normal(0, 0.01, (buckets, size)).astype(np.float32)
         self.weights = [draw.normal(0, 0.5, (w, size, filters)).astype(np.float32) for w in widths]
         self.out = draw.normal(0, 0.3, len(widths) * filters).astype(np.float32)
-        self.bias = np.float32(-1.0)
+        self.bias = np.full(1, -1, np.float32)
+
+    def flat(self) -> np.ndarray:
+        """All that training changes, in one row."""
+        return np.concatenate([v.ravel() for v in (self.embedding, *self.weights, self.out, self.bias)])
+
+    def move(self, change: np.ndarray) -> None:
+        """Add a change of :meth:`flat`."""
+        for value in (self.embedding, *self.weights, self.out, self.bias):
+            value += change[:value.size].reshape(value.shape)
+            change = change[value.size:]
 
     def slots(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(embedding rows of each word, first word of each text and the end)."""
@@ -70,44 +84,50 @@ class TextNetwork:
             out.append(pooled @ self.out + self.bias)
         return np.concatenate(out) if out else np.zeros(0, np.float32)
 
-    def fit(self, texts: list[str], labels: np.ndarray, steps: int = 500, batch: int = 64, rate: float = 0.05, seed: int = 4) -> None:
-        """Adagrad on random batches with a quarter of the pooled responses dropped."""
+    def fit(self, batches: Iterable[tuple[pa.Array, np.ndarray]], weights: np.ndarray, passes: int = 1, rate: float = 0.05, seed: int = 4) -> None:
+        """Train on every text of ``batches`` of texts and labels, ``passes`` times each.
+        ``weights`` says how much a text of label 0 and one of label 1 count."""
         draw = np.random.default_rng(seed)
-        docs = [slots[a:b] for slots, first in self.slots(pa.array(texts, pa.large_string())) for a, b in zip(first[:-1], first[1:])]
-        usable = np.array([i for i, d in enumerate(docs) if len(d)])
-        if not len(usable):
-            return
         grown = [np.full_like(x, 1e-4) for x in (self.embedding, *self.weights, self.out)]
-        for _ in range(steps):
-            chosen = draw.choice(usable, min(batch, len(usable)), replace=False)
-            slots = np.concatenate([docs[i] for i in chosen])
-            edge = np.concatenate([[0], np.cumsum([len(docs[i]) for i in chosen])])
-            responses = self._responses(slots, edge)
-            at = [np.stack([a + r[a:b].argmax(0) for a, b in zip(edge[:-1], edge[1:])]) for r in responses]
-            pooled = np.concatenate([np.take_along_axis(r, k, 0) for r, k in zip(responses, at)], 1)
-            keep = (pooled > 0) * (draw.random(pooled.shape) > 0.25) / np.float32(0.75)
-            wrong = (1 / (1 + np.exp(-np.clip((pooled * keep) @ self.out + self.bias, -30, 30))) - labels[chosen]).astype(np.float32) / len(chosen)
-            back = (wrong[:, None] * self.out * keep).astype(np.float32)
-            self._step(self.out, grown[-1], (pooled * keep).T @ wrong + 1e-4 * self.out, rate)
-            self.bias -= np.float32(rate * wrong.sum())
-            rows, grads = [], []
-            for i, (w, weight) in enumerate(zip(self.widths, self.weights)):
-                own, change = back[:, i * self.filters:(i + 1) * self.filters], np.zeros_like(weight)
-                for j in range(w):
-                    place = np.minimum(at[i] + j, len(slots) - 1)
-                    alive = own * (at[i] + j < edge[1:, None])
-                    words = self.embedding[slots[place]].sum(2)  # text, filter, size
-                    change[j] = np.einsum("tfe,tf->ef", words, alive)
-                    rows.append(slots[place].reshape(-1, slots.shape[1]))
-                    grads.append((alive[..., None] * weight[j].T).reshape(-1, weight.shape[1]))
-                self._step(weight, grown[1 + i], change + 1e-4 * weight, rate)
-            rows, grads = np.concatenate(rows), np.concatenate(grads)
-            touched, back_at = np.unique(rows, return_inverse=True)
-            total = np.zeros((len(touched), grads.shape[1]), np.float32)
-            for k in range(rows.shape[1]):
-                np.add.at(total, back_at.reshape(rows.shape)[:, k], grads)
-            grown[0][touched] += total ** 2
-            self.embedding[touched] -= rate * total / np.sqrt(grown[0][touched])
+        for texts, labels in batches:
+            docs = [own for slots, first in self.slots(texts) for own in np.split(slots.astype(np.int32), first[1:-1])]
+            usable = np.array([i for i, d in enumerate(docs) if len(d)], np.int64)
+            for _ in range(passes if len(usable) else 0):
+                for chosen in np.array_split(draw.permutation(usable), -(-len(usable) // 64)):
+                    self._learn([docs[i] for i in chosen], labels[chosen], weights[labels[chosen]], grown, rate, draw)
+
+    def _learn(self, docs: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, grown: list[np.ndarray], rate: float,
+               draw: np.random.Generator) -> None:
+        """One step of Adagrad with a quarter of the pooled responses dropped."""
+        slots = np.concatenate(docs)
+        edge = np.concatenate([[0], np.cumsum([len(d) for d in docs])])
+        responses = self._responses(slots, edge)
+        at = [np.stack([a + r[a:b].argmax(0) for a, b in zip(edge[:-1], edge[1:])]) for r in responses]
+        pooled = np.concatenate([np.take_along_axis(r, k, 0) for r, k in zip(responses, at)], 1)
+        keep = (pooled > 0) * (draw.random(pooled.shape) > 0.25) / np.float32(0.75)
+        wrong = 1 / (1 + np.exp(-np.clip((pooled * keep) @ self.out + self.bias, -30, 30))) - labels
+        wrong = (wrong * weights / len(docs)).astype(np.float32)
+        back = (wrong[:, None] * self.out * keep).astype(np.float32)
+        self._step(self.out, grown[-1], (pooled * keep).T @ wrong + 1e-4 * self.out, rate)
+        self.bias -= np.float32(rate * wrong.sum())
+        rows, grads = [], []
+        for i, (w, weight) in enumerate(zip(self.widths, self.weights)):
+            own, change = back[:, i * self.filters:(i + 1) * self.filters], np.zeros_like(weight)
+            for j in range(w):
+                place = np.minimum(at[i] + j, len(slots) - 1)
+                alive = own * (at[i] + j < edge[1:, None])
+                words = self.embedding[slots[place]].sum(2)  # text, filter, size
+                change[j] = np.einsum("tfe,tf->ef", words, alive)
+                rows.append(slots[place].reshape(-1, slots.shape[1]))
+                grads.append((alive[..., None] * weight[j].T).reshape(-1, weight.shape[1]))
+            self._step(weight, grown[1 + i], change + 1e-4 * weight, rate)
+        rows, grads = np.concatenate(rows), np.concatenate(grads)
+        touched, back_at = np.unique(rows, return_inverse=True)
+        total = np.zeros((len(touched), grads.shape[1]), np.float32)
+        for k in range(rows.shape[1]):
+            np.add.at(total, back_at.reshape(rows.shape)[:, k], grads)
+        grown[0][touched] += total ** 2
+        self.embedding[touched] -= rate * total / np.sqrt(grown[0][touched])
 
     @staticmethod
     def _step(value: np.ndarray, grown: np.ndarray, change: np.ndarray, rate: float) -> None:
@@ -138,34 +158,67 @@ def best_cut(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> flo
     return float((s[i] + s[i + 1]) / 2 if i + 1 < len(s) else s[i] - 1)
 
 
-def train(docs: DataFrame, labels: DataFrame, per_label: int = 2000, least_toxic: int = 10) -> Classifier:
-    """Fit on at most ``per_label`` whole documents of each label of
-    ``labels(doc_id, toxic)``, taken in hash order; a fifth of them sets the cuts.
-    A language with fewer than ``least_toxic`` toxic ones there uses the common
-    cut.  Without both labels every document gets a score below 0.5."""
-    known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic")
-    total = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    first = [known.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for t in (0, 1)]
-    rows = (docs.select("doc_id", "text", "lang").join(F.broadcast(first[0].unionByName(first[1])), "doc_id")
-            .orderBy("doc_id", "text").toPandas())
-    network = TextNetwork()
-    truth = rows["toxic"].to_numpy(np.float32)
-    if len(set(truth)) < 2:
+def _train_round(known: DataFrame, network: TextNetwork, weights: np.ndarray, passes: int, rate: float) -> None:
+    """Train a copy of ``network`` on the rows of each task and move it by the mean of
+    the changes; a value counts the tasks that changed it."""
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = network.flat()
+        network.fit(((b["text"], b["toxic"].to_numpy()) for b in batches), weights, passes, rate)
+        pieces = np.array_split(network.flat() - start, _PIECES)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(_PIECES, dtype=np.int32)),
+                                          pa.array(np.full(_PIECES, TaskContext.get().partitionId(), np.int32)),
+                                          pa.array([p.tobytes() for p in pieces], pa.binary())], ["piece", "task", "change"])
+
+    def mean(table: pa.Table) -> pa.Table:
+        total = tasks = 0
+        for change in table.sort_by("task")["change"]:
+            own = np.frombuffer(change.as_py(), np.float32)
+            total, tasks = total + own, tasks + (own != 0)
+        change = (total / np.maximum(tasks, 1)).astype(np.float32).tobytes()
+        return pa.table([table["piece"][:1], pa.array([change], pa.binary())], ["piece", "change"])
+
+    changes = known.mapInArrow(fit, _CHANGE).groupBy("piece").applyInArrow(mean, "piece int, change binary").collect()
+    network.move(np.concatenate([np.frombuffer(r["change"], np.float32) for r in sorted(changes)]))
+
+
+def train(docs: DataFrame, labels: DataFrame, least_toxic: int = 10, rounds: int = 4, least_read: int = 32000, task_docs: int = 2048) -> Classifier:
+    """Fit on every whole document that ``labels(doc_id, toxic)`` marks 0 or 1.
+
+    A fifth of them, by a hash of the id, sets the cuts, to a thousandth of a logit; the
+    others train the network, each in at least one of the ``rounds``; fewer than
+    ``least_read`` are read several times.  A task of a round gets about ``task_docs`` or more.  A language with fewer than ``least_toxic`` toxic documents in that fifth
+    uses the common cut.  Without both labels every document gets a score below 0.5."""
+    known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int"))
+    share = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(rounds + 1))
+
+    def labelled(chosen: list[int], *columns: str) -> DataFrame:
+        return docs.select("doc_id", *columns).where(share.isin(chosen)).join(known.where(share.isin(chosen)), "doc_id").drop("doc_id")
+
+    network, training = TextNetwork(), list(range(1, rounds + 1))
+    count = dict(labelled(training).groupBy("toxic").count().collect())
+    if len(count) < 2:
         return Classifier(network, 10.0, {})
-    held = np.arange(len(rows)) % 5 == 0
-    texts = rows["text"].fillna("")
-    network.fit(list(texts[~held]), truth[~held])
-    if len(set(truth[held])) < 2:
+    total = sum(count.values())
+    weights = np.array([total / count[t] / 2 for t in (0, 1)])
+    passes = max(-(-least_read // total), 1)
+    for i in training:
+        chosen = [(i + j) % rounds + 1 for j in range(min(passes, rounds))]
+        tasks = max(total * len(chosen) // rounds // task_docs, 1)
+        _train_round(labelled(chosen, "text").coalesce(tasks), network, weights, -(-passes // rounds), 0.05 / i ** 0.5)
+
+    def logits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch["lang"], batch["toxic"], pa.array(network.scores(batch["text"]).astype(np.float64))],
+                                             ["lang", "toxic", "logit"])
+
+    held = (labelled([0], "text", "lang").select("text", "lang", "toxic").mapInArrow(logits, "lang string, toxic int, logit double")
+            .groupBy("lang", "toxic", F.round("logit", 3).alias("logit")).count().toPandas().sort_values(["logit", "toxic", "lang"]))
+    if held["toxic"].nunique() < 2:
         return Classifier(network, 0.0, {})
-    scores = network.scores(pa.array(list(texts[held]), pa.large_string())).astype(np.float64)
-    sampled = {t: int((truth == t).sum()) for t in (0, 1)}
-    weights = np.array([total[t] / sampled[t] for t in truth[held]])
-    cut, cuts = best_cut(scores, truth[held], weights), {}
-    for language in set(rows["lang"].dropna()):
-        own = (rows["lang"][held] == language).to_numpy()
-        if truth[held][own].sum() >= least_toxic and (truth[held][own] == 0).any():
-            cuts[language] = best_cut(scores[own], truth[held][own], weights[own])
-    return Classifier(network, cut, cuts)
+    cut_of = lambda rows: best_cut(rows["logit"].to_numpy(), rows["toxic"].to_numpy(), rows["count"].to_numpy())
+    cuts = {language: cut_of(own) for language, own in held.groupby("lang")
+            if own["count"][own["toxic"] == 1].sum() >= least_toxic and (own["toxic"] == 0).any()}
+    return Classifier(network, cut_of(held), cuts)
 
 
 def score_toxicity(docs: DataFrame, classifier: Classifier) -> DataFrame:
