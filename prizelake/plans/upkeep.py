@@ -205,13 +205,17 @@ def facts_incremental_refresh_job(spark: SparkSession, source_dir: str) -> DataF
 
 # Silver tournaments
 
+def row_key() -> Column:
+    """A digest of a whole bronze row."""
+    columns = [n for n, _ in SILVER_TYPES["tournaments"]]
+    return F.concat_ws("-", F.hex(F.xxhash64(*columns)), F.hex(F.xxhash64(F.lit(1), *columns)))
+
+
 def keyed_silver(bronze: DataFrame) -> DataFrame:
-    """Silver tournaments with ``row_key``, a digest of the bronze row that each comes from."""
+    """Silver tournaments with the ``row_key`` of the bronze row that each comes from."""
     types = SILVER_TYPES["tournaments"]
-    columns = [n for n, _ in types]
-    cleaned = drop_duplicate_rows(drop_null_rows(bronze.select(*columns)))
-    key = F.concat_ws("-", F.hex(F.xxhash64(*columns)), F.hex(F.xxhash64(F.lit(1), *columns)))
-    repaired = apply_repairs(cleaned.withColumn("row_key", key), DEFAULT_REPAIRS["tournaments"])
+    cleaned = drop_duplicate_rows(drop_null_rows(bronze.select(*[n for n, _ in types])))
+    repaired = apply_repairs(cleaned.withColumn("row_key", row_key()), DEFAULT_REPAIRS["tournaments"])
     return cast_columns(repaired, [*types, ("row_key", "string")])
 
 
@@ -220,10 +224,10 @@ def build_silver(table: VersionedTable, bronze: DataFrame) -> None:
     table.build(keyed_silver(bronze), month_home(), homes=homes_for(bronze))
 
 
-def append_silver(table: VersionedTable, bronze: DataFrame, load: str | None = None) -> int:
+def append_silver(table: VersionedTable, bronze: DataFrame) -> int:
     """Add the silver rows of new bronze rows.  Rows equal to earlier ones add nothing, and
     no stored row is written again.  Returns how many were added."""
-    return table.extend(keyed_silver(bronze), month_home(), "row_key", load)
+    return table.extend(keyed_silver(bronze), month_home(), "row_key")
 
 
 def silver_incremental_append_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -237,22 +241,35 @@ def silver_incremental_append_job(spark: SparkSession, source_dir: str) -> DataF
 def publish_runs(table: VersionedTable, records: DataFrame, runs: list[int]) -> None:
     """Publish a version of silver for each ingestion run that gave records, in order.  Runs
     published before are left out."""
-    for run in runs:
-        rows = records.where(F.col("run_id") == run)
-        if not rows.isEmpty():
-            append_silver(table, feed.bronze_rows(rows), f"run {run}")
+    gave = {r["run_id"] for r in records.select("run_id").distinct().collect()}
+    runs = [run for run in runs if run is not None and run in gave]
+    if not runs:
+        return
+    turns = records.sparkSession.createDataFrame(list(zip(runs, range(len(runs)))), "run_id long, turn int")
+    rows = records.join(F.broadcast(turns), "run_id")
+    # A row belongs to each run that gave it: to the first one that is not published yet.
+    given = rows.select(row_key().alias("row_key"), "turn").distinct()
+    table.extend_by_load(keyed_silver(feed.bronze_rows(rows)).join(given, "row_key"), month_home(), "row_key",
+                         [f"run {run}" for run in runs], F.col("turn"))
 
 
 def silver_versions(table: VersionedTable, fetched: DataFrame) -> DataFrame:
     """One row per version of stored silver, read back, with the run that made it and when
     that run of ``fetched(run_id, as_of)`` ended."""
-    sizes = None
-    for version, load in table.loads().items():
-        part = table.read(version).agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("TournamentId").alias("tournaments")).select(
-            F.lit(version).alias("version"), F.lit(load and int(load.removeprefix("run "))).cast("long").alias("run_id"), "*")
-        sizes = part if sizes is None else sizes.unionByName(part)
-    before = sizes.select((F.col("version") + 1).alias("version"), F.col("row_count").alias("before"))
-    return sizes.join(fetched, "run_id", "left").join(before, "version", "left").select(
+    rows = table.read_all().select("TournamentId", "since", "until")
+    earlier = Window.partitionBy("TournamentId").orderBy("since", "until").rowsBetween(Window.unboundedPreceding, -1)
+    # Stays of a tournament's rows may overlap; each goes on from where the earlier ones end.
+    ids = (rows.where("TournamentId IS NOT NULL").distinct()
+           .withColumn("since", F.greatest("since", F.max("until").over(earlier) + 1)).where("since <= until"))
+    count = lambda held, of_rows, of_ids: held.groupBy("since", "until").agg(F.sum(F.lit(of_rows)).alias("rows"), F.sum(F.lit(of_ids)).alias("ids"))
+    sizes = stored(count(rows, 1, 0).unionByName(count(ids, 0, 1)), "version-sizes")
+    versions = table.spark.createDataFrame(
+        [(version, load and int(load.removeprefix("run "))) for version, load in table.loads().items()], "version int, run_id long")
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0))
+    of_version = (versions.join(sizes, F.col("version").between(F.col("since"), F.col("until")), "left").groupBy("version", "run_id")
+                  .agg(total("rows").alias("row_count"), total("ids").alias("tournaments")))
+    before = of_version.select((F.col("version") + 1).alias("version"), F.col("row_count").alias("before"))
+    return of_version.join(fetched, "run_id", "left").join(before, "version", "left").select(
         "version", "run_id", "as_of", "row_count", "tournaments", (F.col("row_count") - F.coalesce("before", F.lit(0))).alias("added_rows"))
 
 

@@ -1,7 +1,8 @@
 """Stored tables that change by whole versions.
 
 Rows lie in data folders that are written once and never changed.  A version is a
-small list of the folders that make up the table, by named part.  A write first
+small list of the folders that make up the table, by named part; versions that
+are made together share a list.  A write first
 adds its data folder and then its version, so a stop in between leaves the table
 as it was, and readers see all of a change or none of it.  Earlier versions stay
 readable until someone removes the folders that only they use.
@@ -14,17 +15,17 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from prizelake.session import stored
 
-_VERSION = "part string, folder string, columns string, homes int, load string, version int"
+_VERSION = "part string, folder string, columns string, homes int, load string, since int, version int"
 #: Joins the two halves of a part's name: where its rows belong, and which of them it holds.
 _SUFFIX = "_"
 
@@ -59,27 +60,36 @@ class VersionedTable:
 
     def _lists(self) -> DataFrame | None:
         lists = self.spark.read.format("parquet").schema(_VERSION)
-        return lists.load(f"{self.path}/versions") if folder_exists(lists, f"{self.path}/versions") else None
+        if not folder_exists(lists, f"{self.path}/versions"):
+            return None
+        # The first version that an entry belongs to; lists without it state one version each.
+        return lists.load(f"{self.path}/versions").withColumn("since", F.coalesce("since", "version"))
 
-    def version(self) -> int | None:
-        """The number of the current version, from 0; None before the first write."""
+    def _numbers(self) -> list[int]:
+        """The last version of every list."""
         lists = self._lists()
         found = [] if lists is None else re.findall(r"/version=(\d+)/", "\n".join(lists.inputFiles()))
-        return max(map(int, found), default=None)
+        return sorted(set(map(int, found)))
+
+    def version(self) -> int | None:
+        """The number of the current version, from 0; None before the first write."""
+        return max(self._numbers(), default=None)
 
     def _listed(self, version: int | None = None) -> Version:
-        number = self.version() if version is None else version
-        rows = [] if number is None else self._lists().where(F.col("version") == number).collect()
+        numbers = self._numbers()
+        number = max(numbers, default=0) if version is None else version
+        at = next((n for n in numbers if n >= number), None)
+        rows = [] if at is None else self._lists().where((F.col("version") == at) & (F.col("since") <= number)).collect()
         if not rows:
             raise LookupError(f"{self.path} has no version {'yet' if version is None else version}")
-        # A table without rows has a single entry without a folder.
+        # A version that adds no rows has an entry without a folder.
         return Version([(r["part"], r["folder"]) for r in rows if r["folder"]],
                        StructType.fromJson(json.loads(rows[0]["columns"])), rows[0]["homes"])
 
     def loads(self) -> dict[int, str | None]:
         """Every version with the name of the load that made it, if it had one."""
         lists = self._lists()
-        return {} if lists is None else dict(lists.select("version", "load").distinct().orderBy("version").collect())
+        return {} if lists is None else dict(lists.select("since", "load").distinct().orderBy("since").collect())
 
     def folders(self, version: int | None = None) -> list[str]:
         """The data folders of a version; the current one by default."""
@@ -95,10 +105,33 @@ class VersionedTable:
             return self.spark.createDataFrame([], of.columns)
         return self.spark.read.format(self.fmt).schema(of.columns).option("recursiveFileLookup", "true").load(folders)
 
-    def _commit(self, parts: list[tuple[str, str]], columns: StructType, homes: int = 1, load: str | None = None) -> int:
+    def read_all(self) -> DataFrame:
+        """The rows of all versions, each stored one read once, with the versions ``since`` and
+        ``until`` between which the table held it.  One that came back has a row for each stay."""
+        by_folder = Window.partitionBy("folder").orderBy("since")
+        joins = F.when(F.col("since") == F.lag("until").over(by_folder) + 1, 0).otherwise(1)
+        stays = (self._lists().where("folder IS NOT NULL").select("folder", "since", F.col("version").alias("until")).distinct()
+                 .withColumn("joins", joins).withColumn("stay", F.sum("joins").over(by_folder))
+                 .groupBy("folder", "stay").agg(F.min("since").alias("since"), F.max("until").alias("until")))
+        parts = [("", r["folder"]) for r in stays.select("folder").distinct().collect()]
+        rows = self._rows(self._listed()._replace(parts=parts))
+        if not parts:
+            return rows.withColumns({"since": F.lit(0), "until": F.lit(0)})
+        # File paths are URLs, folders are not.
+        name = lambda path: F.regexp_extract(path, "/data/([0-9a-f]{32}(/part=[^/]+)?)", 1)
+        of_file = name(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))))
+        return (rows.select("*", of_file.alias("_folder"))
+                .join(stays.select(name("folder").alias("_folder"), "since", "until"), "_folder").drop("_folder"))
+
+    def _commit(self, parts: list[tuple[str, str]], columns: StructType, homes: int = 1, load: str | None = None,
+                later: Sequence[tuple[str | None, list[tuple[str, str]]]] = ()) -> int:
+        """Make a version of ``parts``, and one for each load and its parts in ``later``, which
+        adds them to the version before.  All appear at once.  Returns the last."""
         last = self.version()
-        number = 0 if last is None else last + 1
-        rows = [(part, folder, columns.json(), homes, load) for part, folder in parts or [("", None)]]
+        first = 0 if last is None else last + 1
+        number, kept = first + len(later), columns.json()
+        rows = [(part, folder, kept, homes, name, since) for since, (name, own) in enumerate([(load, parts), *later], first)
+                for part, folder in own or [("", None)]]
         # An unfinished list of this number may be left from a stopped write.
         (self.spark.createDataFrame(rows, _VERSION.removesuffix(", version int")).coalesce(1)
          .write.mode("overwrite").parquet(f"{self.path}/versions/version={number}"))
@@ -147,7 +180,7 @@ class VersionedTable:
         return self._commit(self._save_parts(rows, _part(home, homes, share)), rows.schema, homes)
 
     def _save_parts(self, rows: DataFrame, part: Column) -> list[tuple[str, str]]:
-        folder = self._save(rows.withColumn("part", part).hint("rebalance", "part"), by="part")
+        folder = self._save(rows.withColumn("part", part).drop("_turn").hint("rebalance", "part"), by="part")
         written = (self.spark.read.format(self.fmt).schema(StructType([StructField("part", StringType())]))
                    .option("basePath", folder).load(folder))
         names = sorted(set(re.findall(r"/part=([^/]+)/", "\n".join(written.inputFiles()))))
@@ -177,20 +210,36 @@ class VersionedTable:
             self._commit([p for p in last.parts if p[0] not in changed] + written, last.columns, last.homes)
         return old, new
 
-    def extend(self, batch: DataFrame, home: Column, key: str, load: str | None = None) -> int:
+    def extend(self, batch: DataFrame, home: Column, key: str) -> int:
         """Add the rows of ``batch`` whose ``key`` the table lacks, one for each key, without
-        rewriting any other.  Returns how many were added.
-
-        A named ``load`` makes a version even if it adds nothing, and is done once only."""
-        if load is not None and load in self.loads().values():
-            return 0
+        rewriting any other.  Returns how many were added."""
+        return self._extend(batch, home, key, [None], F.lit(0))
+
+    def extend_by_load(self, batch: DataFrame, home: Column, key: str, loads: list[str], turn: Column) -> int:
+        """:meth:`extend` by several named loads in order; ``turn`` is the place in ``loads`` of
+        the one that brings a row.  Each makes a version, even if it adds nothing, and is done
+        once only.  The work depends on the rows, hardly on the number of loads."""
+        done = set(self.loads().values())
+        new = [i for i, load in enumerate(loads) if load not in done]
+        return self._extend(batch.where(turn.isin(new)), home, key, [loads[i] for i in new],
+                            F.array_position(F.lit(new), turn).cast("int") - 1) if new else 0
+
+    def _extend(self, batch: DataFrame, home: Column, key: str, loads: list[str | None], turn: Column) -> int:
         last = self._listed()
-        batch = stored(batch.select(last.columns.names).dropDuplicates([key]), "batches")
+        names = last.columns.names
+        first = batch.withColumn("_turn", turn).groupBy(key).agg(F.min("_turn").alias("_turn"), F.min_by(F.struct(*names), "_turn").alias("_row"))
+        batch = stored(first.select("_row.*", "_turn"), "batches")
         known = self._meeting(last, batch, home).select(key)
-        added = stored(batch.join(known, key, "left_anti").select(last.columns.names), "added-rows")
+        added = stored(batch.join(known, key, "left_anti").select(*names, "_turn"), "added-rows")
         count = added.count()
-        if count or load is not None:
-            self._commit(last.parts + self._save_parts(added, _part(home, last.homes, None)), last.columns, last.homes, load)
+        parts: list[list[tuple[str, str]]] = [[] for _ in loads]
+        for name, folder in self._save_parts(added, F.concat_ws("-", "_turn", _part(home, last.homes, None))) if count else []:
+            place, part = name.split("-", 1)
+            parts[int(place)].append((part, folder))
+        versions = [(load, own) for load, own in zip(loads, parts) if own or load is not None]
+        if versions:
+            load, own = versions[0]
+            self._commit(last.parts + own, last.columns, last.homes, load, versions[1:])
         return count
 
 

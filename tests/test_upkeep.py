@@ -74,6 +74,26 @@ def test_merge_writes_only_parts_that_change(spark, table):
     assert table.version() == 1
 
 
+def test_many_runs_are_published_and_read_back_together(spark, data_dir, table):
+    bronze = read_table(spark, f"{data_dir}/sf0.001", "tournaments").limit(40)
+    # Made-up runs: each repeats the rows of the one before and adds some; runs 7 and 8 add none.
+    new = bronze.withColumn("TournamentId", F.col("TournamentId") + 10**9)
+    records = new.select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("run_id")).where("TournamentId % 12 < IF(run_id IN (7, 8), 6, run_id)")
+    records = records.withColumn("run_id", F.col("run_id").cast("long"))
+    upkeep.build_silver(table, bronze)
+    upkeep.publish_runs(table, records, [1, 2, 3, 99])
+    upkeep.publish_runs(table, records, list(range(1, 13)))
+    upkeep.publish_runs(table, records, list(range(1, 13)))
+    assert table.loads() == {0: None} | {run: f"run {run}" for run in range(1, 13)}
+    assert len({folder.split("/part=")[0] for folder in table.folders()}) == 3  # one for each write
+    table.restore(2)
+    ends = records.select("run_id", F.lit(None).cast("timestamp").alias("as_of")).distinct()
+    got = {r["version"]: (r["row_count"], r["tournaments"]) for r in upkeep.silver_versions(table, ends).collect()}
+    read = {v: table.read(v) for v in range(14)}
+    assert got == {v: (rows.count(), rows.where("TournamentId IS NOT NULL").select("TournamentId").distinct().count()) for v, rows in read.items()}
+    assert got[13] == got[2] != got[12] and got[7] == got[8] == got[6]
+
+
 def test_parts_are_compared_without_moving_rows(spark):
     from prizelake.sources.versions import _digests
     part = F.lit("p")
