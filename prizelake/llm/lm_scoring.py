@@ -42,8 +42,19 @@ class _Grams(NamedTuple):
 
 
 def _grams(features: np.ndarray, learnt: np.ndarray) -> _Grams:
-    keys, at = np.unique(features, return_inverse=True)
-    return _Grams(keys, at, np.bincount(at, weights=learnt, minlength=len(keys)).astype(np.int64))
+    # As np.unique, in half its memory: the largest arrays of a task are made here.
+    order = np.argsort(features)
+    ordered = features[order]
+    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    keys = ordered[new]
+    del ordered
+    at, place = np.empty(len(order), np.int32), np.cumsum(new, dtype=np.int32)
+    place -= 1
+    at[order] = place
+    learnt = learnt[order]
+    del order, place
+    until = np.cumsum(learnt, dtype=np.int32)[np.append(np.flatnonzero(new)[1:], len(new)) - 1]
+    return _Grams(keys, at, np.diff(until, prepend=0).astype(np.int64))
 
 
 def _follow(before: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -166,8 +177,9 @@ def score_documents(docs: DataFrame, training: Column, block_bytes: int = 12 <<
         weight = (pair + word_weight * weight) / (left_word + word_weight)
         weight = (triple + pair_weight * weight) / (left_pair + pair_weight)
         base = np.log10(word + 1) - math.log10(tokens + distinct + 1)
-        sums = np.add.reduceat(np.stack([np.ones(n), word > 0, base, np.log10(weight)]), first, axis=1)
-        return pa.table([table["doc_id"], *(pa.array(c.astype(np.int64)) for c in sums[:2]), *map(pa.array, sums[2:])],
+        counts = [np.diff(first, append=n), np.add.reduceat(word > 0, first, dtype=np.int64)]
+        sums = [np.add.reduceat(base, first), np.add.reduceat(np.log10(weight), first)]
+        return pa.table([table["doc_id"], *map(pa.array, counts), *map(pa.array, sums)],
                         ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     by_block = blocked.groupBy("block")
