@@ -24,6 +24,8 @@ from prizelake.llm.hashing import WordHasher, mix, text_slices
 _STEMS = (4, 6)  # bytes
 _PIECES = 64  # in which tasks send their changes to a network
 _CHANGE = "piece int, task int, change binary"
+_BITMAP = 1 << 15  # bits of one of Spark's bitmaps
+_MARKS = 512 * _BITMAP
 
 
 class TextNetwork:
@@ -181,6 +183,18 @@ def _train_round(known: DataFrame, network: TextNetwork, weights: np.ndarray, pa
     network.move(np.concatenate([np.frombuffer(r["change"], np.float32) for r in sorted(changes)]))
 
 
+def _maybe_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``doc_id`` is not in ``ids``; none that is gets lost.
+
+    A Bloom filter of 2 MB at most, so that texts without a label are not shuffled to meet the labels."""
+    mark = F.pmod(F.xxhash64("doc_id", F.lit(23)), F.lit(_MARKS))
+    part, bit = F.floor(mark / _BITMAP), mark % _BITMAP
+    marks = ids.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return rows.join(F.broadcast(marks), (F.col("part") == part) & marked, "left_semi")
+
+
 def train(docs: DataFrame, labels: DataFrame, least_toxic: int = 10, rounds: int = 4, least_read: int = 32000, task_docs: int = 2048) -> Classifier:
     """Fit on every whole document that ``labels(doc_id, toxic)`` marks 0 or 1.
 
@@ -192,7 +206,8 @@ def train(docs: DataFrame, labels: DataFrame, least_toxic: int = 10, rounds: int
     share = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(rounds + 1))
 
     def labelled(chosen: list[int], *columns: str) -> DataFrame:
-        return docs.select("doc_id", *columns).where(share.isin(chosen)).join(known.where(share.isin(chosen)), "doc_id").drop("doc_id")
+        own = known.where(share.isin(chosen))
+        return _maybe_in(docs.select("doc_id", *columns).where(share.isin(chosen)), own).join(own, "doc_id").drop("doc_id")
 
     network, training = TextNetwork(), list(range(1, rounds + 1))
     count = dict(labelled(training).groupBy("toxic").count().collect())
