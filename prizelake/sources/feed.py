@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prizelake.schemas import BRONZE_TOURNAMENTS
-from prizelake.sources.responses import as_array, earliest_per_key, feed_outcome, field, parsed
+from prizelake.sources.responses import as_array, earliest_per_key, feed_outcome, parsed, typed
 
 BRONZE_COLUMNS = [f.name for f in BRONZE_TOURNAMENTS.fields]
 PAGE_KEY = ["run_id", "request"]
@@ -18,12 +18,23 @@ def triage(responses: DataFrame) -> DataFrame:
     return responses.withColumn("outcome", feed_outcome(F.col("status"), F.col("body")))
 
 
+def parsed_attempts(responses: DataFrame) -> DataFrame:
+    """Every landed attempt with its outcome and the ``elements`` of its body's JSON
+    array, null for other bodies and statuses, in place of the body."""
+    elements = F.when(F.col("status") == 200, as_array(parsed(F.col("body"))))
+    return (responses.withColumn("elements", elements)
+                     .withColumn("outcome", feed_outcome(F.col("status"), F.col("body"), F.col("elements"))).drop("body"))
+
+
 def used_attempts(responses: DataFrame) -> DataFrame:
     """Per (run_id, request), the earliest 200 attempt whose body is a JSON
     array (an empty array counts, and then holds no records)."""
-    arrays = (responses.where(F.col("status") == 200)
-                       .withColumn("elements", as_array(parsed(F.col("body"))))
-                       .where(F.col("elements").isNotNull()))
+    return used_of(responses.where(F.col("status") == 200).withColumn("elements", as_array(parsed(F.col("body")))))
+
+
+def used_of(attempts: DataFrame) -> DataFrame:
+    """The used attempts (see :func:`used_attempts`) of parsed ones."""
+    arrays = attempts.where(F.col("elements").isNotNull())
     # Attempts equal in run, page and fetch time are copies of one answer, so
     # only the parsed elements travel through the shuffle, not the raw body.
     return earliest_per_key(arrays.select("run_id", "request", "fetched_at", "elements"), PAGE_KEY)
@@ -40,9 +51,11 @@ def decode_records(responses: DataFrame) -> DataFrame:
 def records_of(used: DataFrame) -> DataFrame:
     """The records of chosen attempts (see :func:`used_attempts`)."""
     elems = used.select("run_id", "request", "fetched_at", F.posexplode("elements").alias("pos", "e"))
-    types = {f.name: f.dataType.simpleString() for f in BRONZE_TOURNAMENTS.fields}
-    return elems.select("run_id", "request", "fetched_at", "pos",
-                        *[field(F.col("e"), name, types[name]).alias(name) for name in BRONZE_COLUMNS])
+    # One pass over an element finds all its fields.
+    values = ", ".join(f"{name}: variant" for name in BRONZE_COLUMNS)
+    found = elems.select("run_id", "request", "fetched_at", "pos", F.try_variant_get("e", "$", f"struct<{values}>").alias("e"))
+    return found.select("run_id", "request", "fetched_at", "pos",
+                        *[typed(F.col("e")[f.name], f.dataType.simpleString()).alias(f.name) for f in BRONZE_TOURNAMENTS.fields])
 
 
 def bronze_rows(records: DataFrame) -> DataFrame:

@@ -51,7 +51,11 @@ def field(obj: Column, key: str, target: str) -> Column:
     """One field of a JSON object as ``target`` ('string', 'bigint' or
     'double').  Text must be a JSON string; numbers may be JSON numbers or
     strings holding a number.  Missing keys, JSON null and other kinds give null."""
-    value = F.try_variant_get(obj, f"$.{key}", "variant")
+    return typed(F.try_variant_get(obj, f"$.{key}", "variant"), target)
+
+
+def typed(value: Column, target: str) -> Column:
+    """A JSON value as ``target``, by the rules of :func:`field`."""
     kind = json_kind(value)
     if target == "string":
         return F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
@@ -61,11 +65,12 @@ def field(obj: Column, key: str, target: str) -> Column:
     return F.coalesce(number, quoted)
 
 
-def feed_outcome(status: Column, body: Column) -> Column:
-    """'failure', 'no_data', 'data' or 'malformed' for one feed attempt."""
-    v = parsed(body)
-    arr = as_array(v)
-    all_objects = F.forall(arr, lambda e: json_kind(e).startswith("OBJECT"))
+def feed_outcome(status: Column, body: Column, elements: Column | None = None) -> Column:
+    """'failure', 'no_data', 'data' or 'malformed' for one feed attempt; ``elements``
+    are those of the body's array, if it has been parsed already."""
+    arr = as_array(parsed(body)) if elements is None else elements
+    # Only an object can be read as a struct; this doesn't look into its values.
+    all_objects = F.forall(arr, lambda e: F.try_variant_get(e, "$", "struct<_:variant>").isNotNull())
     return (F.when(status != 200, "failure")
              .when(is_blank(body) | (F.size(arr) == 0), "no_data")
              .when(arr.isNotNull() & all_objects, "data")

@@ -57,9 +57,9 @@ class FeedBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = feed.parsed_attempts(batch).persist()
         try:
-            used = feed.used_attempts(batch)
+            used = feed.used_of(batch)
             done = self.earlier(spark, "pages", batch_id, ["run_id", "request"])
             if done is not None:
                 used = used.join(done, ["run_id", "request"], "left_anti")
@@ -95,7 +95,7 @@ class FeedBatchWriter:
     @staticmethod
     def _intake(batch: DataFrame, records: DataFrame, first: DataFrame) -> DataFrame:
         day = utc_date("fetched_at")
-        attempts = (feed.triage(batch).groupBy(day.alias("day"))
+        attempts = (batch.groupBy(day.alias("day"))
                         .agg(F.count(F.lit(1)).alias("attempts"),
                              F.count_if(F.col("outcome") == "data").alias("data_attempts")))
         recs = records.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("records"))

@@ -5,6 +5,7 @@ import re
 
 import pandas as pd
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from prizelake.plans import ingest
 from prizelake.schemas import FEED_RESPONSES, GENRE_PAGES, LOOKUP_RESPONSES
@@ -206,3 +207,16 @@ def test_genre_pages_match_python(spark, data_dir):
             p += c
     got = [tuple(x) for x in ingest.genre_page_refresh_job(spark, f"{data_dir}/sf0.01").collect()]
     assert sorted(got) == sorted(exp)
+
+
+def test_an_answer_is_parsed_once_for_its_outcome_and_elements(spark):
+    bodies = ["[]", "[{}]", '[{"TournamentId": 1}, 2]', "[[]]", "[null]", '{"a": 1}', "", " ", "[", '["{}"]', '[{"a": null}]']
+    rows = spark.createDataFrame([(1, i, 200 if i < 11 else 500, b) for i, b in enumerate(bodies * 2)],
+                                 "run_id long, request long, status int, body string").withColumn("fetched_at", F.current_timestamp())
+    attempts = feed.parsed_attempts(rows)
+    plan = attempts._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("parsejson") + plan.count("parse_json") == 1
+    got = [(r.outcome, r.n) for r in attempts.orderBy("request").select("outcome", F.size("elements").alias("n")).collect()]
+    assert got[:11] == [("no_data", 0), ("data", 1), ("malformed", 2), ("malformed", 1), ("malformed", 1), ("malformed", None), ("no_data", None),
+                        ("no_data", None), ("malformed", None), ("malformed", 1), ("data", 1)]
+    assert got[11:] == [("failure", None)] * 11
