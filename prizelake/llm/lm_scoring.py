@@ -17,6 +17,7 @@ pairs occur in no other block can't occur there either.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -95,6 +96,14 @@ class _Block:
         return grams, open_
 
 
+def _runs_of_texts(first: np.ndarray, n: int, tokens: int = 1 << 17) -> Iterator[tuple[int, int, int, int]]:
+    """(first text, last and one, first token, last and one) of runs of whole texts that
+    begin at ``first`` and have ``n`` tokens in all.  A run may exceed ``tokens`` by its last text."""
+    edge = np.append(first, n)
+    cuts = np.unique(np.append(np.searchsorted(first, np.arange(0, n, tokens)), len(first)))
+    return ((a, b, edge[a], edge[b]) for a, b in zip(cuts[:-1], cuts[1:]))
+
+
 def _answer(requests: DataFrame) -> DataFrame:
     """Answer each request with a number per feature, in the order asked: 0 if no
     other block has it, else one more than the others' count.  One row of a range
@@ -162,13 +171,22 @@ def score_documents(docs: DataFrame, training: Column, block_bytes: int = 12 <<
 
     def walk(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(table)
-        n, first, grams, others = len(block.words), block.first, block.short(), _others(answers, 2)
-        total = (grams.own + np.maximum(others - 1, 0)).astype(np.float64)
-        end = total[np.searchsorted(grams.keys, _END & ~_PAIR)]
-        word, pair = total[grams.at[:n]], total[grams.at[n:]]
-        triples, open_ = block.triples(others[grams.at[n:]] > 0)
+        n, first, grams, total = len(block.words), block.first, block.short(), _others(answers, 2)
+        shared = total[grams.at[n:]] > 0
+        total -= total > 0
+        total += grams.own
+        end, at = total[np.searchsorted(grams.keys, _END & ~_PAIR)], grams.at
+        del grams
+        triples, open_ = block.triples(shared)
         triples.own[open_] += np.maximum(_others(answers, 3) - 1, 0)
-        triple = triples.own[triples.at].astype(np.float64)
+        del block, shared, open_
+        sums = [text_sums(first[a:b] - p, *(x.astype(np.float64) for x in (total[at[p:q]], total[at[n + p:n + q]], triples.own[triples.at[p:q]])), float(end))
+                for a, b, p, q in _runs_of_texts(first, n)]
+        return pa.table([table["doc_id"], *(pa.array(np.concatenate(x)) for x in zip(*sums))],
+                        ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    def text_sums(first: np.ndarray, word: np.ndarray, pair: np.ndarray, triple: np.ndarray, end: float) -> list[np.ndarray]:
+        """Tokens, known ones and both scores of each text, from its tokens' counts."""
         # How often training left the states that the last word and the last two lead to.
         left_word, left_pair = np.roll(word, 1), np.roll(pair, 1)
         left_word[first] = end  # as many texts begin as end
@@ -177,10 +195,8 @@ def score_documents(docs: DataFrame, training: Column, block_bytes: int = 12 <<
         weight = (pair + word_weight * weight) / (left_word + word_weight)
         weight = (triple + pair_weight * weight) / (left_pair + pair_weight)
         base = np.log10(word + 1) - math.log10(tokens + distinct + 1)
-        counts = [np.diff(first, append=n), np.add.reduceat(word > 0, first, dtype=np.int64)]
-        sums = [np.add.reduceat(base, first), np.add.reduceat(np.log10(weight), first)]
-        return pa.table([table["doc_id"], *map(pa.array, counts), *map(pa.array, sums)],
-                        ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+        return [np.diff(first, append=len(word)), np.add.reduceat(word > 0, first, dtype=np.int64),
+                np.add.reduceat(base, first), np.add.reduceat(np.log10(weight), first)]
 
     by_block = blocked.groupBy("block")
     long = _answer(by_block.cogroup(short.groupBy("block")).applyInArrow(ask_triples, MESSAGE))
