@@ -22,7 +22,7 @@ from prizelake.sources import feed
 from prizelake.sources.feed import BRONZE_COLUMNS
 from prizelake.sources.sinks import Lake
 from prizelake.sources.tables import read_table
-from prizelake.sources.versions import VersionedTable
+from prizelake.sources.versions import HOME, VersionedTable, by_home
 
 _FETCH = ["version_at", "run_id", "request", "pos"]
 _VALUES = [c for c in BRONZE_COLUMNS if c != "TournamentId"]
@@ -47,7 +47,12 @@ def with_origin(rows: DataFrame, source: str) -> DataFrame:
     """Bronze rows, or feed records, with an id, and where and when they came from."""
     known = {"version_at": ("fetched_at", "timestamp"), "run_id": ("run_id", "long"), "request": ("request", "long"), "pos": ("pos", "int")}
     fetch = [(F.col(c) if source == "feed" else F.lit(None)).cast(kind).alias(name) for name, (c, kind) in known.items()]
-    return rows.where("TournamentId IS NOT NULL").select(*BRONZE_COLUMNS, F.lit(source).alias("source"), *fetch)
+    return rows.where("TournamentId IS NOT NULL").select(*BRONZE_COLUMNS, F.lit(source).alias("source"), *fetch, *_home_of(rows))
+
+
+def _home_of(rows: DataFrame) -> list[str]:
+    """The column to group by besides a key, if the rows are dealt out by home."""
+    return [c for c in rows.columns if c == HOME]
 
 
 # The newest version of every tournament
@@ -60,17 +65,18 @@ def newest_versions(rows: DataFrame) -> DataFrame:
              .withColumns({"_start": strict_date("StartDate"), "_end": strict_date("EndDate"), "StartDate": F.col("_given")}))
     by_value = ["GameId", "_start", "TournamentName", "Location", "Teamplay", "TotalUSDPrize", "_end"]
     order = [F.col(c).desc_nulls_last() for c in _FETCH] + [F.col(c).asc_nulls_last() for c in by_value]
-    return first_per_group(dated, ["TournamentId"], order).select(rows.columns)
+    return first_per_group(dated, ["TournamentId", *_home_of(rows)], order).select(rows.columns)
 
 
 def build_current(table: VersionedTable, bronze: DataFrame) -> None:
     """Start the table of newest versions from bronze rows."""
-    table.build(newest_versions(with_origin(bronze, "bronze")), id_home(), homes=homes_for(bronze))
+    homes = homes_for(bronze)
+    table.build(newest_versions(with_origin(by_home(bronze, id_home(), homes), "bronze")), id_home(), homes=homes)
 
 
 def merge_current(table: VersionedTable, records: DataFrame) -> None:
     """Update known tournaments from newer feed records and insert new ones."""
-    table.merge(newest_versions(with_origin(records, "feed")), id_home(), newest_versions)
+    table.merge(with_origin(records, "feed"), id_home(), lambda rows: newest_versions(table.by_home(rows, id_home())), key=["TournamentId"])
 
 
 def _current(spark: SparkSession, source_dir: str) -> VersionedTable:
@@ -131,7 +137,8 @@ def build_history(table: VersionedTable, bronze: DataFrame) -> None:
 
 def extend_history(table: VersionedTable, records: DataFrame) -> None:
     """Add fetched records and close the versions that they replace."""
-    table.merge(with_validity(with_origin(records, "feed")), id_home(), lambda rows: with_validity(rows.drop("opens", "valid_to")))
+    table.merge(with_validity(with_origin(records, "feed")), id_home(), lambda rows: with_validity(rows.drop("opens", "valid_to")),
+                key=["TournamentId"])
 
 
 def versions_of(history: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -28,6 +30,10 @@ from prizelake.session import stored
 _VERSION = "part string, folder string, columns string, homes int, load string, since int, version int"
 #: Joins the two halves of a part's name: where its rows belong, and which of them it holds.
 _SUFFIX = "_"
+#: The column that says where a row belongs while rows are being settled.
+HOME = "_home"
+#: Keys that every executor can hold at once.
+_FEW_KEYS = 4_000_000
 
 
 def folder_exists(reader: DataFrameReader, path: str) -> bool:
@@ -177,10 +183,11 @@ class VersionedTable:
     def build(self, rows: DataFrame, home: Column, share: Column | None = None, homes: int = 16) -> int:
         """Make ``rows`` the content, dealt by ``home`` into ``homes`` parts, the least that a
         batch reads or writes.  ``share`` is a text that divides every home further."""
-        return self._commit(self._save_parts(rows, _part(home, homes, share)), rows.schema, homes)
+        return self._commit(self._save_parts(rows, _part(home, homes, share)), rows.drop(HOME).schema, homes)
 
     def _save_parts(self, rows: DataFrame, part: Column) -> list[tuple[str, str]]:
-        folder = self._save(rows.withColumn("part", part).drop("_turn").hint("rebalance", "part"), by="part")
+        dealt = rows.withColumn("part", part).drop("_turn", HOME)
+        folder = self._save(dealt if HOME in rows.columns else dealt.hint("rebalance", "part"), by="part")
         written = (self.spark.read.format(self.fmt).schema(StructType([StructField("part", StringType())]))
                    .option("basePath", folder).load(folder))
         names = sorted(set(re.findall(r"/part=([^/]+)/", "\n".join(written.inputFiles()))))
@@ -191,23 +198,40 @@ class VersionedTable:
         touched = {r[0] for r in batch.select(_part(home, of.homes, None)).distinct().collect()}
         return self._rows(of, lambda part: part.split(_SUFFIX)[0] in touched)
 
+    def by_home(self, rows: DataFrame, home: Column) -> DataFrame:
+        """:func:`by_home` with the homes of this table."""
+        return by_home(rows, home, self._listed().homes)
+
     def merge(self, batch: DataFrame, home: Column, settle: Callable[[DataFrame], DataFrame],
-              share: Column | None = None) -> tuple[DataFrame, DataFrame]:
+              share: Column | None = None, key: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
         """Bring the table up to date with ``batch``, rows of the table's own columns.
 
-        ``settle`` turns the batch's rows and the stored ones at their homes into those that
-        stay.  Only parts that differ afterwards are written, and a batch that changes
-        nothing makes no version.  Returns the rows of those homes before and after."""
+        ``settle`` turns the batch's rows and the stored ones that they meet into those that
+        stay.  They meet the stored rows with the same ``key``, or without one all at their
+        homes.  Only parts that differ afterwards are replaced, and a batch that changes
+        nothing makes no version.  Returns the rows that were met and those that stay."""
         last = self._listed()
-        batch = stored(batch.select(last.columns.names), "batches")
-        old = self._meeting(last, batch, home)
-        new = stored(settle(old.unionByName(batch)).select(last.columns.names), "merged-rows")
+        names = last.columns.names
+        batch = stored(batch.select(names), "batches")
+        stock = old = self._meeting(last, batch, home)
         part = _part(home, last.homes, share)
+        if key:
+            # Only keys are shuffled to find those in both; few of them let all other rows stay where they lie.
+            both = stored(_with_keys(stock.select(*key), batch.select(*key).distinct(), key, "left_semi").distinct(), "met-keys")
+            few = both.count() <= _FEW_KEYS
+            both = F.broadcast(both) if few else both
+            old = _with_keys(stock, both, key, "left_semi")
+        settled = settle(old.unionByName(batch))
+        written = self._save_parts(settled.select(*names, *[c for c in settled.columns if c == HOME]), part)
+        new = self._rows(last._replace(parts=written))
         before, after = _digests(old, part), _digests(new, part)
         changed = {name for name in before.keys() | after.keys() if before.get(name) != after.get(name)}
         if changed:
-            written = self._save_parts(new.where(part.isin(changed)), part)
-            self._commit([p for p in last.parts if p[0] not in changed] + written, last.columns, last.homes)
+            parts = [p for p in last.parts if p[0] not in changed] + [p for p in written if p[0] in changed]
+            if key:
+                rest = _with_keys(stock.where(part.isin(changed)), both, key, "left_anti")
+                parts += self._save_parts(rest.withColumn(HOME, F.lit(None)) if few else rest, part)
+            self._commit(parts, last.columns, last.homes)
         return old, new
 
     def extend(self, batch: DataFrame, home: Column, key: str) -> int:
@@ -243,6 +267,19 @@ class VersionedTable:
         return count
 
 
+def by_home(rows: DataFrame, home: Column, homes: int) -> DataFrame:
+    """``rows`` with their ``HOME``, all of one home together.  Grouping them by it as well as by
+    their key moves none, and a result that keeps the column is stored from where it lies."""
+    number = _part(home, homes, None)
+    return rows.repartition(number).withColumn(HOME, number)
+
+
+def _with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null keys are equal."""
+    other = keys.select(*[F.col(c).alias(f"_{c}") for c in key])
+    return rows.join(other, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]), how)
+
+
 def _digests(rows: DataFrame, part: Column) -> dict[str, tuple]:
     """For each part, numbers that two sets of rows share only if they are equal, whatever their
     order.  Comparing them moves no rows."""

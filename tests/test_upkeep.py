@@ -4,6 +4,7 @@ import math
 from datetime import datetime
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from prizelake.operators.enrich import tournaments_with_genre
@@ -14,7 +15,7 @@ from prizelake.schemas import BRONZE_TOURNAMENTS
 from prizelake.sources import feed
 from prizelake.sources.feed import BRONZE_COLUMNS
 from prizelake.sources.tables import read_table
-from prizelake.sources.versions import VersionedTable
+from prizelake.sources.versions import VersionedTable, by_home
 from tests.helpers import rows_of
 
 
@@ -74,6 +75,29 @@ def test_merge_writes_only_parts_that_change(spark, table):
     assert table.version() == 1
 
 
+def test_merge_by_key_settles_only_rows_that_meet(spark, table):
+    kinds, given = "id long, group long", []
+
+    def largest(rows):
+        given.append(rows.count())
+        return rows.groupBy("id").agg(F.max("group").alias("group"))
+
+    table.build(spark.createDataFrame([(i, i) for i in range(100)] + [(None, 5)], kinds), F.col("id") % 2)
+    old, new = table.merge(spark.createDataFrame([(4, 7), (None, 9), (200, 1)], kinds), F.col("id") % 2, largest, key=["id"])
+    assert given == [5] and (old.count(), new.count()) == (2, 3)
+    want = {i: i for i in range(100)} | {4: 7, None: 9, 200: 1}
+    assert sorted(map(str, table.read().collect())) == sorted(str(Row(id=i, group=g)) for i, g in want.items())
+
+
+def test_rows_dealt_out_by_home_are_stored_without_moving_again(spark, table):
+    bronze = spark.createDataFrame([version(f"made up {i}", 0)[:8] for i in range(3)], BRONZE_TOURNAMENTS)
+    dealt = upkeep.newest_versions(upkeep.with_origin(by_home(bronze, upkeep.id_home(), 16), "bronze"))
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    upkeep.build_current(table, bronze)
+    assert [r["TournamentName"] for r in table.read().collect()] == ["made up 0"]
+
+
 def test_many_runs_are_published_and_read_back_together(spark, data_dir, table):
     bronze = read_table(spark, f"{data_dir}/sf0.001", "tournaments").limit(40)
     # Made-up runs: each repeats the rows of the one before and adds some; runs 7 and 8 add none.
