@@ -170,9 +170,10 @@ def fact_name() -> Column:
     return name
 
 
-def build_facts(table: VersionedTable, silver: DataFrame, genres: DataFrame) -> None:
-    """Store the staged rows of all silver tournaments, each fact table in parts of its own."""
-    table.build(stg_tournaments(tournaments_with_genre(silver, genres, "left")), month_home(), fact_name(), homes_for(silver))
+def build_facts(table: VersionedTable, silver: DataFrame, genres: DataFrame, homes: int | None = None) -> None:
+    """Store the staged rows of all silver tournaments, each fact table in parts of its own.
+    Without a number of ``homes``, silver is computed once more to count it."""
+    table.build(stg_tournaments(tournaments_with_genre(silver, genres, "left")), month_home(), fact_name(), homes or homes_for(silver))
 
 
 def stored_fact(table: VersionedTable, name: str) -> DataFrame:
@@ -187,7 +188,8 @@ def refresh_facts(table: VersionedTable, silver: DataFrame, genres: DataFrame) -
     it is the first of the stored one and the new ones.  Returns one row per game and day
     whose fact changed."""
     new_rows = stg_tournaments(tournaments_with_genre(silver, genres, "left"))
-    old, new = table.merge(new_rows, month_home(), lambda rows: stg_tournaments(rows.drop("case_id")), fact_name())
+    old, new = table.merge(new_rows, month_home(), lambda rows: stg_tournaments(rows.drop("case_id")), fact_name(),
+                           key=["GameId", "StartDate"])
     side = lambda rows, name: (rows.withColumn("fact", fact_name()).where("fact != 'others'")
                                .select("GameId", "StartDate", F.struct("fact", *rows.columns).alias(name)))
     o, n = side(old, "old"), side(new, "new")
@@ -205,7 +207,8 @@ def facts_incremental_refresh_job(spark: SparkSession, source_dir: str) -> DataF
     """What the landed feed batch changes in the stored facts of bronze tournaments."""
     genres = silver_genres(read_table(spark, source_dir, "genres"))
     table = VersionedTable(spark, new_run_dir(spark, "facts"))
-    build_facts(table, silver_tournaments(read_table(spark, source_dir, "tournaments")), genres)
+    bronze = read_table(spark, source_dir, "tournaments")
+    build_facts(table, silver_tournaments(bronze), genres, homes_for(bronze))
     batch = feed.bronze_rows(feed.decode_records(read_table(spark, source_dir, "feed_responses")))
     return refresh_facts(table, silver_tournaments(batch), genres)
 

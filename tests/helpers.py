@@ -33,3 +33,15 @@ def duck_rows(table_dir: str, sql: str):
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_dir}/{t}.parquet')")
     return sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=sort_key)
+
+
+def counted(rows):
+    """``rows``, and a counter of how often one of them is computed."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter

@@ -16,7 +16,7 @@ from prizelake.sources import feed
 from prizelake.sources.feed import BRONZE_COLUMNS
 from prizelake.sources.tables import read_table
 from prizelake.sources.versions import VersionedTable, by_home
-from tests.helpers import rows_of
+from tests.helpers import counted, rows_of
 
 
 @pytest.fixture()
@@ -216,6 +216,14 @@ def test_returning_version_and_report_of_an_earlier_time(spark, table):
     assert [at(s) for s in (0, 1, 2, 3, 5, 6, 9)] == [["old"], ["a"], ["a"], ["b"], ["b"], ["a"], ["a"]]
 
 
+def test_facts_are_built_from_silver_computed_once(spark, data_dir, table):
+    folder = f"{data_dir}/sf0.001"
+    silver = silver_tournaments(read_table(spark, folder, "tournaments"))
+    rows, counter = counted(silver)
+    upkeep.build_facts(table, rows, silver_genres(read_table(spark, folder, "genres")), homes=16)
+    assert counter.value == silver.count()
+
+
 def test_current_state_takes_updates_once(source, table):
     bronze, records, _ = source
     upkeep.build_current(table, bronze)
