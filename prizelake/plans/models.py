@@ -16,6 +16,7 @@ from prizelake.operators.dedup import first_per_group
 from prizelake.plans.lineage import FIRST_YEAR
 from prizelake.plans.marts import both_facts
 from prizelake.plans.silver import silver_tournaments_job
+from prizelake.session import stored
 from prizelake.sources.tables import read_table
 
 NAME_FEATURES = 1 << 12
@@ -65,7 +66,8 @@ def teamplay_targets(bronze: DataFrame) -> DataFrame:
 
 
 def train_teamplay(labels: DataFrame):
-    return _pipeline().fit(_features(labels))
+    # Every stage goes over the rows, some more than once.
+    return _pipeline().fit(stored(_features(labels), "teamplay-features"))
 
 
 def score_teamplay(model, rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from prizelake.plans.audits import location_normalized_counts
 from prizelake.plans.marts import both_facts
 from prizelake.plans.silver import silver_games_job, silver_genres_job, silver_tournaments_job
 from prizelake.sources.tables import read_table
+from tests.helpers import counted
 
 
 def _norm(name):
@@ -106,3 +107,11 @@ def test_teamplay_classifier_beats_majority(spark, data_dir):
     out = models.teamplay_classifier_job(spark, f"{data_dir}/sf0.01")
     assert out.where((F.col("p_team") < 0) | (F.col("p_team") > 1)).count() == 0
     assert out.count() == out.select("TournamentId").distinct().count()
+
+
+def test_training_computes_its_rows_once(spark):
+    rows = [(i, i % 3, f"made up cup {i % 5}", 10.0 * i, "Online", float(i % 2)) for i in range(40)]
+    labels, counter = counted(spark.createDataFrame(
+        rows, "TournamentId long, GameId long, TournamentName string, TotalUSDPrize double, Location string, label double"))
+    models.train_teamplay(labels)
+    assert counter.value == 40
